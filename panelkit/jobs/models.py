@@ -129,9 +129,10 @@ def conspicuous_regression_report(spark: SparkSession, data_dir: str) -> DataFra
     summary = spark.createDataFrame(
         [(name, *fit_summary_row(fit)) for name, fit in fits.items()], "model string, " + FIT_SUMMARY_SCHEMA
     )
-    run.workspace.save(summary, "regression_fit_summary")
+    # Both tables hold a few rows; one file each keeps the term order on reading.
+    run.workspace.save(summary.coalesce(1), "regression_fit_summary")
     for name, fit in fits.items():
         log.info("model %s: %d rows used, %d dropped", name, fit.n, fit.n_dropped)
     rows = [(name, *r) for name, fit in fits.items() for r in coefficient_rows(fit)]
     report = spark.createDataFrame(rows, "model string, " + COEFFICIENT_SCHEMA)
-    return run.workspace.save(report, "regression_report")
+    return run.workspace.save(report.coalesce(1), "regression_report")

@@ -78,9 +78,9 @@ def kernel_density(df: DataFrame, column: str, *, points: int = 512) -> DataFram
     """Gaussian kernel density on ``points`` evenly spaced from min to max.
 
     ``density(x) = sum_i phi((x - v_i) / h) / (n h)`` with the rule-of-thumb
-    bandwidth.  The values are first reduced to (distinct value, count); one
-    aggregation then accumulates every grid point's kernel sum, and the
-    single result row is unpivoted into (point, x, density).
+    bandwidth.  The values are first reduced to (distinct value, count), then
+    each grid point's kernel sum is accumulated by a group-by on the grid
+    index, giving one row per point: (point, x, density).
     """
     spark = df.sparkSession
     n, lo, hi, h = rule_of_thumb_bandwidth(df, column)
@@ -88,7 +88,6 @@ def kernel_density(df: DataFrame, column: str, *, points: int = 512) -> DataFram
     if n == 0:
         return spark.createDataFrame([], schema)
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    grid = [lo + i * step for i in range(points)]
     counts = (
         df.select(F.col(column).cast("double").alias("v"))
         .where(F.col("v").isNotNull())
@@ -96,17 +95,15 @@ def kernel_density(df: DataFrame, column: str, *, points: int = 512) -> DataFram
         .agg(F.count(F.lit(1)).alias("c"))
     )
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    sums = [
-        F.sum(F.col("c") * F.exp(F.lit(-0.5) * F.pow((F.lit(g) - F.col("v")) / F.lit(h), 2))).alias(f"d{i}")
-        for i, g in enumerate(grid)
-    ]
-    wide = counts.agg(*sums)
-    entries = [
-        F.struct(
-            F.lit(i + 1).cast("int").alias("point"),
-            F.lit(g).alias("x"),
-            (F.col(f"d{i}") * F.lit(norm)).alias("density"),
-        )
-        for i, g in enumerate(grid)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    x = F.lit(lo) + F.col("i").cast("double") * F.lit(step)
+    kernel = F.col("c") * F.exp(F.lit(-0.5) * F.pow((x - F.col("v")) / F.lit(h), 2))
+    # Every distinct value contributes to each grid point; the group-by on the
+    # grid index combines contributions inside each partition first, so the
+    # shuffle carries at most `points` rows per partition.
+    contributions = counts.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    sums = contributions.groupBy("i").agg(F.sum(kernel).alias("s"))
+    return sums.select(
+        (F.col("i") + 1).cast("int").alias("point"),
+        x.alias("x"),
+        (F.col("s") * F.lit(norm)).alias("density"),
+    )
