@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.strict import strict_max, strict_sum
 from panelkit.jobs.sql_stages import (
     EXPENSES,
     GEOGRAPHY,
@@ -15,10 +16,9 @@ from panelkit.jobs.sql_stages import (
     with_stages,
 )
 from panelkit.operators import audit
-from panelkit.operators.joins import left_join, lookup_join
+from panelkit.operators.joins import lookup_join
+from panelkit.operators.quantiles import exact_quantiles
 from panelkit.operators.scaling import standardize
-from panelkit.operators.spending import household_line_total
-from panelkit.functions.strict import strict_sum
 from panelkit.plans import geography as geo
 from panelkit.plans import households as hh
 from panelkit.plans.pipeline import PanelRun
@@ -91,18 +91,140 @@ HOUSEHOLD_TOTAL_CHECK_SQL = with_stages(
 
 
 def household_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved annual total against a direct strict sum of each household's lines."""
+    """Saved annual total against a direct strict sum of each household's lines.
+
+    The saved totals and the lines are tagged and unioned, then grouped once
+    by household (partial aggregation before a single shuffle), instead of
+    aggregating both sides and joining them.
+    """
     run = PanelRun(spark, data_dir)
-    saved = run.category_expenses.groupBy("household_code").agg(F.first("total_annual_spend").alias("saved_total"))
-    direct = household_line_total(run.rated_lines)
-    joined = left_join(saved, direct, "household_code")
+    saved = run.category_expenses.select(
+        "household_code",
+        F.col("total_annual_spend").alias("_saved"),
+        F.lit(None).cast("double").alias("_price"),
+        F.lit(True).alias("_is_saved"),
+    )
+    lines = run.rated_lines.select(
+        "household_code",
+        F.lit(None).cast("double").alias("_saved"),
+        F.col("total_price_paid").alias("_price"),
+        F.lit(False).alias("_is_saved"),
+    )
+    line_count = F.count_if(~F.col("_is_saved"))
+    per_household = (
+        saved.unionByName(lines)
+        .groupBy("household_code")
+        .agg(
+            F.count_if(F.col("_is_saved")).alias("_n_saved"),
+            F.max("_saved").alias("saved_total"),
+            F.when(F.count("_price") == line_count, F.coalesce(F.sum("_price"), F.lit(0.0))).alias("line_total"),
+        )
+        .where(F.col("_n_saved") > 0)
+    )
     a, b = F.col("saved_total"), F.col("line_total")
     agrees = (
         F.when(a.isNull() & b.isNull(), True)
         .when(a.isNull() | b.isNull(), False)
         .otherwise(F.abs(a - b) <= F.lit(TOTAL_TOLERANCE) * F.greatest(F.abs(a), F.abs(b)))
     )
-    return joined.select("household_code", "saved_total", "line_total", agrees.alias("agrees"))
+    return per_household.select("household_code", "saved_total", "line_total", agrees.alias("agrees"))
+
+
+HOUSEHOLD_TOTAL_RECONCILIATION_SQL = with_stages(
+    EXPENSES,
+    f"""SELECT s.household_code, s.saved_total, l.line_total,
+              CASE WHEN s.saved_total IS NULL AND l.line_total IS NULL THEN true
+                   WHEN s.saved_total IS NULL OR l.line_total IS NULL THEN false
+                   ELSE abs(s.saved_total - l.line_total)
+                        <= {TOTAL_TOLERANCE} * greatest(abs(s.saved_total), abs(l.line_total)) END AS agrees
+       FROM (SELECT household_code, max(total_annual_spend) AS saved_total FROM expenses GROUP BY household_code) s
+       LEFT JOIN (SELECT household_code,
+                         CASE WHEN count(total_price_paid) = count(*) THEN coalesce(sum(total_price_paid), 0) END
+                           AS line_total
+                  FROM rated_lines GROUP BY household_code) l
+         ON s.household_code IS NOT DISTINCT FROM l.household_code""",
+)
+
+
+def household_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each household's rated spend is across product groups.
+
+    A companion to the index: the same index can come from one dominant
+    category or from many.  Per household: the number of product groups, the
+    largest share and the Herfindahl index (sum of squared shares), strict
+    like the index (null when a share is missing or the total is zero).
+    """
+    shares = hh.household_category_shares(PanelRun(spark, data_dir).category_expenses)
+    return shares.groupBy("household_code").agg(
+        F.count(F.lit(1)).alias("n_categories"),
+        strict_max("share").alias("top_share"),
+        strict_sum(F.col("share") * F.col("share")).alias("herfindahl"),
+    )
+
+
+HOUSEHOLD_SPEND_CONCENTRATION_SQL = with_stages(
+    EXPENSES,
+    """SELECT household_code, count(*) AS n_categories,
+              CASE WHEN count(share) = count(*) THEN max(share) END AS top_share,
+              CASE WHEN count(share) = count(*) THEN coalesce(sum(share * share), 0) END AS herfindahl
+       FROM (SELECT household_code,
+                    CASE WHEN total_annual_spend <> 0 THEN category_spend / total_annual_spend END AS share
+             FROM expenses)
+       GROUP BY household_code""",
+)
+
+
+def index_by_gini_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean index by county-Gini quartile and income rank, a model-free view of the question.
+
+    Households of the model table with a Gini and an index are split at the
+    exact (linearly interpolated) Gini quartiles: quartile 1 holds values up
+    to the first quartile, and so on.  Per (quartile, rank): households, mean
+    and sample deviation of the index, and mean Gini.
+    """
+    table = PanelRun(spark, data_dir).model_table.where(
+        F.col("gini").isNotNull() & F.col("conspicuous_consumption").isNotNull()
+    )
+    _, _, _, (q1, q2, q3) = exact_quantiles(table, "gini", [0.25, 0.5, 0.75])
+    if q1 is None:
+        return spark.createDataFrame([], INDEX_BY_GINI_QUARTILE_SCHEMA)
+    g = F.col("gini")
+    quartile = F.when(g <= q1, 1).when(g <= q2, 2).when(g <= q3, 3).otherwise(4)
+    return (
+        table.groupBy(quartile.alias("gini_quartile"), "household_income_rank")
+        .agg(
+            F.count(F.lit(1)).alias("households"),
+            F.avg("conspicuous_consumption").alias("mean_index"),
+            F.stddev_samp("conspicuous_consumption").alias("sd_index"),
+            F.avg("gini").alias("mean_gini"),
+        )
+        .select(
+            F.col("gini_quartile").cast("int"),
+            "household_income_rank",
+            "households",
+            "mean_index",
+            "sd_index",
+            "mean_gini",
+        )
+    )
+
+
+INDEX_BY_GINI_QUARTILE_SCHEMA = (
+    "gini_quartile int, household_income_rank string, households bigint, mean_index double, "
+    "sd_index double, mean_gini double"
+)
+
+INDEX_BY_GINI_QUARTILE_SQL = with_stages(
+    MODEL_TABLE,
+    """, used AS (SELECT * FROM model_table WHERE gini IS NOT NULL AND conspicuous_consumption IS NOT NULL),
+       cuts AS (SELECT quantile_cont(gini, 0.25) AS q1, quantile_cont(gini, 0.5) AS q2,
+                       quantile_cont(gini, 0.75) AS q3 FROM used)
+       SELECT CAST(CASE WHEN gini <= q1 THEN 1 WHEN gini <= q2 THEN 2 WHEN gini <= q3 THEN 3 ELSE 4 END AS INTEGER)
+                AS gini_quartile,
+              household_income_rank, count(*) AS households, avg(conspicuous_consumption) AS mean_index,
+              stddev_samp(conspicuous_consumption) AS sd_index, avg(gini) AS mean_gini
+       FROM used, cuts GROUP BY 1, 2""",
+)
 
 
 def index_with_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
