@@ -14,6 +14,10 @@ from panelkit.streaming.household_index import (
 )
 
 
+# New purchase files taken per micro-batch, so one trigger never swallows a backlog.
+FILES_PER_TRIGGER = 100
+
+
 def _run_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[PanelRun, str]:
     """Run the purchase stream over everything available; return the output folder."""
     run = PanelRun(spark, data_dir)
@@ -26,6 +30,7 @@ def _run_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[PanelRun
         run.panel.trips(),
         checkpoint_dir=os.path.join(base, "checkpoint"),
         output_dir=output_dir,
+        max_files_per_trigger=FILES_PER_TRIGGER,
     )
     query.awaitTermination()
     return run, output_dir

@@ -214,8 +214,13 @@ def skew_safe_left_join(
     if not hot:
         return left_join(fact, dim, key, null_safe=null_safe, suffixes=suffixes)
 
-    is_hot = F.col(key).isin(hot)
-    not_hot = ~is_hot | F.col(key).isNull()
+    # A missing key can be hot too; null-safe joins send all of them to one task.
+    hot_values = [k for k in hot if k is not None]
+    is_hot = F.col(key).isin(hot_values) if hot_values else F.lit(False)
+    if len(hot_values) < len(hot):
+        is_hot = is_hot | F.col(key).isNull()
+    is_hot = F.coalesce(is_hot, F.lit(False))
+    not_hot = ~is_hot
     cold = left_join(
         fact.where(not_hot), dim.where(not_hot), key, null_safe=null_safe, suffixes=suffixes
     )

@@ -18,14 +18,22 @@ def group_mean(df: DataFrame, group: str, value: str, *, name: str | None = None
     return df.groupBy(group).agg(F.avg(value).alias(name or value))
 
 
-def sort_nulls_last(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+def sort_nulls_last(df: DataFrame, keys: Sequence[str | Column], *, spread_ties: bool = True) -> DataFrame:
     """Global ascending sort on ``keys`` with nulls last (binary string order).
 
-    Spark range-partitions the rows on the keys and sorts every range in
-    parallel, so the sort scales with the cluster.
+    Spark range-partitions the rows on the sort keys and sorts every range in
+    parallel.  Rows that tie on all keys may come in any order, so by default
+    a unique per-row id is added as a last sort key: the sampled range bounds
+    can then cut a key holding a large share of the rows (or many identical
+    rows) across several partitions instead of sending it all to one task.
+    The id is derived from the input partitioning, so a retried task sees the
+    same values.
     """
     cols = [F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys]
-    return df.orderBy(*cols)
+    if not spread_ties:
+        return df.orderBy(*cols)
+    tie = "_tie_breaker"
+    return df.withColumn(tie, F.monotonically_increasing_id()).orderBy(*cols, F.col(tie)).drop(tie)
 
 
 def top_k(

@@ -14,6 +14,7 @@ tasks of the current stage.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -24,18 +25,24 @@ from panelkit.sources.writers import read_delimited_output, write_delimited
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``."""
+    """The shared folder for saved tables.
+
+    ``spark.checkpoint.dir`` when the session names one (the normal case on a
+    cluster); otherwise a folder inside the session's warehouse directory,
+    which is shared storage wherever tables are kept.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
         CHECKPOINT_CONF, None
     )
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running a job"
-        )
-    return root
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    log.warning("spark.checkpoint.dir is not set; saving stage tables under %s", warehouse)
+    return os.path.join(warehouse, "panelkit-checkpoints")
 
 
 class Workspace:

@@ -235,3 +235,27 @@ def test_ols_without_complete_rows_is_an_error(spark):
     df = spark.createDataFrame([(None, 1.0), (2.0, None)], "x double, y double")
     with pytest.raises(ValueError):
         fit_ols(df, "y", ["x"])
+
+
+def test_skew_safe_join_with_hot_null_key(spark):
+    keys = [None] * 200 + ["a"] * 10 + ["b"] * 5
+    fact = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int")
+    dim = spark.createDataFrame([(None, "N"), ("a", "A")], "k string, v string")
+    expected = sorted(_rows(left_join(fact, dim, "k")), key=str)
+    got = sorted(_rows(skew_safe_left_join(fact, dim, "k", max_broadcast_bytes=0, hot_min_rows=50, hot_share=0.5)), key=str)
+    assert got == expected
+
+
+def test_sort_spreads_a_hot_key_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(1, "x")] * 3000 + [(i, "y") for i in range(2, 200)]
+    df = spark.createDataFrame(rows, "t int, u string").repartition(8)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sorted_df = sort_nulls_last(df, ["t", "u"])
+        sizes = sorted_df.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(r[1] for r in sizes) < 3000
+    assert [r.t for r in sorted_df.collect()] == sorted(r[0] for r in rows)
