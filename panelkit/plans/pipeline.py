@@ -18,6 +18,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from panelkit.plans import catalogue as cat
 from panelkit.plans import geography as geo
@@ -37,11 +38,12 @@ class PanelRun:
         data_dir: str,
         *,
         fmt: str = "parquet",
+        formats: dict[str, str] | None = None,
         workspace: Workspace | None = None,
         max_broadcast_bytes: int | None = None,
     ):
         self.spark = spark
-        self.panel: Panel = load_panel(spark, data_dir, fmt=fmt)
+        self.panel: Panel = load_panel(spark, data_dir, fmt=fmt, formats=formats)
         self.workspace = workspace or Workspace(spark)
         self.max_broadcast_bytes = max_broadcast_bytes
 
@@ -59,7 +61,7 @@ class PanelRun:
     @cached_property
     def unrated_products(self) -> DataFrame:
         report = cat.unrated_products(self.products_with_ratings)
-        schema = PRODUCTS.__class__([PRODUCTS[c] for c in cat.UNRATED_COLUMNS])
+        schema = T.StructType([PRODUCTS[c] for c in cat.UNRATED_COLUMNS])
         return self.workspace.save_delimited(report, "unrated_products", schema=schema)
 
     @cached_property

@@ -19,7 +19,8 @@ class Panel:
 
     A table named ``t`` is read from ``{data_dir}/t.parquet`` (a file or a
     folder of parts) when ``fmt='parquet'``, or ``{data_dir}/t.tsv`` /
-    ``t.csv`` for delimited text.  ``paths`` overrides single locations.
+    ``t.csv`` for delimited text.  ``formats`` sets the format of single
+    tables and ``paths`` overrides single locations.
     Each read is a fresh, lazy DataFrame; Spark prunes columns and pushes
     filters into the scan of whatever a plan uses.
     """
@@ -28,17 +29,21 @@ class Panel:
     data_dir: str
     fmt: str = "parquet"
     paths: dict[str, str] = field(default_factory=dict)
+    formats: dict[str, str] = field(default_factory=dict)
+
+    def format_of(self, name: str) -> str:
+        return self.formats.get(name, self.fmt)
 
     def path(self, name: str) -> str:
         if name in self.paths:
             return self.paths[name]
-        return os.path.join(self.data_dir, name + _EXTENSIONS[self.fmt])
+        return os.path.join(self.data_dir, name + _EXTENSIONS[self.format_of(name)])
 
     def table(self, name: str, *, with_order: bool = False) -> DataFrame:
         if name not in PANEL_SCHEMAS:
             raise KeyError(f"unknown panel table {name!r}; known: {PANEL_TABLES}")
         return read_table(
-            self.spark, self.path(name), PANEL_SCHEMAS[name], fmt=self.fmt, with_order=with_order
+            self.spark, self.path(name), PANEL_SCHEMAS[name], fmt=self.format_of(name), with_order=with_order
         )
 
     # Named accessors keep plan code readable.
@@ -67,6 +72,13 @@ class Panel:
         return self.table("county_income")
 
 
-def load_panel(spark: SparkSession, data_dir: str, *, fmt: str = "parquet") -> Panel:
+def load_panel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fmt: str = "parquet",
+    formats: dict[str, str] | None = None,
+    paths: dict[str, str] | None = None,
+) -> Panel:
     """Return the panel stored under ``data_dir`` (nothing is read yet)."""
-    return Panel(spark=spark, data_dir=data_dir, fmt=fmt)
+    return Panel(spark=spark, data_dir=data_dir, fmt=fmt, formats=dict(formats or {}), paths=dict(paths or {}))
