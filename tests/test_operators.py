@@ -259,3 +259,12 @@ def test_sort_spreads_a_hot_key_over_partitions(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert max(r[1] for r in sizes) < 3000
     assert [r.t for r in sorted_df.collect()] == sorted(r[0] for r in rows)
+
+
+def test_kernel_density_binned_path_is_close(spark):
+    rnd = np.random.default_rng(2)
+    values = rnd.normal(10, 3, size=4000)
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    exact = [r[2] for r in kernel_density(df, "x", points=128).orderBy("point").collect()]
+    binned = [r[2] for r in kernel_density(df, "x", points=128, exact_distinct_limit=10).orderBy("point").collect()]
+    assert binned == pytest.approx(exact, rel=1e-3)
