@@ -259,6 +259,28 @@ HOUSEHOLDS_MISSING_GINI_SQL = with_stages(
 )
 
 
+def gini_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored households per state and how many of them get a county Gini.
+
+    Shows where the inequality data is thin: per state code (missing is a
+    state of its own), the households, those with a Gini, and their share.
+    """
+    geography = PanelRun(spark, data_dir).geography
+    return geography.groupBy("fips_state_cd").agg(
+        F.count(F.lit(1)).alias("households"),
+        F.count("gini").alias("with_gini"),
+        (F.count("gini") / F.count(F.lit(1))).alias("share_with_gini"),
+    )
+
+
+GINI_COVERAGE_BY_STATE_SQL = with_stages(
+    GEOGRAPHY,
+    """SELECT fips_state_cd, count(*) AS households, count(gini) AS with_gini,
+              count(gini) / count(*) AS share_with_gini
+       FROM geography GROUP BY fips_state_cd""",
+)
+
+
 def household_zip_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side branch: the ZIP-level Gini attached to each household by its ZIP."""
     run = PanelRun(spark, data_dir)

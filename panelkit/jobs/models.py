@@ -23,6 +23,7 @@ from panelkit.operators.regression import (
     fit_summary,
     fit_summary_row,
 )
+from panelkit.plans import geography as geo
 from panelkit.plans import models
 from panelkit.plans.pipeline import PanelRun
 
@@ -136,3 +137,17 @@ def conspicuous_regression_report(spark: SparkSession, data_dir: str) -> DataFra
     rows = [(name, *r) for name, fit in fits.items() for r in coefficient_rows(fit)]
     report = spark.createDataFrame(rows, "model string, " + COEFFICIENT_SCHEMA)
     return run.workspace.save(report.coalesce(1), "regression_report")
+
+
+def zip_gini_additive_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The additive model with the ZIP-level Gini in place of the county Gini.
+
+    Compares the two inequality measures on the same households: each
+    model-table row gets the Gini of its household's ZIP (one value per ZIP,
+    the first listed with a value), and the fit and tests are those of the
+    additive model with ``gini2`` as the first predictor.
+    """
+    run, table = _fits(spark, data_dir)
+    zips = geo.clean_zip_gini(run.panel.gini_zip(with_order=True))
+    fit = models.fit_zip_additive(models.with_zip_gini(table, run.geography, zips))
+    return coefficient_table(spark, fit)

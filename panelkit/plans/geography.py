@@ -37,6 +37,18 @@ def zip_gini(gini_zip: DataFrame) -> DataFrame:
     return gini_zip.select(zip_from_area("area_name").alias("zip"), F.col("gini").alias("gini2"))
 
 
+def clean_zip_gini(gini_zip: DataFrame) -> DataFrame:
+    """One ZIP-level Gini per ZIP: valued rows only, first listed row kept.
+
+    Needs the reader's order column.  Used where a repeated ZIP must not
+    multiply a household (the models), unlike the audit side branch.
+    """
+    valued = gini_zip.where(F.col("gini").isNotNull()).select(
+        zip_from_area("area_name").alias("zip"), F.col("gini").alias("gini2"), ORDER_COL
+    )
+    return keep_first(valued, "zip", ORDER_COL).select("zip", "gini2")
+
+
 def county_income_parsed(county_income: DataFrame) -> DataFrame:
     """County median income as a number; non-numbers such as '.' become null."""
     return county_income.select(

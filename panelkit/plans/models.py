@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.codes import HIGH_INCOME, LOW_INCOME
+from panelkit.operators.joins import lookup_join
 from panelkit.operators.regression import OlsFit, fit_ols
 
 RESPONSE = "conspicuous_consumption"
@@ -26,6 +27,7 @@ CONTROLS = [
     "county_median_income_std",
 ]
 ADDITIVE_PREDICTORS = ["gini", "household_income", *CONTROLS]
+ZIP_ADDITIVE_PREDICTORS = ["gini2", "household_income", *CONTROLS]
 
 RANK = "household_income_rank"
 RANK_DUMMY = "household_income_rank_low"
@@ -50,3 +52,18 @@ def fit_additive(model_table: DataFrame) -> OlsFit:
 
 def fit_interaction(model_table: DataFrame) -> OlsFit:
     return fit_ols(model_table, RESPONSE, interaction_predictors())
+
+
+def with_zip_gini(model_table: DataFrame, geography: DataFrame, zip_gini: DataFrame) -> DataFrame:
+    """Model-table rows with the household's ZIP-level Gini (``gini2``), one row per row.
+
+    The household's ZIP comes from the geography table (one row per
+    household) and ``zip_gini`` must hold one row per ZIP.
+    """
+    zips = geography.select("household_code", "panelist_zipcd")
+    with_zip = lookup_join(model_table, zips, "household_code")
+    return lookup_join(with_zip, zip_gini, [("panelist_zipcd", "zip")])
+
+
+def fit_zip_additive(table: DataFrame) -> OlsFit:
+    return fit_ols(table, RESPONSE, ZIP_ADDITIVE_PREDICTORS)

@@ -65,8 +65,8 @@ class Panel:
     def gini(self, *, with_order: bool = False) -> DataFrame:
         return self.table("gini", with_order=with_order)
 
-    def gini_zip(self) -> DataFrame:
-        return self.table("gini_zip")
+    def gini_zip(self, *, with_order: bool = False) -> DataFrame:
+        return self.table("gini_zip", with_order=with_order)
 
     def county_income(self) -> DataFrame:
         return self.table("county_income")

@@ -103,3 +103,25 @@ def test_regression_report_has_both_models(spark, fitted):
         by_model.setdefault(r.model, []).append(r.term)
     assert by_model["additive"] == ["intercept", *models.ADDITIVE_PREDICTORS]
     assert by_model["interaction"] == ["intercept", *INTERACTION_ORDER]
+
+
+def test_zip_gini_model_matches_lstsq(spark, data_root):
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    data_dir = data_root / "sf0.01"
+    rows = jobs.zip_gini_additive_coefficients(spark, str(data_dir)).collect()
+    run = PanelRun(spark, str(data_dir))
+    table = run.model_table.toPandas()
+    geo = run.geography.select("household_code", "panelist_zipcd").toPandas()
+    zips = pq.read_table(data_dir / "gini_zip.parquet").to_pandas()
+    zips = zips[zips["gini"].notna()].assign(zip=lambda z: z["area_name"].str.slice(6))
+    zips = zips.drop_duplicates("zip", keep="first")[["zip", "gini"]].rename(columns={"gini": "gini2"})
+    merged = table.merge(geo, on="household_code", how="left").merge(
+        zips, left_on="panelist_zipcd", right_on="zip", how="left"
+    )
+    assert isinstance(merged, pd.DataFrame)
+    _, _, beta, V, _ = _lstsq(merged, models.ZIP_ADDITIVE_PREDICTORS)
+    assert [r.term for r in rows] == ["intercept", *models.ZIP_ADDITIVE_PREDICTORS]
+    assert [r.estimate for r in rows] == pytest.approx(list(beta), rel=1e-8)
+    assert [r.std_error for r in rows] == pytest.approx(list(np.sqrt(np.diag(V))), rel=1e-8)
