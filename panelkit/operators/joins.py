@@ -114,13 +114,7 @@ def broadcast_limit_bytes(df: DataFrame) -> int:
     return _parse_bytes(conf)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Measure the in-memory size of ``df`` with one aggregation pass.
-
-    Fixed-width columns count their width, strings and binaries their actual
-    byte length, plus Spark's per-row and per-column overheads.  Use it on a
-    table that is already saved (or small), since it runs the plan.
-    """
+def _row_widths(df: DataFrame) -> tuple[int, list[Column]]:
     fixed = _ROW_OVERHEAD
     variable: list[Column] = []
     for field in df.schema.fields:
@@ -129,6 +123,17 @@ def estimated_bytes(df: DataFrame) -> int:
             variable.append(F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0)))
         else:
             fixed += _FIXED_WIDTH.get(type(field.dataType), 16)
+    return fixed, variable
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Measure the in-memory size of ``df`` with one aggregation pass.
+
+    Fixed-width columns count their width, strings and binaries their actual
+    byte length, plus Spark's per-row and per-column overheads.  Use it on a
+    table that is already saved (or small), since it runs the plan.
+    """
+    fixed, variable = _row_widths(df)
     if not variable:
         # Fixed-width rows: a row count (answered from file metadata for
         # parquet) is enough.
@@ -141,10 +146,18 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
-    """True when ``df`` measures at most ``max_bytes`` (default: the session bound)."""
+    """True when ``df`` measures at most ``max_bytes`` (default: the session bound).
+
+    A row count times the fixed part of the row width is a lower bound on the
+    size; when it already exceeds the bound the table is rejected without
+    reading its text columns.
+    """
     bound = broadcast_limit_bytes(df) if max_bytes is None else max_bytes
     if bound < 0:
         return False
+    fixed, variable = _row_widths(df)
+    if variable and df.count() * fixed > bound:
+        return False
     return estimated_bytes(df) <= bound
 
 
