@@ -106,7 +106,8 @@ def kernel_density(
     if hi > lo and weights.count() > exact_distinct_limit:
         weights = _linear_binning(values, lo, hi, bins)
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    x = F.lit(lo) + F.col("i").cast("double") * F.lit(step)
+    # Evenly spaced from min to max; the last point is the maximum itself.
+    x = F.when(F.col("i") == points - 1, F.lit(hi)).otherwise(F.lit(lo) + F.col("i").cast("double") * F.lit(step))
     kernel = F.col("c") * F.exp(F.lit(-0.5) * F.pow((x - F.col("v")) / F.lit(h), 2))
     # Every weighted value contributes to each grid point; the group-by on the
     # grid index combines contributions inside each partition first, so the

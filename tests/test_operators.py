@@ -268,3 +268,9 @@ def test_kernel_density_binned_path_is_close(spark):
     exact = [r[2] for r in kernel_density(df, "x", points=128).orderBy("point").collect()]
     binned = [r[2] for r in kernel_density(df, "x", points=128, exact_distinct_limit=10).orderBy("point").collect()]
     assert binned == pytest.approx(exact, rel=1e-3)
+
+
+def test_density_grid_ends_exactly_at_the_maximum(spark):
+    df = spark.createDataFrame([(0.1,), (0.7,), (2.3,), (0.3,)], "x double")
+    xs = [r[1] for r in kernel_density(df, "x", points=512).orderBy("point").collect()]
+    assert xs[0] == 0.1 and xs[-1] == 2.3
