@@ -1,12 +1,16 @@
-"""Ordinary least squares from one distributed pass of sufficient statistics.
+"""Ordinary least squares from two distributed passes of sufficient statistics.
 
 A linear model ``y = b0 + sum_j b_j x_j`` is fitted without moving rows:
 
-1. One aggregation over the table returns, for the complete cases (rows with
+1. Two aggregations over the table return, for the complete cases (rows with
    no null among the response and predictors): the row count, the mean of
-   every variable, the sample covariance of every pair, and the range of
-   every predictor, plus the total row count.  These are a few dozen numbers
-   whatever the table size, and Spark combines them partially per partition.
+   every variable and the range of every predictor, plus the total row
+   count (first pass); then the sum of products of every pair of variables
+   centred on those means (second pass), giving the sample covariances.
+   These are a few dozen numbers whatever the table size, and Spark combines
+   them partially per partition.  Centring on the exact means is the
+   accurate two-pass covariance; plain sums keep the aggregation small, so
+   it plans and compiles far faster than one running covariance per pair.
 2. The driver solves the p x p normal equations on the centred covariances
    (which cancel far less than raw cross-products).  Predictors are taken in
    order; one whose variance left after the earlier accepted predictors is
@@ -152,28 +156,36 @@ def fit_ols(
     complete = F.lit(True)
     for e in exprs.values():
         complete = complete & e.isNotNull()
-    masked = {v: F.when(complete, exprs[v]) for v in variables}
+    # v0 is the response, v1.. the predictors; values of incomplete rows are masked.
+    values = df.select(
+        complete.alias("_complete"),
+        *[F.when(complete, exprs[v]).alias(f"v{i}") for i, v in enumerate(variables)],
+    )
 
-    aggs = [F.count(F.lit(1)).alias("n_total"), F.count_if(complete).alias("n")]
-    for i, v in enumerate(variables):
-        aggs.append(F.avg(masked[v]).alias(f"m{i}"))
-        for j in range(i, len(variables)):
-            aggs.append(F.covar_samp(masked[v], masked[variables[j]]).alias(f"c{i}_{j}"))
-    for i, v in enumerate(names):
-        aggs += [F.min(masked[v]).alias(f"lo{i}"), F.max(masked[v]).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
+    aggs = [F.count(F.lit(1)).alias("n_total"), F.count_if("_complete").alias("n")]
+    aggs += [F.avg(f"v{i}").alias(f"m{i}") for i in range(len(variables))]
+    for i in range(1, len(variables)):
+        aggs += [F.min(f"v{i}").alias(f"lo{i - 1}"), F.max(f"v{i}").alias(f"hi{i - 1}")]
+    row = values.agg(*aggs).first()
 
     n, n_total = int(row["n"]), int(row["n_total"])
     if n == 0:
         raise ValueError("no row has a value for the response and every predictor")
     k = len(variables)
     means = {v: float(row[f"m{i}"]) for i, v in enumerate(variables)}
+    centred = values.where("_complete").select(
+        *[(F.col(f"v{i}") - F.lit(means[v])).alias(f"d{i}") for i, v in enumerate(variables)]
+    )
+    sums = centred.agg(
+        *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"s{i}_{j}") for i in range(k) for j in range(i, k)]
+    ).first()
     cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            val = row[f"c{i}_{j}"]
-            val = 0.0 if val is None or (isinstance(val, float) and math.isnan(val)) else float(val)
-            cov[i, j] = cov[j, i] = val
+    if n > 1:
+        for i in range(k):
+            for j in range(i, k):
+                val = sums[f"s{i}_{j}"]
+                val = 0.0 if val is None or math.isnan(val) else float(val) / (n - 1)
+                cov[i, j] = cov[j, i] = val
     var_y = cov[0, 0]
     cxx = cov[1:, 1:]
     cxy = cov[1:, 0]
