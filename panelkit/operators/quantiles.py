@@ -54,9 +54,12 @@ def order_statistics(
 ) -> dict[int, float]:
     """Exact k-th smallest values (0-based ranks) of a column without nulls."""
     x = F.col(column)
-    # state: rank -> (lo, hi, below) with the answer in [lo, hi] and `below`
-    # values strictly less than lo.
-    state = {k: (float(vmin), float(vmax), 0) for k in set(ranks)}
+    # state: rank -> (lo, hi, below, size) with the answer in [lo, hi],
+    # `below` values strictly less than lo and `size` values inside [lo, hi].
+    # Sizes need no extra pass: the first interval holds all n values, and a
+    # bucket's count is exactly the number of values between its min and max,
+    # because the bucket index never decreases as the value grows.
+    state = {k: (float(vmin), float(vmax), 0, n) for k in set(ranks)}
     found: dict[int, float] = {}
     for k in list(state):
         if k == 0:
@@ -69,12 +72,10 @@ def order_statistics(
             break
         intervals = sorted({state[k] for k in open_ranks})
         # Interval sizes decide between fetching values and histogramming.
-        size_aggs = [F.count_if((x >= F.lit(lo)) & (x <= F.lit(hi))).alias(f"c{i}") for i, (lo, hi, _) in enumerate(intervals)]
-        sizes = values.agg(*size_aggs).first()
-        small = [iv for i, iv in enumerate(intervals) if sizes[f"c{i}"] <= collect_limit]
-        large = [iv for i, iv in enumerate(intervals) if sizes[f"c{i}"] > collect_limit]
+        small = [iv for iv in intervals if iv[3] <= collect_limit]
+        large = [iv for iv in intervals if iv[3] > collect_limit]
         for iv in small:
-            lo, hi, below = iv
+            lo, hi, below, _ = iv
             got = sorted(r[0] for r in values.where((x >= F.lit(lo)) & (x <= F.lit(hi))).select(x).collect())
             for k in open_ranks:
                 if state[k] == iv:
@@ -83,7 +84,7 @@ def order_statistics(
             continue
         # One histogram pass over all large intervals.
         tagged = None
-        for i, (lo, hi, _) in enumerate(large):
+        for i, (lo, hi, _, _) in enumerate(large):
             width = (hi - lo) / buckets
             b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
             part = values.where((x >= F.lit(lo)) & (x <= F.lit(hi))).select(F.lit(i).alias("iv"), b.alias("b"), x.alias("v"))
@@ -95,7 +96,7 @@ def order_statistics(
         for r in hist.collect():
             rows.setdefault(r["iv"], []).append((r["b"], r["c"], r["lo"], r["hi"]))
         for i, iv in enumerate(large):
-            lo, hi, below = iv
+            below = iv[2]
             bins = sorted(rows.get(i, []))
             for k in open_ranks:
                 if state[k] != iv:
@@ -106,7 +107,7 @@ def order_statistics(
                         if blo == bhi:
                             found[k] = float(blo)
                         else:
-                            state[k] = (float(blo), float(bhi), seen)
+                            state[k] = (float(blo), float(bhi), seen, c)
                         break
                     seen += c
     missing = [k for k in state if k not in found]

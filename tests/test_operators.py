@@ -161,6 +161,18 @@ def test_exact_quantiles_match_sorting(spark):
         assert qs == pytest.approx([_numpy_quantile(values, q) for q in probs], rel=1e-12, abs=1e-12)
 
 
+def test_exact_quantiles_with_values_on_bucket_edges(spark):
+    # Small integers repeat and fall on bucket boundaries; a bucket's count
+    # must still be the number of values between its min and max.
+    values = [float(i % 29) for i in range(2000)] + [-3.0, 57.0]
+    df = spark.createDataFrame([(v,) for v in values], "r double")
+    probs = [0.1, 0.25, 0.5, 0.75, 0.9, 0.999]
+    for kwargs in (dict(buckets=7, collect_limit=5), dict(buckets=2, collect_limit=1)):
+        n, _, _, qs = exact_quantiles(df, "r", probs, **kwargs)
+        assert n == len(values)
+        assert qs == pytest.approx([_numpy_quantile(values, q) for q in probs], rel=1e-12, abs=1e-12)
+
+
 def test_approx_quantiles_rank_error(spark):
     values = list(range(10_000))
     df = spark.createDataFrame([(float(v),) for v in values], "r double")
