@@ -63,11 +63,12 @@ class Workspace:
         """Write ``df`` as parquet under the run folder and return the saved copy.
 
         Parquet keeps the exact column types, so the copy reads back with the
-        schema it was written with.
+        schema it was written with.  That schema is passed to the reader,
+        which then skips the footer-reading job of schema inference.
         """
         path = self.table_path(name)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def save_delimited(
         self, df: DataFrame, name: str, *, sep: str = ",", schema: T.StructType | None = None
