@@ -12,6 +12,7 @@ from panelkit.jobs.sql_stages import (
     INCOME_POSITION,
     INDEX,
     MODEL_TABLE,
+    RATED_CATALOGUE,
     RATED_LINES,
     with_stages,
 )
@@ -21,6 +22,7 @@ from panelkit.operators.quantiles import exact_quantiles
 from panelkit.operators.scaling import standardize
 from panelkit.plans import geography as geo
 from panelkit.plans import households as hh
+from panelkit.plans import lines as ln
 from panelkit.plans.pipeline import PanelRun
 
 # Relative tolerance for a saved total to agree with a recomputed one.
@@ -146,6 +148,57 @@ HOUSEHOLD_TOTAL_RECONCILIATION_SQL = with_stages(
 )
 
 
+def index_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conspicuous index recomputed within each department of each household.
+
+    Shows whether a household's score comes from, say, food or non-food
+    spending: each department gets its own spend-share-weighted rating over
+    the product groups bought in it, with the department's spend and number
+    of groups.  The department is the product-side name of the rated
+    catalogue; a null department is a group of its own.
+    """
+    run = PanelRun(spark, data_dir)
+    lines = ln.rated_purchase_lines(
+        run.panel.purchases(),
+        run.rated_catalogue,
+        run.panel.trips(),
+        max_broadcast_bytes=run.max_broadcast_bytes,
+        product_columns=[*ln.PRODUCT_COLUMNS, "department_descr"],
+    )
+    return hh.department_index(lines)
+
+
+INDEX_BY_DEPARTMENT_SQL = with_stages(
+    RATED_CATALOGUE,
+    """, lines AS (
+      SELECT t.household_code, c.department_descr, c.product_group_descr, pu.total_price_paid, c.rating_avg
+      FROM purchases pu
+      JOIN rated_catalogue c ON pu.upc IS NOT DISTINCT FROM c.upc
+      LEFT JOIN trips t ON pu.trip_code_uc IS NOT DISTINCT FROM t.trip_code_uc
+    ),
+    grp AS (
+      SELECT household_code, department_descr, product_group_descr,
+             CASE WHEN count(total_price_paid) = count(*) THEN coalesce(sum(total_price_paid), 0) END AS category_spend,
+             avg(rating_avg) AS rating_avg
+      FROM lines GROUP BY household_code, department_descr, product_group_descr
+    ),
+    dept AS (
+      SELECT *,
+             CASE WHEN count(category_spend) OVER (PARTITION BY household_code, department_descr)
+                       = count(*) OVER (PARTITION BY household_code, department_descr)
+                  THEN coalesce(sum(category_spend) OVER (PARTITION BY household_code, department_descr), 0)
+             END AS department_spend
+      FROM grp
+    )
+    SELECT household_code, department_descr, max(department_spend) AS department_spend,
+           count(*) AS n_groups,
+           CASE WHEN count(term) = count(*) THEN coalesce(sum(term), 0) END AS conspicuous_consumption
+    FROM (SELECT *, CASE WHEN department_spend <> 0 THEN category_spend / department_spend END * rating_avg AS term
+          FROM dept)
+    GROUP BY household_code, department_descr""",
+)
+
+
 def household_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each household's rated spend is across product groups.
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import codes
+from panelkit.functions.strict import strict_sum
 from panelkit.operators.joins import lookup_join
 from panelkit.operators.scaling import standardize
 from panelkit.operators.spending import (
@@ -98,6 +99,41 @@ def household_index(expenses: DataFrame) -> DataFrame:
     return conspicuous_index(expenses)
 
 
+DEPARTMENT_INDEX_COLUMNS = [
+    "household_code",
+    "department_descr",
+    "department_spend",
+    "n_groups",
+    "conspicuous_consumption",
+]
+
+
+def department_index(lines: DataFrame) -> DataFrame:
+    """The index computed within each department of each household.
+
+    Per (household, department): the product groups' spend shares of the
+    household's spend in that department weight the groups' mean line
+    ratings.  Spend, totals and sums are strict as in the household index.
+    Plan shape as for the household index: one partially aggregated shuffle
+    on (household, department, group), then the department total as a window
+    and the weighted sum as a grouping that both reuse the (household,
+    department) partitioning, so a large household is split by department
+    and bounded by its number of groups.
+    """
+    keys = ["household_code", "department_descr"]
+    spend = lines.groupBy(*keys, "product_group_descr").agg(
+        strict_sum("total_price_paid").alias("category_spend"),
+        F.avg("rating_avg").alias("rating_avg"),
+    )
+    with_total = spend.withColumn("department_spend", strict_sum("category_spend", Window.partitionBy(*keys)))
+    term = F.try_divide(F.col("category_spend"), F.col("department_spend")) * F.col("rating_avg")
+    return with_total.groupBy(*keys).agg(
+        F.max("department_spend").alias("department_spend"),
+        F.count(F.lit(1)).alias("n_groups"),
+        strict_sum(term).alias("conspicuous_consumption"),
+    ).select(*DEPARTMENT_INDEX_COLUMNS)
+
+
 def index_with_demographics(index: DataFrame, panelists: DataFrame) -> DataFrame:
     """Index rows with the household's demographic row (null when unknown)."""
     joined = lookup_join(index, panelists, [("household_code", "household_cd")])

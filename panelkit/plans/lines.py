@@ -10,6 +10,8 @@ join on the trip code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,18 @@ RATED_LINE_COLUMNS = PURCHASE_COLUMNS + PRODUCT_COLUMNS + TRIP_COLUMNS
 
 
 def purchases_with_products(
-    purchases: DataFrame, catalogue: DataFrame, *, max_broadcast_bytes: int | None = None
+    purchases: DataFrame,
+    catalogue: DataFrame,
+    *,
+    max_broadcast_bytes: int | None = None,
+    product_columns: Sequence[str] = PRODUCT_COLUMNS,
 ) -> DataFrame:
     """Every purchase line with its catalogue product (null columns when unknown)."""
-    right = catalogue.select("upc", *PRODUCT_COLUMNS)
+    right = catalogue.select("upc", *product_columns)
     joined = skew_safe_left_join(
         purchases.select(*PURCHASE_COLUMNS), right, "upc", max_broadcast_bytes=max_broadcast_bytes
     )
-    return joined.select(*PURCHASE_COLUMNS, *PRODUCT_COLUMNS)
+    return joined.select(*PURCHASE_COLUMNS, *product_columns)
 
 
 def attach_trips(lines: DataFrame, trips: DataFrame, *, max_broadcast_bytes: int | None = None) -> DataFrame:
@@ -50,15 +56,21 @@ def rated_purchase_lines(
     trips: DataFrame,
     *,
     max_broadcast_bytes: int | None = None,
+    product_columns: Sequence[str] = PRODUCT_COLUMNS,
 ) -> DataFrame:
     """Purchase lines with a rated product, plus their trip's household.
 
     Unrated and unknown UPCs are dropped; lines whose trip is unknown stay,
-    with a null household.
+    with a null household.  ``product_columns`` (which must include
+    ``rating_avg``) chooses the catalogue columns carried on each line.
     """
-    with_products = purchases_with_products(purchases, catalogue, max_broadcast_bytes=max_broadcast_bytes)
+    with_products = purchases_with_products(
+        purchases, catalogue, max_broadcast_bytes=max_broadcast_bytes, product_columns=product_columns
+    )
     rated = with_products.where(F.col("rating_avg").isNotNull())
-    return attach_trips(rated, trips, max_broadcast_bytes=max_broadcast_bytes).select(*RATED_LINE_COLUMNS)
+    return attach_trips(rated, trips, max_broadcast_bytes=max_broadcast_bytes).select(
+        *PURCHASE_COLUMNS, *product_columns, *TRIP_COLUMNS
+    )
 
 
 def purchases_with_trips(

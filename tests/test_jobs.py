@@ -25,6 +25,7 @@ CHECKED = {
     "trip_spend_stats": (purchases.trip_spend_stats, purchases.TRIP_SPEND_STATS_SQL),
     "household_category_spend": (households.household_category_spend, households.HOUSEHOLD_CATEGORY_SPEND_SQL),
     "conspicuous_index": (households.conspicuous_index, households.CONSPICUOUS_INDEX_SQL),
+    "index_by_department": (households.index_by_department, households.INDEX_BY_DEPARTMENT_SQL),
     "household_total_check": (households.household_total_check, households.HOUSEHOLD_TOTAL_CHECK_SQL),
     "household_zip_gini": (households.household_zip_gini, households.HOUSEHOLD_ZIP_GINI_SQL),
     "model_table": (households.model_table, households.MODEL_TABLE_SQL),
@@ -104,3 +105,34 @@ def test_repartitioning_does_not_change_the_index(spark, data_root):
     lines = run.rated_lines.repartition(3, "trip_code_uc")
     again = households.hh.household_index(households.hh.household_category_expenses(lines))
     _same(base, again.collect())
+
+
+def test_department_index_on_hand_made_lines(spark):
+    # Odd rows: a null department, a missing price, a zero-spend department
+    # and a null household.
+    rows = [
+        (1, "FOOD", "SNACKS", 10.0, 4.0),
+        (1, "FOOD", "SNACKS", 10.0, 2.0),
+        (1, "FOOD", "DAIRY", 30.0, 1.0),
+        (1, "NON-FOOD", "PAPER", 5.0, 2.5),
+        (1, None, "MISC", 7.0, 3.0),
+        (2, "FOOD", "DAIRY", None, 1.0),
+        (2, "FOOD", "SNACKS", 4.0, 2.0),
+        (2, "NON-FOOD", "PAPER", 0.0, 2.0),
+        (None, "FOOD", "DAIRY", 2.0, 5.0),
+    ]
+    lines = spark.createDataFrame(
+        rows, "household_code bigint, department_descr string, product_group_descr string, "
+        "total_price_paid double, rating_avg double"
+    )
+    got = {(r[0], r[1]): tuple(r[2:]) for r in households.hh.department_index(lines).collect()}
+    # Household 1, FOOD: snacks 20 at mean rating 3, dairy 30 at rating 1.
+    assert got[(1, "FOOD")] == (50.0, 2, pytest.approx(20 / 50 * 3 + 30 / 50 * 1))
+    assert got[(1, "NON-FOOD")] == (5.0, 1, pytest.approx(2.5))
+    assert got[(1, None)] == (7.0, 1, pytest.approx(3.0))
+    # A missing price makes the department's spend and index missing.
+    assert got[(2, "FOOD")] == (None, 2, None)
+    # A zero total gives a missing share, so a missing index.
+    assert got[(2, "NON-FOOD")] == (0.0, 1, None)
+    assert got[(None, "FOOD")] == (2.0, 1, pytest.approx(5.0))
+    assert len(got) == 6
