@@ -43,3 +43,18 @@ def test_keep_first_limits_before_the_shuffle(spark, data_root):
     plan = _plan(run.products_with_ratings)
     head, _, _ = plan.partition("(1)")
     assert head.count("WindowGroupLimit") == 2
+
+
+def test_department_index_shuffles_twice(spark):
+    lines = spark.createDataFrame(
+        [(1, "FOOD", "SNACKS", 2.0, 3.0), (1, "FOOD", "DAIRY", 1.0, 2.0), (2, None, "PAPER", 4.0, 1.0)],
+        "household_code bigint, department_descr string, product_group_descr string, "
+        "total_price_paid double, rating_avg double",
+    )
+    plan = _plan(hh.department_index(lines))
+    tree = plan.split("\n\n")[0]
+    assert not any(node in plan for node in PYTHON_NODES)
+    # One partially aggregated exchange on (household, department, group) and
+    # one on (household, department) shared by the window and the final grouping.
+    assert tree.count("Exchange") == 2
+    assert "partial_sum" in plan
