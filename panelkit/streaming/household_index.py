@@ -29,7 +29,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -125,14 +125,19 @@ def start_category_stream(
 
 
 def current_partial_sums(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest emitted row of every (household, group) across batch folders."""
+    """The newest emitted row of every (household, group) across batch folders.
+
+    A batch emits at most one row per group, so the row with the largest
+    batch id is unique.  ``max_by`` is aggregated partially inside each
+    partition, so a group updated by many batches costs one row per input
+    partition in the shuffle, not one per batch.
+    """
     updates = spark.read.parquet(output_dir)
-    newest = Window.partitionBy(*GROUP_KEYS).orderBy(F.col(BATCH_COLUMN).desc())
-    return (
-        updates.withColumn("_newest", F.row_number().over(newest))
-        .where(F.col("_newest") == 1)
-        .drop("_newest", BATCH_COLUMN)
+    values = [c for c in updates.columns if c not in GROUP_KEYS and c != BATCH_COLUMN]
+    newest = updates.groupBy(*GROUP_KEYS).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_newest")
     )
+    return newest.select(*GROUP_KEYS, *[F.col("_newest")[c].alias(c) for c in values])
 
 
 def current_category_expenses(spark: SparkSession, output_dir: str) -> DataFrame:
