@@ -14,8 +14,8 @@ tasks of the current stage.
 
 from __future__ import annotations
 
-import logging
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,24 +25,25 @@ from panelkit.sources.writers import read_delimited_output, write_delimited
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-log = logging.getLogger(__name__)
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for saved tables.
 
-    ``spark.checkpoint.dir`` when the session names one (the normal case on a
-    cluster); otherwise a folder inside the session's warehouse directory,
-    which is shared storage wherever tables are kept.
+    ``spark.checkpoint.dir`` when the session names one, else the checkpoint
+    folder set on the Spark context.  Without either, a local session saves
+    inside its warehouse directory; on a cluster that directory may belong to
+    one machine only, so an explicit setting is required there.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_CONF, None
+    root = (
+        spark.conf.get(CHECKPOINT_CONF, None)
+        or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        or spark.sparkContext.getCheckpointDir()
     )
     if root:
         return root
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    log.warning("spark.checkpoint.dir is not set; saving stage tables under %s", warehouse)
-    return os.path.join(warehouse, "panelkit-checkpoints")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "panelkit-checkpoints")
 
 
 class Workspace:
@@ -53,8 +54,7 @@ class Workspace:
         base = root or checkpoint_root(spark)
         self.run_id = run_id or uuid.uuid4().hex
         self.path = os.path.join(base, "panelkit-runs", self.run_id)
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(os.path.join(base, "panelkit-rdd"))
+        self._saved: set[str] = set()
 
     def table_path(self, name: str) -> str:
         return os.path.join(self.path, name)
@@ -68,8 +68,15 @@ class Workspace:
         """
         path = self.table_path(name)
         df.write.mode("overwrite").parquet(path)
+        self._saved.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def remove(self, name: str) -> None:
+        """Delete a table that this object saved, once nothing reads it any more."""
+        self._saved.remove(name)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.table_path(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def save_delimited(
         self, df: DataFrame, name: str, *, sep: str = ",", schema: T.StructType | None = None
     ) -> DataFrame:
