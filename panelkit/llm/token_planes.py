@@ -145,7 +145,7 @@ def write_token_planes(
                 files, base = fs.FileSystem.from_uri(folder)
                 files.create_dir(base, recursive=True)
                 name = f"part-{part:06d}-{uuid.uuid4().hex}.planes"
-                sink = files.open_output_stream(f"{base}/{name}")
+                sink = files.open_output_stream(f"{base}/{name}", compression=None)
                 writer = PlaneWriter(sink, kind=kind, block_ids=block_ids)
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 writer.add(doc_id, np.append(encoder.encode(text.as_py()).astype("<u4"), np.uint32(end_id)))
