@@ -13,9 +13,8 @@ n-grams reaches a threshold.  The join never compares all pairs:
 4. Links that could still join two different groups are then looked for among
    all pairs that share a key, so no link between groups is missed.
 
-Length and positional filters discard pairs before their texts are read, and a
-suffix filter discards pairs whose sets disagree too much before they are
-intersected.  Each pair is verified once, on the whole texts.
+Length, positional and suffix filters discard pairs before their texts are read.
+Each remaining pair is verified once, on the whole texts.
 """
 
 from __future__ import annotations
@@ -42,10 +41,10 @@ ID_BROADCAST_BYTES = 64 << 20
 #: Comparisons a document that merge large groups before the remaining pairs are listed.
 PIVOTS = 8
 #: Further comparisons of a document that is still outside the largest group of one of its keys.
-MORE_PIVOTS = 16
+MORE_PIVOTS = 32
 
 _COUNT_WINDOW = 1 << 21
-_SIGNATURE = "doc_id bigint, n_ngrams bigint, print_a bigint, print_b bigint, prefix array<bigint>, n_cold int"
+_SIGNATURE = "doc_id bigint, n_ngrams bigint, print_a bigint, print_b bigint, prefix array<bigint>, n_cold int, spread binary"
 
 
 def text_ngrams(words: np.ndarray, size: int) -> np.ndarray:
@@ -90,16 +89,20 @@ def frequent_ngrams(docs: DataFrame, size: int, limit: int = FREQUENT_NGRAMS) ->
 
 
 def _signatures(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """Per document: the size and a 128-bit fingerprint of its set, and the prefix, rare-first."""
+    """Per document: the size and a 128-bit fingerprint of its set, the prefix, rare-first, and the spread.
+
+    The spread counts the set's n-grams by the first byte of their hash.
+    """
     frequent, counts = frequent_ngrams(docs, size)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, prefixes, cold = [], [], [], []
+            sizes, prints, prefixes, cold, spreads = [], [], [], [], []
             for words in _texts(batch.column(1)):
                 grams = text_ngrams(words, size)
                 n = len(grams)
                 prints.append((mix(grams).sum(dtype=np.uint64), mix(~grams).sum(dtype=np.uint64)))
+                spreads.append(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256).astype("<u4").tobytes())
                 at = np.minimum(np.searchsorted(frequent, grams), max(0, len(frequent) - 1))
                 seen = np.where(frequent[at] == grams, counts[at], 0) if len(frequent) else np.zeros(n, np.int64)
                 if seen.any():
@@ -120,6 +123,7 @@ def _signatures(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
                     "print_b": np.ascontiguousarray(prints[:, 1]),
                     "prefix": pa.ListArray.from_arrays(offsets, values),
                     "n_cold": np.array(cold, np.int32),
+                    "spread": pa.array(spreads, pa.binary()),
                 }
             )
 
@@ -135,38 +139,48 @@ def _close_in_size(small: Column, large: Column, threshold: Fraction) -> Column:
 
 
 def _enough_left(n_a: Column, at_a: Column, n_b: Column, at_b: Column, threshold: Fraction) -> Column:
-    """Positional filter: from the first shared n-gram on, both sets hold enough to reach the threshold."""
+    """Positional filter: from a shared n-gram on, both sets hold enough to reach the threshold.
+
+    Similar sets pass it at the first n-gram that they share, so a pair may be
+    dropped wherever it fails.
+    """
     left = F.least(n_a - at_a, n_b - at_b)
     return left * (threshold.numerator + threshold.denominator) >= (n_a + n_b) * threshold.numerator
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """The pairs (a, b) whose whole texts reach the threshold."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if fits_broadcast(ids, ID_BROADCAST_BYTES):
-        ids = F.broadcast(ids)
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+def _similar(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, size: int, threshold: Fraction, workspace: Workspace, name: str) -> DataFrame:
+    """The pairs (a, b) whose whole texts reach the threshold, as a saved table."""
+
+    def needed(n: int) -> int:
+        """How many n-grams two sets of ``n`` in all have to share."""
+        return _ceil(Fraction(threshold.numerator * n, threshold.numerator + threshold.denominator))
+
+    def prefer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Suffix filter: two sets share at most the smaller count of each part of the hash range."""
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, 256) for c in (2, 3))
+            most, n = np.minimum(x, y).sum(axis=1), x.sum(axis=1) + y.sum(axis=1)
+            keep = most * (threshold.numerator + threshold.denominator) >= n * threshold.numerator
+            yield batch.select([0, 1]).filter(pa.array(keep))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(_texts(batch.column(2)), _texts(batch.column(3)), strict=True):
                 x, y = text_ngrams(x, size), text_ngrams(y, size)
-                need = _ceil(Fraction(threshold.numerator * (len(x) + len(y)), threshold.numerator + threshold.denominator))
-                keep.append(_halves_can_reach(x, y, need) and len(np.intersect1d(x, y, assume_unique=True)) >= need)
+                keep.append(len(np.intersect1d(x, y, assume_unique=True)) >= needed(len(x) + len(y)))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a bigint, b bigint")
-
+    def beside(pairs: DataFrame, table: DataFrame, check) -> DataFrame:
+        both = pairs.join(table.toDF("a", "of_a"), "a").join(table.toDF("b", "of_b"), "b")
+        return both.select("a", "b", "of_a", "of_b").mapInArrow(check, "a bigint, b bigint")
 
-def _halves_can_reach(x: np.ndarray, y: np.ndarray, need: int) -> bool:
-    """Suffix filter: split both sorted sets at one value; each half shares at most its smaller part."""
-    if not len(x) or not len(y):
-        return False
-    i = len(x) // 2
-    j = int(np.searchsorted(y, x[i]))
-    return min(i, j) + min(len(x) - i, len(y) - j) >= need
+    pairs = workspace.save(beside(pairs, spreads, prefer), f"{name}-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if fits_broadcast(ids, ID_BROADCAST_BYTES):
+        ids = F.broadcast(ids)
+    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return workspace.save(beside(pairs, texts, verify), f"{name}-links")
 
 
 def _shared_keys(signatures: DataFrame) -> DataFrame:
@@ -230,14 +244,15 @@ def ngram_join(
     representatives = known.withColumn("nth", order).where("nth = 1")
     shared = workspace.save(_shared_keys(representatives), "shared")
 
+    ids = shared.select("doc_id").distinct()
+    spreads = workspace.save(signatures.select("doc_id", "spread").join(ids, "doc_id", "left_semi"), "spreads")
     links, searches = None, (_pairs_with_pivots, _pairs_with_more_pivots, _pairs_between_groups)
     for search in searches:
         rows = shared.withColumn("component", F.col("doc_id"))
         if links is not None:
             groups = connected_components(links, workspace, f"{search.__name__}-groups")
             rows = workspace.save(_in_mixed_keys(shared, groups), f"{search.__name__}-rows")
-        pairs = workspace.save(search(rows, ratio), f"{search.__name__}-pairs")
-        found = workspace.save(_similar(pairs, docs, size, ratio), f"{search.__name__}-links")
+        found = _similar(search(rows, ratio), spreads, docs, size, ratio, workspace, search.__name__)
         links = found if links is None else links.unionByName(found)
     groups = connected_components(links, workspace, "groups").withColumnRenamed("doc_id", "node")
 
@@ -279,13 +294,6 @@ def _pairs_between_groups(rows: DataFrame, threshold: Fraction) -> DataFrame:
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
     once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id"))
     small, large = F.least("x.n_ngrams", "y.n_ngrams"), F.greatest("x.n_ngrams", "y.n_ngrams")
-    pairs = x.join(y, apart & once & _close_in_size(small, large, threshold)).select(
-        F.struct("x.doc_id", "x.n_ngrams", "x.place").alias("p"), F.struct("y.doc_id", "y.n_ngrams", "y.place").alias("q")
-    )
-    ordered = pairs.select(F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q"))
-    return (
-        ordered.groupBy(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b"))
-        .agg(*[F.min(f"{s}.{c}").alias(f"{c}_{s}") for s in "pq" for c in ("n_ngrams", "place")])
-        .where(_enough_left(F.col("n_ngrams_p"), F.col("place_p"), F.col("n_ngrams_q"), F.col("place_q"), threshold))
-        .select("a", "b")
-    )
+    enough = _enough_left(F.col("x.n_ngrams"), F.col("x.place"), F.col("y.n_ngrams"), F.col("y.place"), threshold)
+    met = x.join(y, apart & once & _close_in_size(small, large, threshold) & enough)
+    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
