@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Characters of distinct words that a worker remembers before it starts afresh.
-REMEMBERED_CHARS = 8_000_000
+REMEMBERED_CHARS = 12_000_000
 
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
 
@@ -34,14 +35,27 @@ def read_tokenizer(path: str | None = None, name: str = "byte_bpe_50k.json") ->
 
 
 class TextEncoder:
-    """Encodes texts to the little-endian bytes of their ids (``dtype``), without special tokens."""
+    """Encodes texts to the ids of a byte-level BPE tokenizer, without special tokens.
+
+    Its pieces are runs of letters, perhaps with the space before them, runs of
+    punctuation, and white space.  A word of letters that ends in full stops or
+    commas, or several such words on lines of their own, is therefore put
+    together from the ids of its parts; all else is encoded by the full tokenizer.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._after_space: dict[str, bytes] = {}
+        self._normalizer, self._model = self._tokenizer.normalizer, self._tokenizer.model
+        self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self._code)
+        ((letter, _),) = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")
+        self._space = letter[:-1]  # how the model writes the space before a word, if at all
+        # Byte-level models write printable bytes as themselves and the others as characters from 256 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self._letters = dict(zip((b for b in range(256) if b not in printable), range(256, 512)))
+        self._known: dict[bool, dict[str, bytes]] = {True: {}, False: {}}
         self._chars = 0
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -49,22 +63,45 @@ class TextEncoder:
         if not text:
             return np.zeros(0, self.dtype)
         if _BLANK_BEFORE_SPACE.search(text):
-            return np.frombuffer(self._bytes([text])[0], self.dtype)
+            return np.frombuffer(self._whole(text), self.dtype)
         first, *rest = text.split(" ")
-        known = self._after_space
-        new = [word for word in set(rest) if word not in known]
-        if new:
-            self._chars += sum(map(len, new))
-            if self._chars > REMEMBERED_CHARS:
-                known.clear()
-                new = list(set(rest))
-                self._chars = sum(map(len, new))
-            known.update(zip(new, self._bytes([" " + word for word in new]), strict=True))
-        return np.frombuffer(b"".join([*self._bytes([first]), *map(known.__getitem__, rest)]), self.dtype)
-
-    def _bytes(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in encoded]
+        known = self._known[True]
+        if self._chars > REMEMBERED_CHARS:
+            known.clear()
+            self._known[False].clear()
+            self._chars = 0
+        for word in set(rest):
+            if word not in known:
+                self._word(word, True)
+        return np.frombuffer(b"".join([self._word(first, False), *map(known.__getitem__, rest)]), self.dtype)
+
+    def _word(self, word: str, after_space: bool) -> bytes:
+        known = self._known[after_space]
+        found = known.get(word)
+        if found is None:
+            self._chars += len(word)
+            core = word.rstrip(".,")
+            if core.isalpha():
+                found = self._letters_only(word, after_space) if core == word else self._word(core, after_space) + self._word(word[len(core) :], False)
+            elif "\n" in word and (lines := word.split("\n")) == word.split():
+                line_break = self._word("\n", False)
+                found = line_break.join([self._word(lines[0], after_space), *(self._word(line, False) for line in lines[1:])])
+            else:
+                found = self._whole(" " + word if after_space else word)
+            known[word] = found
+        return found
+
+    def _letters_only(self, word: str, after_space: bool) -> bytes:
+        plain = word if self._normalizer is None else self._normalizer.normalize_str(word)
+        if not plain.isalpha():  # a lower-case form may hold a combining mark
+            return self._whole(" " + word if after_space else word)
+        if not plain.isascii():
+            plain = plain.encode().decode("latin-1").translate(self._letters)
+        tokens = self._model.tokenize(self._space + plain if after_space else plain)
+        return array(self._code, [token.id for token in tokens]).tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return array(self._code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=2)
