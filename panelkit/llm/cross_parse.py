@@ -100,13 +100,13 @@ class PhraseCounter:
             table[n + 1 + code] = table[state]
         table[n] = n
         table[:, _PAD] = n
-        self._marked = (n + 1) * _CODES
+        self._marked = (n + 1) * _CODES  # also the state in which any letter starts a phrase
         self._table = (table * _CODES).ravel()
 
     def __call__(self, runs: np.ndarray) -> np.ndarray:
         """Phrases of each column of ``runs`` (position, run), which ends in padding."""
-        state = np.zeros(runs.shape[1], np.int32)
-        count = np.ones(runs.shape[1], np.int32)
+        state = np.full(runs.shape[1], self._marked, np.int32)
+        count = np.zeros(runs.shape[1], np.int32)
         for codes in runs:
             state += codes
             state = self._table.take(state)

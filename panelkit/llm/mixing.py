@@ -81,7 +81,7 @@ def settle(sizes: np.ndarray, rests: np.ndarray, seed: int, *, last: bool) -> np
     rest = np.array(rest)
     if last:
         rest = np.round(rest)
-        for _ in range(16):
+        while True:
             # Turning a choice around adds or removes its size; take the one that closes most of the gap.
             gap = float(sizes @ (rests - rest))
             fits = rest == (0 if gap > 0 else 1)
@@ -115,7 +115,8 @@ def mix_sources(
     totals = {r.source: (r.size, r.n) for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     targets = source_targets({s: size for s, (size, _) in totals.items()}, weights=weights, share=share, most=most)
     rows = [(s, size, targets[s], targets[s] / size if size else 0.0) for s, (size, _) in totals.items()]
-    plan = spark.createDataFrame(rows, "name string, source_size bigint, target double, rate double")
+    # One row a source, made here, so it is small enough to go to every task.
+    plan = F.broadcast(spark.createDataFrame(rows, "name string, source_size bigint, target double, rate double"))
 
     planned = sized.join(plan, F.col("source").eqNullSafe(F.col("name")))
     whole = F.when(F.col("size") > 0, F.floor("rate")).otherwise(0).cast("int")
@@ -139,7 +140,7 @@ def mix_sources(
 
 
 def _settle_blocks(opened: DataFrame, blocks: dict[str | None, int], turn: int) -> DataFrame:
-    counts = opened.sparkSession.createDataFrame(list(blocks.items()) or [(None, 1)], "name string, blocks int")
+    counts = F.broadcast(opened.sparkSession.createDataFrame(list(blocks.items()), "name string, blocks int"))
 
     def fly(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)

@@ -19,7 +19,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Characters of distinct words that a worker remembers before it starts afresh.
-REMEMBERED_CHARS = 12_000_000
+REMEMBERED_CHARS = 20_000_000
 
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
 
@@ -48,13 +48,14 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
         self._normalizer, self._model = self._tokenizer.normalizer, self._tokenizer.model
+        self._lowers = self._normalizer is not None and self._normalizer.normalize_str("Az") == "az"
         self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self._code)
         ((letter, _),) = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")
         self._space = letter[:-1]  # how the model writes the space before a word, if at all
         # Byte-level models write printable bytes as themselves and the others as characters from 256 on.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        self._letters = dict(zip((b for b in range(256) if b not in printable), range(256, 512)))
+        self._marks = dict(zip((b for b in range(256) if b not in printable), range(256, 512)))
         self._known: dict[bool, dict[str, bytes]] = {True: {}, False: {}}
         self._chars = 0
 
@@ -81,8 +82,10 @@ class TextEncoder:
         if found is None:
             self._chars += len(word)
             core = word.rstrip(".,")
-            if core.isalpha():
-                found = self._letters_only(word, after_space) if core == word else self._word(core, after_space) + self._word(word[len(core) :], False)
+            if core.isalpha() and (plain := self._normal(core)).isalpha():
+                found = self._letters(plain, after_space)
+                if core != word:
+                    found += self._word(word[len(core) :], False)
             elif "\n" in word and (lines := word.split("\n")) == word.split():
                 line_break = self._word("\n", False)
                 found = line_break.join([self._word(lines[0], after_space), *(self._word(line, False) for line in lines[1:])])
@@ -91,13 +94,16 @@ class TextEncoder:
             known[word] = found
         return found
 
-    def _letters_only(self, word: str, after_space: bool) -> bytes:
-        plain = word if self._normalizer is None else self._normalizer.normalize_str(word)
-        if not plain.isalpha():  # a lower-case form may hold a combining mark
-            return self._whole(" " + word if after_space else word)
-        if not plain.isascii():
-            plain = plain.encode().decode("latin-1").translate(self._letters)
-        tokens = self._model.tokenize(self._space + plain if after_space else plain)
+    def _normal(self, word: str) -> str:
+        """The word as the model sees it; a lower-case form may hold a combining mark and so not be all letters."""
+        if self._lowers and word.isascii():
+            return word.lower()
+        return word if self._normalizer is None else self._normalizer.normalize_str(word)
+
+    def _letters(self, word: str, after_space: bool) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self._marks)
+        tokens = self._model.tokenize(self._space + word if after_space else word)
         return array(self._code, [token.id for token in tokens]).tobytes()
 
     def _whole(self, text: str) -> bytes:
