@@ -37,7 +37,7 @@ LOW_INCOME = "Low-Income"
 HIGH_INCOME = "High-Income"
 
 # A plain decimal number: optional sign, digits, optional decimal point.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _c(x: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.functions import codes
 from panelkit.jobs.sql_stages import COUNTY_INCOME_PARSED, INCOME_ESTIMATE, fips_code_sql, with_stages
@@ -13,7 +14,8 @@ from panelkit.operators.joins import lookup_join
 from panelkit.operators.summaries import strict_column_summary
 from panelkit.plans import geography as geo
 from panelkit.sources.panel import load_panel
-from panelkit.sources.schemas import PANEL_TABLES
+from panelkit.sources.readers import read_table
+from panelkit.sources.schemas import PANEL_SCHEMAS, PANEL_TABLES
 
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 512
@@ -157,25 +159,24 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.table_profile({name: panel.table(name) for name in PANEL_TABLES})
 
 
-def panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the eight inputs with declared schemas; one row per table with its shape.
+def panel_ingest(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Read the eight inputs with their declared schemas and report what was read.
 
-    Each table is bound by name to its declared schema (so a wrong or
-    missing column fails here, not deep inside a later job).  The result
-    lists every table with its column count and row count.
+    Every column is bound by name and cast, so a missing column fails here and
+    not deep inside a later job.  Returns one row per table: its columns, rows,
+    values and the values that did not parse as the declared type.
     """
-    panel = load_panel(spark, data_dir)
-    parts = []
-    for name in PANEL_TABLES:
-        df = panel.table(name)
-        parts.append(
-            df.agg(
-                F.lit(name).alias("table_name"),
-                F.lit(len(df.columns)).cast("int").alias("column_count"),
-                F.count(F.lit(1)).cast("bigint").alias("row_count"),
+    panel, parts = load_panel(spark, data_dir, fmt=fmt), None
+    for name, schema in PANEL_SCHEMAS.items():
+        as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
+        given = read_table(spark, panel.path(name), as_text, fmt=fmt, multi_line=name == "products")
+        for table, is_parsed in ((given, False), (panel.table(name), True)):
+            values = sum((F.count(F.col(f"`{c}`")) for c in table.columns), F.lit(0).cast("bigint"))
+            counts = table.agg(F.count("*").alias("n"), values.alias("v")).select(
+                F.lit(name).alias("table_name"), F.lit(len(schema)).alias("column_count"), "n", "v", F.lit(is_parsed).alias("parsed")
             )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            parts = counts if parts is None else parts.unionByName(counts)
+    parsed = F.sum(F.when(F.col("parsed"), F.col("v")).otherwise(0))
+    return parts.groupBy("table_name", "column_count").agg(
+        F.max("n").alias("row_count"), parsed.alias("value_count"), (F.sum("v") - 2 * parsed).alias("unparsed_count")
+    )

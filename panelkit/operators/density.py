@@ -79,19 +79,12 @@ def kernel_density(
     column: str,
     *,
     points: int = 512,
-    exact_distinct_limit: int = 100_000,
-    bins: int = 1 << 16,
 ) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced from min to max.
 
     ``density(x) = sum_i phi((x - v_i) / h) / (n h)`` with the rule-of-thumb
-    bandwidth.  The values are first reduced to (distinct value, count).
-    While there are at most ``exact_distinct_limit`` distinct values the sum
-    is exact.  Beyond that, each value's weight is split linearly between the
-    two nearest nodes of a ``bins``-node grid over the range (one partially
-    aggregated group-by), and the kernel is summed over the nodes; the work
-    is then linear in the rows plus a fixed ``bins * points``, and the
-    relative error is of order ``(range / bins / h) ** 2``.
+    bandwidth.  The values are first reduced to (distinct value, count), and the
+    sum over them is exact.
     Each grid point's sum is accumulated by a group-by on the grid index,
     giving one row per point: (point, x, density).
     """
@@ -103,8 +96,6 @@ def kernel_density(
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     weights = values.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("c"))
-    if hi > lo and weights.count() > exact_distinct_limit:
-        weights = _linear_binning(values, lo, hi, bins)
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
     # Evenly spaced from min to max; the last point is the maximum itself.
     x = F.when(F.col("i") == points - 1, F.lit(hi)).otherwise(F.lit(lo) + F.col("i").cast("double") * F.lit(step))
@@ -120,20 +111,3 @@ def kernel_density(
         (F.col("s") * F.lit(norm)).alias("density"),
     )
 
-
-def _linear_binning(values: DataFrame, lo: float, hi: float, bins: int) -> DataFrame:
-    """(node value v, weight c): each value split between its two neighbouring nodes."""
-    delta = (hi - lo) / (bins - 1)
-    pos = (F.col("v") - F.lit(lo)) / F.lit(delta)
-    left = F.least(F.floor(pos), F.lit(bins - 2)).cast("long")
-    frac = pos - left
-    split = values.select(
-        F.explode(
-            F.array(
-                F.struct(left.alias("k"), (F.lit(1.0) - frac).alias("w")),
-                F.struct((left + 1).alias("k"), frac.alias("w")),
-            )
-        ).alias("p")
-    )
-    nodes = split.groupBy(F.col("p.k").alias("k")).agg(F.sum("p.w").alias("c"))
-    return nodes.select((F.lit(lo) + F.col("k").cast("double") * F.lit(delta)).alias("v"), "c")

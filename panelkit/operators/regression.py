@@ -137,7 +137,7 @@ def fit_ols(
     predictors: Sequence[str] | Mapping[str, Column | str],
     *,
     response_name: str | None = None,
-    tol: float = 1e-7,
+    tol: float = 1e-11,
 ) -> OlsFit:
     """Fit ``response ~ intercept + predictors`` by least squares on complete cases.
 
@@ -186,9 +186,12 @@ def fit_ols(
                 val = sums[f"s{i}_{j}"]
                 val = 0.0 if val is None or math.isnan(val) else float(val) / (n - 1)
                 cov[i, j] = cov[j, i] = val
+    # Scaled to correlations, so that predictors in very different units are solved equally well.
+    scale = np.sqrt(np.diag(cov)[1:])
+    scale[scale == 0] = 1.0
     var_y = cov[0, 0]
-    cxx = cov[1:, 1:]
-    cxy = cov[1:, 0]
+    cxx = cov[1:, 1:] / np.outer(scale, scale)
+    cxy = cov[1:, 0] / scale
 
     accepted: list[int] = []
     aliased = []
@@ -217,6 +220,7 @@ def fit_ols(
         caa = cxx[np.ix_(a, a)]
         beta = np.linalg.solve(caa, cxy[a])
         explained = float(beta @ cxy[a])
+        beta = beta / scale[a]
     else:
         a = np.array([], dtype=int)
         caa = np.zeros((0, 0))
@@ -233,7 +237,7 @@ def fit_ols(
     p = 1 + len(accepted)
     if n - p > 0:
         sigma2 = rss / (n - p)
-        vb = sigma2 * np.linalg.inv(caa) / (n - 1) if accepted else np.zeros((0, 0))
+        vb = sigma2 * np.linalg.inv(caa) / np.outer(scale[a], scale[a]) / (n - 1) if accepted else np.zeros((0, 0))
         v0 = sigma2 / n + (float(xbar @ vb @ xbar) if accepted else 0.0)
         covariance[(INTERCEPT, INTERCEPT)] = float(v0)
         c0 = -(vb @ xbar) if accepted else np.zeros(0)

@@ -18,14 +18,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from panelkit.plans import catalogue as cat
 from panelkit.plans import geography as geo
 from panelkit.plans import households as hh
 from panelkit.plans import lines as ln
 from panelkit.sources.panel import Panel, load_panel
-from panelkit.sources.schemas import PRODUCTS
 from panelkit.sources.workspace import Workspace
 
 
@@ -61,8 +59,7 @@ class PanelRun:
     @cached_property
     def unrated_products(self) -> DataFrame:
         report = cat.unrated_products(self.products_with_ratings)
-        schema = T.StructType([PRODUCTS[c] for c in cat.UNRATED_COLUMNS])
-        return self.workspace.save_delimited(report, "unrated_products", schema=schema)
+        return self.workspace.save_delimited(report, "unrated_products")
 
     @cached_property
     def category_ratings(self) -> DataFrame:

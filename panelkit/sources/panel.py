@@ -43,7 +43,12 @@ class Panel:
         if name not in PANEL_SCHEMAS:
             raise KeyError(f"unknown panel table {name!r}; known: {PANEL_TABLES}")
         return read_table(
-            self.spark, self.path(name), PANEL_SCHEMAS[name], fmt=self.format_of(name), with_order=with_order
+            self.spark,
+            self.path(name),
+            PANEL_SCHEMAS[name],
+            fmt=self.format_of(name),
+            with_order=with_order,
+            multi_line=name == "products",  # the only table with free text
         )
 
     # Named accessors keep plan code readable.

@@ -85,13 +85,16 @@ def read_delimited_table(
     sep: str = "\t",
     with_order: bool = False,
     raw: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read tab- or comma-separated text with a header and bind it to ``schema``.
 
     Quotes are ``"`` and a doubled quote inside a quoted field is a literal
     quote; ``NA`` is null.  For raw inputs (``raw=True``) surrounding blanks
     are trimmed and empty fields are null too; ``raw=False`` keeps text
-    exactly as written, for reading back a table this library wrote.
+    exactly as written, for reading back a table this library wrote.  Only
+    with ``multi_line`` may a quoted field hold a line break; Spark then can't
+    split a file, so it is meant for tables with free text.
     """
     df = (
         spark.read.option("header", True)
@@ -102,6 +105,7 @@ def read_delimited_table(
         .option("ignoreLeadingWhiteSpace", raw)
         .option("ignoreTrailingWhiteSpace", raw)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
         .csv(path)
     )
     if with_order:
@@ -123,11 +127,12 @@ def read_table(
     *,
     fmt: str = "parquet",
     with_order: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read one input in ``fmt`` ('parquet', 'tsv' or 'csv')."""
     if fmt == "parquet":
         return read_parquet_table(spark, path, schema, with_order=with_order)
     if fmt in ("tsv", "csv"):
         sep = "\t" if fmt == "tsv" else ","
-        return read_delimited_table(spark, path, schema, sep=sep, with_order=with_order)
+        return read_delimited_table(spark, path, schema, sep=sep, with_order=with_order, multi_line=multi_line)
     raise ValueError(f"unknown format {fmt!r}")

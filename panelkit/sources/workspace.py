@@ -19,9 +19,8 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from panelkit.sources.writers import read_delimited_output, write_delimited
+from panelkit.sources.writers import write_delimited
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -77,14 +76,13 @@ class Workspace:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.table_path(name))
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    def save_delimited(
-        self, df: DataFrame, name: str, *, sep: str = ",", schema: T.StructType | None = None
-    ) -> DataFrame:
-        """Write ``df`` as delimited text with a header and read it back typed.
+    def save_delimited(self, df: DataFrame, name: str, *, sep: str = ",") -> DataFrame:
+        """Save ``df`` and write it as delimited text with a header beside; return the saved table.
 
-        The copy is read with the schema of ``df`` (or ``schema``), so types
-        survive the text round trip.
+        The text is for people and other tools.  Later steps go on from the
+        saved table, which also keeps what text can't tell apart, such as a
+        missing value and the letters NA.
         """
-        path = self.table_path(name)
-        write_delimited(df, path, sep=sep)
-        return read_delimited_output(self.spark, path, schema or df.schema, sep=sep)
+        saved = self.save(df, name)
+        write_delimited(saved, self.table_path(f"{name}-text"), sep=sep)
+        return saved

@@ -113,3 +113,8 @@ def test_f_upper_tail_exact_case():
 def test_betainc_symmetry():
     for a, b, x in ((2.0, 3.0, 0.3), (0.5, 0.5, 0.9), (10.0, 1.5, 0.7)):
         assert betainc(a, b, x) + betainc(b, a, 1 - x) == pytest.approx(1.0, abs=1e-13)
+
+
+def test_money_with_a_line_break_is_no_number(spark):
+    df = spark.createDataFrame([("52,762",), ("52,762\n",)], "m string")
+    assert [r[0] for r in df.select(codes.parse_money("m")).collect()] == [52762.0, None]

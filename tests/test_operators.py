@@ -273,13 +273,28 @@ def test_sort_spreads_a_hot_key_over_partitions(spark):
     assert [r.t for r in sorted_df.collect()] == sorted(r[0] for r in rows)
 
 
-def test_kernel_density_binned_path_is_close(spark):
-    rnd = np.random.default_rng(2)
-    values = rnd.normal(10, 3, size=4000)
+def test_density_with_one_far_outlier(spark):
+    values = np.append(np.random.default_rng(2).normal(10, 3, size=4000), 1e7)
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
-    exact = [r[2] for r in kernel_density(df, "x", points=128).orderBy("point").collect()]
-    binned = [r[2] for r in kernel_density(df, "x", points=128, exact_distinct_limit=10).orderBy("point").collect()]
-    assert binned == pytest.approx(exact, rel=1e-3)
+    found = kernel_density(df, "x", points=64).orderBy("point").collect()
+    q1, q3 = np.quantile(values, [0.25, 0.75])
+    h = 0.9 * min(values.std(ddof=1), (q3 - q1) / 1.34) * len(values) ** -0.2
+    grid = np.linspace(values.min(), values.max(), 64)
+    z = (grid[:, None] - values) / h
+    expected = np.exp(-0.5 * z * z).sum(axis=1) / (len(values) * h * math.sqrt(2 * math.pi))
+    assert [r.density for r in found] == pytest.approx(expected.tolist(), rel=1e-9, abs=1e-300)
+
+
+def test_nearly_collinear_predictors_are_both_fitted(spark):
+    rng = np.random.default_rng(6)
+    x1 = rng.normal(size=500)
+    x2 = x1 + 1e-4 * rng.normal(size=500)
+    y = 1 + x1 + 2 * x2 + 1e-6 * rng.normal(size=500)
+    rows = [(float(a), float(b), float(c), float(a + b)) for a, b, c in zip(x1, x2, y)]
+    fit = fit_ols(spark.createDataFrame(rows, "x1 double, x2 double, y double, both double"), "y", ["x1", "x2", "both"])
+    expected = np.linalg.lstsq(np.column_stack([np.ones(500), x1, x2]), y, rcond=None)[0]
+    assert [fit.coef[t] for t in ("intercept", "x1", "x2")] == pytest.approx(expected.tolist(), rel=1e-4)
+    assert fit.coef["both"] is None
 
 
 def test_density_grid_ends_exactly_at_the_maximum(spark):

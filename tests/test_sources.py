@@ -73,3 +73,19 @@ def test_workspace_round_trips_keep_types(spark):
     assert [f.dataType for f in text_copy.schema.fields] == [f.dataType for f in schema.fields]
     assert sorted(map(tuple, text_copy.collect()), key=str) == sorted(rows, key=str)
     assert ws.path.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_saved_reports_keep_text_that_looks_missing(spark, scratch_dir):
+    rows = [("NA", 1), ("line\nbreak", 2), (None, 3)]
+    ws = Workspace(spark, root=scratch_dir)
+    saved = ws.save_delimited(spark.createDataFrame(rows, "a string, b int"), "report")
+    assert sorted(map(tuple, saved.collect()), key=lambda r: r[1]) == rows
+    assert spark.read.text(ws.table_path("report-text")).first()[0] == "a,b"
+
+
+def test_quoted_line_breaks_stay_in_one_product_row(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "products.tsv")
+    with open(path, "w") as file:
+        file.write('upc\tupc_descr\n1\t"two\nlines"\n2\tone\n')
+    found = read_table(spark, path, T.StructType().add("upc", "string").add("upc_descr", "string"), fmt="tsv", multi_line=True)
+    assert sorted(map(tuple, found.collect())) == [("1", "two\nlines"), ("2", "one")]

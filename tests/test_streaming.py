@@ -9,9 +9,11 @@ import shutil
 
 import pytest
 
+from panelkit.jobs import streams
 from panelkit.plans import households as hh
 from panelkit.plans import lines as ln
 from panelkit.plans.pipeline import PanelRun
+from panelkit.sources.workspace import Workspace
 from panelkit.streaming.household_index import (
     current_category_expenses,
     current_index,
@@ -78,3 +80,22 @@ def test_single_file_source_path(tmp_path):
     f.write_bytes(b"")
     assert stream_source_path(str(f)).endswith("{purchases.parquet}")
     assert stream_source_path(str(tmp_path)) == str(tmp_path)
+
+
+def test_a_named_stream_goes_on_where_it_stopped(spark, data_root, scratch_dir):
+    for table in (data_root / "odd").glob("*.parquet"):
+        if table.stem != "purchases":
+            os.symlink(table, os.path.join(scratch_dir, table.name))
+    lines = spark.read.parquet(str(data_root / "odd" / "purchases.parquet")).repartition(4)
+    lines.write.parquet(os.path.join(scratch_dir, "all"))
+    source = os.path.join(scratch_dir, "purchases.parquet")
+    os.makedirs(source)
+    parts = sorted(glob.glob(os.path.join(scratch_dir, "all", "*.parquet")))
+    name = f"stream-{os.path.basename(scratch_dir)}"
+    for part in (parts[:2], parts[2:]):
+        for path in part:
+            shutil.copy(path, source)
+        table = streams.purchase_stream_conspicuous_index(spark, scratch_dir, run_id=name)
+    batches = glob.glob(os.path.join(Workspace(spark, run_id=name).path, "index_stream", "updates", "*"))
+    assert len([b for b in batches if os.path.isdir(b)]) == 2
+    _close(_sorted(table.collect()), _sorted(PanelRun(spark, str(data_root / "odd")).index.collect()))
