@@ -142,7 +142,7 @@ class LanguageModel:
         return totals / np.maximum(sizes, 1)[:, None], sizes > 0
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def language_model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
     """The model of this worker process for the given (language, text) pairs."""
     return LanguageModel(samples)

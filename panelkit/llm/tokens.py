@@ -19,7 +19,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Characters of distinct words that a worker remembers before it starts afresh.
-REMEMBERED_CHARS = 20_000_000
+REMEMBERED_CHARS = 8_000_000
 
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
 
@@ -110,7 +110,7 @@ class TextEncoder:
         return array(self._code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def text_encoder(tokenizer: str) -> TextEncoder:
     """The encoder of this worker process for a tokenizer file's text."""
     return TextEncoder(tokenizer)
