@@ -40,11 +40,18 @@ _CHUNKS = (
 )
 
 
-def find_revisits(pages: DataFrame, *, least_bytes: int = 0) -> DataFrame:
-    """(page_id, refers_to) of each page whose payload another page with a smaller id has as well."""
-    html = F.coalesce("html", F.lit("")).cast("binary")
-    prints = pages.where("page_id IS NOT NULL").select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("size"))
-    prints = prints.where(F.col("size") >= least_bytes)
+def payload_prints(pages: DataFrame) -> DataFrame:
+    """(page_id, digest, size) of each page's payload."""
+    html = F.coalesce("html", F.lit(""))
+    return pages.select("page_id", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
+
+
+def find_revisits(prints: DataFrame, *, least_bytes: int = 0) -> DataFrame:
+    """(page_id, refers_to) of each page whose payload another page with a smaller id has as well.
+
+    ``prints`` comes from :func:`payload_prints` and should be saved, as it is read twice.
+    """
+    prints = prints.where(F.col("page_id").isNotNull() & (F.col("size") >= least_bytes))
     first = prints.groupBy("digest", "size").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     return prints.join(first, ["digest", "size"]).where("page_id != refers_to").select("page_id", "refers_to").distinct()
 
@@ -183,7 +190,8 @@ def archive_pages(pages: DataFrame, *, least_bytes: int = 0, workspace: Workspac
     refers_to.  A page without id is a response.
     """
     workspace = workspace or Workspace(pages.sparkSession)
-    revisits = workspace.save(find_revisits(pages, least_bytes=least_bytes), "revisits")
+    prints = workspace.save(payload_prints(pages), "payload-prints")
+    revisits = workspace.save(find_revisits(prints, least_bytes=least_bytes), "revisits")
     files = workspace.save(write_archives(pages, revisits, f"{shared_uri(workspace.path)}/archives"), "archive-files")
     ends = read_archives(files, with_data=False).where("is_last")
     return ends.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
