@@ -157,15 +157,7 @@ def index_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     of groups.  The department is the product-side name of the rated
     catalogue; a null department is a group of its own.
     """
-    run = PanelRun(spark, data_dir)
-    lines = ln.rated_purchase_lines(
-        run.panel.purchases(),
-        run.rated_catalogue,
-        run.panel.trips(),
-        max_broadcast_bytes=run.max_broadcast_bytes,
-        product_columns=[*ln.PRODUCT_COLUMNS, "department_descr"],
-    )
-    return hh.department_index(lines)
+    return PanelRun(spark, data_dir).department_index
 
 
 INDEX_BY_DEPARTMENT_SQL = with_stages(

@@ -11,12 +11,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.operators.grouped_regression import CATEGORICAL_SCHEMA, clustered_tests
 from panelkit.operators.moderation import interaction_predictions as predictions_over_grid
 from panelkit.operators.moderation import simple_slopes as slopes_by_level
 from panelkit.operators.quantiles import approx_quantiles, exact_quantiles
 from panelkit.operators.regression import (
     COEFFICIENT_SCHEMA,
     FIT_SUMMARY_SCHEMA,
+    INTERCEPT,
     OlsFit,
     coefficient_rows,
     coefficient_table,
@@ -151,3 +153,43 @@ def zip_gini_additive_coefficients(spark: SparkSession, data_dir: str) -> DataFr
     zips = geo.clean_zip_gini(run.panel.gini_zip(with_order=True))
     fit = models.fit_zip_additive(models.with_zip_gini(table, run.geography, zips))
     return coefficient_table(spark, fit)
+
+
+def ols_categorical_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The additive model with income bracket and race as categories.
+
+    Codes need not act in even steps, so each has its own coefficient against
+    the lowest code, and an F test tells whether the predictor matters as a whole.
+    """
+    _, table = _fits(spark, data_dir)
+    return spark.createDataFrame(models.categorical_additive(table), CATEGORICAL_SCHEMA)
+
+
+def gini_effect_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The additive model refitted on the index within each department.
+
+    Shows whether inequality goes with conspicuous spending on, say, food as
+    much as on other goods.  A department without complete households keeps
+    its terms, with null statistics.
+    """
+    run, table = _fits(spark, data_dir)
+    rows = []
+    for department, fit in models.fit_additive_by_department(run.department_index, table).items():
+        if fit is None:
+            terms = [(term, None, None, None, None) for term in (INTERCEPT, *models.ADDITIVE_PREDICTORS)]
+        else:
+            terms = coefficient_rows(fit)
+        rows += [(department, *term, fit.n if fit else 0) for term in terms]
+    return spark.createDataFrame(rows, f"department_descr string, {COEFFICIENT_SCHEMA}, n_used bigint")
+
+
+def county_clustered_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' coefficients with errors clustered by county.
+
+    All households of a county share one Gini value, so plain errors make its
+    effect look more certain than it is.
+    """
+    _, table = _fits(spark, data_dir)
+    fits = {"additive": models.fit_additive(table), "interaction": models.fit_interaction(table)}
+    rows = [(name, *row) for name, fit in fits.items() for row in clustered_tests(table, fit, "fips_code")]
+    return spark.createDataFrame(rows, f"model string, {COEFFICIENT_SCHEMA}, n_counties bigint")

@@ -137,7 +137,6 @@ def fit_ols(
     predictors: Sequence[str] | Mapping[str, Column | str],
     *,
     response_name: str | None = None,
-    tol: float = 1e-11,
 ) -> OlsFit:
     """Fit ``response ~ intercept + predictors`` by least squares on complete cases.
 
@@ -186,7 +185,38 @@ def fit_ols(
                 val = sums[f"s{i}_{j}"]
                 val = 0.0 if val is None or math.isnan(val) else float(val) / (n - 1)
                 cov[i, j] = cov[j, i] = val
+    return solve_ols(
+        variables,
+        n=n,
+        n_total=n_total,
+        means=means,
+        cov=cov,
+        expressions=exprs,
+        mins={v: row[f"lo{i}"] for i, v in enumerate(names)},
+        maxs={v: row[f"hi{i}"] for i, v in enumerate(names)},
+    )
+
+
+def solve_ols(
+    variables: Sequence[str],
+    *,
+    n: int,
+    n_total: int,
+    means: Mapping[str, float],
+    cov: np.ndarray,
+    expressions: Mapping[str, Column] | None = None,
+    mins: Mapping[str, float | None] | None = None,
+    maxs: Mapping[str, float | None] | None = None,
+    tol: float = 1e-11,
+) -> OlsFit:
+    """The fit of the first variable on the others from their means and sample covariances."""
+    yname, *names = variables
     # Scaled to correlations, so that predictors in very different units are solved equally well.
+    # A constant may keep a trace of variance from rounding its mean; it counts as none.
+    cov = np.array(cov)
+    flat = np.diag(cov) <= 1e-24 * np.array([means[v] for v in variables]) ** 2
+    flat[0] = False
+    cov[flat, :] = cov[:, flat] = 0.0
     scale = np.sqrt(np.diag(cov)[1:])
     scale[scale == 0] = 1.0
     var_y = cov[0, 0]
@@ -249,7 +279,7 @@ def fit_ols(
     return OlsFit(
         response=yname,
         predictors=names,
-        expressions=exprs,
+        expressions=dict(expressions or {}),
         n=n,
         n_total=n_total,
         aliased=aliased,
@@ -257,9 +287,9 @@ def fit_ols(
         cov=covariance,
         rss=rss,
         tss=tss,
-        means=means,
-        mins={v: row[f"lo{i}"] for i, v in enumerate(names)},
-        maxs={v: row[f"hi{i}"] for i, v in enumerate(names)},
+        means=dict(means),
+        mins=dict(mins or {}),
+        maxs=dict(maxs or {}),
     )
 
 

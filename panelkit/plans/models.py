@@ -4,8 +4,9 @@
 * interaction: index ~ gini * income rank + controls, with 'High-Income' as
                the baseline: a dummy for 'Low-Income' and its product with gini.
 
-Codes (income bracket, race) enter as numbers.  Both models are fitted from
-the saved model table, each with one aggregation pass.
+Codes (income bracket, race) enter as numbers, and as categories in the
+categorical form of the additive model.  All are fitted from the saved model
+table by aggregation.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.codes import HIGH_INCOME, LOW_INCOME
+from panelkit.operators.grouped_regression import categorical_tests, fit_by_group
 from panelkit.operators.joins import lookup_join
 from panelkit.operators.regression import OlsFit, fit_ols
 
@@ -29,6 +31,8 @@ CONTROLS = [
 ADDITIVE_PREDICTORS = ["gini", "household_income", *CONTROLS]
 ZIP_ADDITIVE_PREDICTORS = ["gini2", "household_income", *CONTROLS]
 
+CATEGORIES = ["household_income", "race"]
+
 RANK = "household_income_rank"
 RANK_DUMMY = "household_income_rank_low"
 GINI_X_RANK = "gini_x_household_income_rank_low"
@@ -67,3 +71,19 @@ def with_zip_gini(model_table: DataFrame, geography: DataFrame, zip_gini: DataFr
 
 def fit_zip_additive(table: DataFrame) -> OlsFit:
     return fit_ols(table, RESPONSE, ZIP_ADDITIVE_PREDICTORS)
+
+
+def categorical_additive(model_table: DataFrame) -> list[tuple]:
+    """Tests of the additive model with income bracket and race as categories."""
+    return categorical_tests(model_table, RESPONSE, ADDITIVE_PREDICTORS, CATEGORIES)
+
+
+def fit_additive_by_department(department_index: DataFrame, model_table: DataFrame) -> dict[str | None, OlsFit | None]:
+    """The additive model of the index within each department; None where no household is complete.
+
+    A department in which a household spent nothing, to the cent, gives it no index.
+    """
+    spent = F.when(F.round("department_spend", 2) != 0, F.col(RESPONSE))
+    scores = department_index.select("household_code", "department_descr", spent.alias(RESPONSE))
+    table = scores.join(model_table.select("household_code", *ADDITIVE_PREDICTORS), "household_code", "left")
+    return fit_by_group(table, RESPONSE, ADDITIVE_PREDICTORS, "department_descr")

@@ -85,6 +85,18 @@ class PanelRun:
     def index(self) -> DataFrame:
         return self.workspace.save(hh.household_index(self.category_expenses), "conspicuous_index")
 
+    @cached_property
+    def department_index(self) -> DataFrame:
+        columns = ["department_descr", "product_group_descr", "rating_avg"]
+        lines = ln.rated_purchase_lines(
+            self.panel.purchases(),
+            self.rated_catalogue,
+            self.panel.trips(),
+            max_broadcast_bytes=self.max_broadcast_bytes,
+            product_columns=columns,
+        )
+        return hh.department_index(lines)
+
     # -- areas -------------------------------------------------------------
     @cached_property
     def clean_gini(self) -> DataFrame:

@@ -8,12 +8,14 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.jobs import areas, catalogue, households, panelists, purchases
+from panelkit.jobs import areas, catalogue, coverage, households, panelists, purchases
 from panelkit.plans.pipeline import PanelRun
 
 TABLES = "products product_ratings purchases trips panelists gini gini_zip county_income".split()
 
 CHECKED = {
+    "rating_worklist": (coverage.rating_worklist, coverage.RATING_WORKLIST_SQL),
+    "sample_flow_report": (coverage.sample_flow_report, coverage.SAMPLE_FLOW_REPORT_SQL),
     "rated_catalogue": (catalogue.rated_catalogue, catalogue.RATED_CATALOGUE_SQL),
     "unrated_products": (catalogue.unrated_products, catalogue.UNRATED_PRODUCTS_SQL),
     "department_mismatch_rows": (catalogue.department_mismatch_rows, catalogue.DEPARTMENT_MISMATCH_ROWS_SQL),
