@@ -22,7 +22,6 @@ from panelkit.operators.quantiles import exact_quantiles
 from panelkit.operators.scaling import standardize
 from panelkit.plans import geography as geo
 from panelkit.plans import households as hh
-from panelkit.plans import lines as ln
 from panelkit.plans.pipeline import PanelRun
 
 # Relative tolerance for a saved total to agree with a recomputed one.
