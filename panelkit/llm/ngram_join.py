@@ -44,12 +44,17 @@ PIVOTS = 8
 MORE_PIVOTS = 32
 
 _COUNT_WINDOW = 1 << 21
+_START_BITS = 22
+_START_SHIFT = np.uint64(64 - _START_BITS)
 _SIGNATURE = "doc_id bigint, n_ngrams bigint, print_a bigint, print_b bigint, prefix array<bigint>, n_cold int, spread binary"
 
 
 def text_ngrams(words: np.ndarray, size: int) -> np.ndarray:
     """The distinct n-grams of a text, sorted; a text of fewer words is one n-gram as a whole."""
-    return np.unique(ngram_hashes(words, min(size, len(words)))) if len(words) else words
+    if not len(words):
+        return words
+    grams = np.sort(ngram_hashes(words, min(size, len(words))))
+    return grams[np.append(True, grams[1:] != grams[:-1])]
 
 
 def _texts(column: pa.Array) -> Iterator[np.ndarray]:
@@ -95,7 +100,18 @@ def _signatures(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """
     frequent, counts = frequent_ngrams(docs, size)
 
+    def times_seen(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How often each n-gram was counted; most are told to be rare by their first bits alone."""
+        seen = np.zeros(len(grams), np.int64)
+        maybe = np.flatnonzero(starts[grams >> _START_SHIFT])
+        if len(maybe):
+            at = np.minimum(np.searchsorted(frequent, grams[maybe]), len(frequent) - 1)
+            seen[maybe] = np.where(frequent[at] == grams[maybe], counts[at], 0)
+        return seen
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.zeros(1 << _START_BITS, bool)
+        starts[frequent >> _START_SHIFT] = True
         for batch in batches:
             sizes, prints, prefixes, cold, spreads = [], [], [], [], []
             for words in _texts(batch.column(1)):
@@ -103,8 +119,7 @@ def _signatures(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
                 n = len(grams)
                 prints.append((mix(grams).sum(dtype=np.uint64), mix(~grams).sum(dtype=np.uint64)))
                 spreads.append(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256).astype("<u4").tobytes())
-                at = np.minimum(np.searchsorted(frequent, grams), max(0, len(frequent) - 1))
-                seen = np.where(frequent[at] == grams, counts[at], 0) if len(frequent) else np.zeros(n, np.int64)
+                seen = times_seen(grams, starts)
                 if seen.any():
                     order = np.argsort(seen, kind="stable")
                     grams, seen = grams[order], seen[order]
@@ -240,8 +255,9 @@ def ngram_join(
 
     known = signatures.where("n_ngrams > 0 AND doc_id IS NOT NULL")
     prints = ["print_a", "print_b", "n_ngrams"]
-    order = F.expr("row_number() OVER (PARTITION BY print_a, print_b, n_ngrams ORDER BY doc_id)")
-    representatives = known.withColumn("nth", order).where("nth = 1")
+    copies = workspace.save(known.groupBy(*prints).agg(F.min("doc_id").alias("node")), "copies")
+    first = copies.select(F.col("node").alias("doc_id"))
+    representatives = known.join(F.broadcast(first) if fits_broadcast(first, ID_BROADCAST_BYTES) else first, "doc_id", "left_semi")
     shared = workspace.save(_shared_keys(representatives), "shared")
 
     ids = shared.select("doc_id").distinct()
@@ -256,7 +272,6 @@ def ngram_join(
         links = found if links is None else links.unionByName(found)
     groups = connected_components(links, workspace, "groups").withColumnRenamed("doc_id", "node")
 
-    copies = known.groupBy(*prints).agg(F.min("doc_id").alias("node"))
     classes = copies.join(groups, "node", "left").select(*prints, F.coalesce("component", "node").alias("component"))
     return signatures.join(classes, prints, "left").select(
         "doc_id",
@@ -275,10 +290,16 @@ def _in_mixed_keys(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _pairs_with_more_pivots(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of each document outside the largest group of a key with MORE_PIVOTS members of that group."""
+    """Pairs of each document outside the largest group of a key with members of that group.
+
+    A key names MORE_PIVOTS members.  The keys of a long document mostly name the
+    same ones, so each of them stands for a share of its members only.
+    """
     drawn = [F.min(F.struct(F.xxhash64(F.lit(k), "doc_id"), "doc_id", "n_ngrams")) for k in range(MORE_PIVOTS)]
     pivots = rows.where("component = largest").groupBy("key").agg(F.array(*drawn).alias("pivots"))
-    met = rows.where("component != largest").join(pivots, "key").select("doc_id", "n_ngrams", F.explode("pivots").alias("pivot"))
+    share = F.least(F.lit(MORE_PIVOTS), F.greatest(F.lit(1), F.floor(F.col("n_ngrams") / MORE_PIVOTS)))
+    named = F.filter("pivots", lambda _, k: F.pmod(k, share) == F.pmod("key", share))
+    met = rows.where("component != largest").join(pivots, "key").select("doc_id", "n_ngrams", F.explode(named).alias("pivot"))
     n, n_pivot = F.col("n_ngrams"), F.col("pivot.n_ngrams")
     near = met.where(_close_in_size(F.least(n, n_pivot), F.greatest(n, n_pivot), threshold))
     return near.select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct()
