@@ -40,8 +40,10 @@ ID_BROADCAST_BYTES = 64 << 20
 
 #: Comparisons a document that merge large groups before the remaining pairs are listed.
 PIVOTS = 8
-#: Further comparisons of a document that is still outside the largest group of one of its keys.
-MORE_PIVOTS = 32
+#: A document still outside the largest group of a key is compared with MORE_PIVOTS more of its members,
+#: which are the same for all keys of one of PIVOT_DRAWS draws.
+MORE_PIVOTS = 4
+PIVOT_DRAWS = 8
 
 _COUNT_WINDOW = 1 << 21
 _START_BITS = 22
@@ -290,16 +292,11 @@ def _in_mixed_keys(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _pairs_with_more_pivots(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of each document outside the largest group of a key with members of that group.
-
-    A key names MORE_PIVOTS members.  The keys of a long document mostly name the
-    same ones, so each of them stands for a share of its members only.
-    """
-    drawn = [F.min(F.struct(F.xxhash64(F.lit(k), "doc_id"), "doc_id", "n_ngrams")) for k in range(MORE_PIVOTS)]
+    """Pairs of each document outside the largest group of a key with MORE_PIVOTS members of that group."""
+    draw = F.pmod("key", F.lit(PIVOT_DRAWS))
+    drawn = [F.min(F.struct(F.xxhash64(F.lit(k), draw, "doc_id"), "doc_id", "n_ngrams")) for k in range(MORE_PIVOTS)]
     pivots = rows.where("component = largest").groupBy("key").agg(F.array(*drawn).alias("pivots"))
-    share = F.least(F.lit(MORE_PIVOTS), F.greatest(F.lit(1), F.floor(F.col("n_ngrams") / MORE_PIVOTS)))
-    named = F.filter("pivots", lambda _, k: F.pmod(k, share) == F.pmod("key", share))
-    met = rows.where("component != largest").join(pivots, "key").select("doc_id", "n_ngrams", F.explode(named).alias("pivot"))
+    met = rows.where("component != largest").join(pivots, "key").select("doc_id", "n_ngrams", F.explode("pivots").alias("pivot"))
     n, n_pivot = F.col("n_ngrams"), F.col("pivot.n_ngrams")
     near = met.where(_close_in_size(F.least(n, n_pivot), F.greatest(n, n_pivot), threshold))
     return near.select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct()
