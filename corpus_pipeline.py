@@ -36,8 +36,9 @@ def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def select_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in which no language can be recognised."""
-    unknown = identify_languages(docs).where(F.col("lang_pred") == UNKNOWN)
+    """Drop texts in which no language can be recognised; if no language could be learned, those without a letter."""
+    lettered = docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id")
+    unknown = identify_languages(docs).where(F.col("lang_pred") == UNKNOWN).join(lettered, "doc_id", "left_anti")
     return _where_id(docs, unknown, Workspace(spark), "left_anti")
 
 
