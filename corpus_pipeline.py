@@ -21,11 +21,23 @@ from panelkit.sources.workspace import Workspace
 
 #: Lists of document ids up to this size are broadcast to the texts; larger ones are shuffled.
 ID_BROADCAST_BYTES = 64 << 20
+#: The column that tells rows apart, as a doc_id may repeat with the same text or another.
+ROW = "_row"
 
 
-def _where_id(docs: DataFrame, ids: DataFrame, workspace: Workspace, how: str) -> DataFrame:
-    ids = workspace.save(ids.select("doc_id").distinct(), "chosen-ids")
-    return docs.join(F.broadcast(ids) if fits_broadcast(ids, ID_BROADCAST_BYTES) else ids, "doc_id", how)
+def _with_rows(docs: DataFrame, workspace: Workspace) -> DataFrame:
+    """``docs`` with a key for each row, saved so that it can't change when a task runs again."""
+    return docs if ROW in docs.columns else workspace.save(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """``rows`` with their keys in place of the doc_id, for operators that go by doc_id."""
+    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
+def _where_id(docs: DataFrame, ids: DataFrame, workspace: Workspace, how: str, key: str = "doc_id") -> DataFrame:
+    ids = workspace.save(ids.select(F.col("doc_id").alias(key)).distinct(), "chosen-ids")
+    return docs.join(F.broadcast(ids) if fits_broadcast(ids, ID_BROADCAST_BYTES) else ids, key, how).select(docs.columns)
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +55,11 @@ def select_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first row of each group of near copies."""
     workspace = Workspace(spark)
-    others = ngram_join(docs, workspace=workspace).where("doc_id != component_id")
-    return _where_id(docs, others, workspace, "left_anti")
+    rows = _with_rows(docs, workspace)
+    others = ngram_join(_by_row(rows), workspace=workspace).where("doc_id != component_id")
+    return _where_id(rows, others, workspace, "left_anti", ROW).drop(ROW)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,3 +12,14 @@ def test_without_language_labels_only_texts_without_letters_go(spark):
     docs = spark.createDataFrame([(i, t, None, "web") for i, t in enumerate(texts)], SCHEMA)
     kept = corpus_pipeline.select_languages(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
+def test_near_copies_are_told_apart_by_row(spark):
+    one, two = " ".join(f"a{i}" for i in range(30)), " ".join(f"b{i}" for i in range(30))
+    repeated = [(1, one), (1, one), (1, one), (2, two)]
+    shared_id = [(1, one), (2, one), (2, two)]
+    for rows in (repeated, shared_id):
+        docs = spark.createDataFrame([(i, t, None, "web") for i, t in rows], SCHEMA)
+        kept = corpus_pipeline.drop_copies(spark, docs, "")
+        assert sorted(r.text for r in kept.collect()) == [one, two]
+        assert kept.columns == docs.columns
