@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that are read at most for a language, and characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 40, 1_000
+#: Labelled documents that are read at most for a language.
+SAMPLE_DOCS = 40
 UNKNOWN = "und"
 
 _PAD, _GAP, _OTHER, _FIRST, _CODES = 0, 1, 2, 3, 64
@@ -149,9 +149,9 @@ def language_model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
 
 
 def sample_languages(docs: DataFrame, learn: Column) -> tuple[tuple[str, str], ...]:
-    """Some text of each language, from labelled rows where ``learn`` holds; at most SAMPLE_DOCS rows a language."""
+    """Whole texts of each language, from labelled rows where ``learn`` holds; at most SAMPLE_DOCS rows a language."""
     rows = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.select("lang", F.xxhash64("doc_id").alias("draw"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    rows = rows.select("lang", F.xxhash64("doc_id").alias("draw"), "text")
     nth = F.expr("row_number() OVER (PARTITION BY lang ORDER BY draw, text)")
     texts: dict[str, list[str]] = {}
     for row in sorted(rows.withColumn("nth", nth).where(F.col("nth") <= SAMPLE_DOCS).collect()):

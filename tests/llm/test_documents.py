@@ -199,6 +199,16 @@ def test_texts_without_letters_have_no_language(spark, odd_texts):
     assert [r.lang_pred for r in unknown] == ["und"]
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    """Made-up documents that open with the same long English notice, whatever their language."""
+    notice = "this document may be copied and shared by anyone who keeps this notice " * 20
+    german, english = "der hund und die katze schlafen im garten", "the dog and the cat sleep in the garden"
+    texts = [notice + german] * 8 + [notice + english] * 8 + ["die katze und der hund schlafen", "the cat and the dog sleep"]
+    docs = documents(spark, texts, lang=["de"] * 8 + ["en"] * 8 + [None] * 2)
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs).collect()}
+    assert (found[16], found[17]) == ("de", "en")
+
+
 def test_resampling_keeps_good_documents(spark, data_root):
     folder = data_root / "sf0.1"
     docs, labels = (spark.read.parquet(str(folder / f"{t}.parquet")) for t in ("documents", "labels"))
