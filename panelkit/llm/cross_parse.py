@@ -15,7 +15,6 @@ together.
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,28 +27,41 @@ from pyspark.sql import functions as F
 SAMPLE_DOCS = 40
 UNKNOWN = "und"
 
-_PAD, _GAP, _OTHER, _FIRST, _CODES = 0, 1, 2, 3, 64
+_PAD, _GAP, _OTHER, _FIRST = 0, 1, 2, 3
 _RUN, _RUNS = 1024, 4096
 _SPLIT = "\n"
 
 
 class LetterCodes:
-    """Maps texts to small codes: one a letter, one for all that lies between words."""
+    """Maps texts to small codes: one for each UTF-8 byte of a letter, one for all that lies between words.
+
+    Every letter of ``texts`` keeps a spelling of its own, however many there
+    are; all other letters share one code.
+    """
 
     def __init__(self, texts: tuple[str, ...]):
-        letters = Counter(c for text in texts for c in text.lower() if c.isalpha())
-        self._codes = np.full(sys.maxunicode + 1, _GAP, np.uint8)
-        self._codes[[i for i in range(sys.maxunicode + 1) if chr(i).isalpha()]] = _OTHER
-        for code, (letter, _) in enumerate(sorted(letters.most_common(_CODES - _FIRST)), _FIRST):
-            self._codes[ord(letter)] = code
+        letters = {c for text in texts for c in text.lower() if c.isalpha()}
+        self._points = np.full(sys.maxunicode + 1, _GAP, "<u4")
+        self._points[[i for i in range(sys.maxunicode + 1) if chr(i).isalpha()]] = _OTHER
+        known = [ord(c) for c in letters]
+        self._points[known] = known
+        spelled = sorted(set("".join(letters).encode()))
+        self._codes = np.arange(256, dtype=np.uint8)  # gaps and unknown letters are bytes by now and stay as they are
+        self._codes[spelled] = np.arange(_FIRST, _FIRST + len(spelled))
+        self.size = _FIRST + len(spelled)
+        self._begins = np.ones(self.size, bool)
+        self._begins[[self._codes[b] for b in spelled if b & 0xC0 == 0x80]] = False
 
     def __call__(self, text: str) -> np.ndarray:
         """Codes of a text in lower case, with one gap code for each run of other characters."""
-        points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
-        codes = self._codes[points]
-        keep = codes != _GAP
-        keep[1:] |= codes[:-1] != _GAP
-        return codes[keep]
+        points = self._points[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")]
+        keep = points != _GAP
+        keep[1:] |= points[:-1] != _GAP
+        return self._codes[np.frombuffer(points[keep].tobytes().decode("utf-32-le").encode(), np.uint8)]
+
+    def characters(self, codes: np.ndarray) -> int:
+        """How many letters and gaps the codes spell."""
+        return int(np.count_nonzero(self._begins[codes]))
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -83,14 +95,14 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 
 
 class PhraseCounter:
-    """Counts the phrases of many coded runs at once against one language's text."""
+    """Counts the phrases of many coded runs at once against one language's text; all codes are below ``size``."""
 
-    def __init__(self, codes: np.ndarray):
+    def __init__(self, codes: np.ndarray, size: int = 256):
         moves = suffix_automaton(codes.tolist())
         n = len(moves)
         # Rows: the states, one for the end of a run, one after an unknown letter, a marked copy for each first letter.
-        table = np.empty((n + 1 + _CODES, _CODES), np.int32)
-        starts = np.full(_CODES, n + 1, np.int32)
+        table = np.empty((n + 1 + size, size), np.int32)
+        starts = np.full(size, n + 1, np.int32)
         for code in moves[0]:
             starts[code] = n + 1 + code
         table[:] = starts
@@ -100,8 +112,8 @@ class PhraseCounter:
             table[n + 1 + code] = table[state]
         table[n] = n
         table[:, _PAD] = n
-        self._marked = (n + 1) * _CODES  # also the state in which any letter starts a phrase
-        self._table = (table * _CODES).ravel()
+        self._marked = (n + 1) * size  # also the state in which any letter starts a phrase
+        self._table = (table * size).ravel()
 
     def __call__(self, runs: np.ndarray) -> np.ndarray:
         """Phrases of each column of ``runs`` (position, run), which ends in padding."""
@@ -120,7 +132,7 @@ class LanguageModel:
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in samples]
         self._codes = LetterCodes(tuple(text for _, text in samples))
-        self._counters = [PhraseCounter(self._codes(text)) for _, text in samples]
+        self._counters = [PhraseCounter(self._codes(text), self._codes.size) for _, text in samples]
 
     def phrases(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases a character by text and language, and whether each text has a letter."""
@@ -139,7 +151,8 @@ class LanguageModel:
             owners = np.array([i for i, _ in part])
             for k, counter in enumerate(self._counters):
                 totals[:, k] += np.bincount(owners, counter(columns), len(texts))
-        return totals / np.maximum(sizes, 1)[:, None], sizes > 0
+        characters = np.array([self._codes.characters(c) for c in coded], np.int64)
+        return totals / np.maximum(characters, 1)[:, None], sizes > 0
 
 
 @lru_cache(maxsize=1)

@@ -183,6 +183,13 @@ def test_phrases_are_the_longest_matches():
         assert counter(run)[0] == naive_phrases(text, joined)
 
 
+def test_every_letter_keeps_a_spelling_of_its_own():
+    letters = "".join(map(chr, range(0x4E00, 0x4E00 + 3000))) + "abcé"
+    codes = LetterCodes((letters,))
+    assert len({codes(c).tobytes() for c in letters}) == len(letters)
+    assert codes.characters(codes("é 一, б")) == 5
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
     rows = identify_languages(docs).join(docs, "doc_id").select("held_out", "lang", "lang_pred").collect()
