@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.cross_parse import UNKNOWN, identify_languages
+from panelkit.llm.cross_parse import identify_languages
 from panelkit.llm.importance import resample_by_importance
 from panelkit.llm.mixing import mix_sources, take_mix
 from panelkit.llm.ngram_join import ngram_join
@@ -21,6 +21,9 @@ from panelkit.sources.workspace import Workspace
 
 #: Lists of document ids up to this size are broadcast to the texts; larger ones are shuffled.
 ID_BROADCAST_BYTES = 64 << 20
+#: A text is in no known language if its phrases are shorter than this part of the usual length,
+#: which takes so many labelled texts of similar length to tell.
+FAR_BELOW, KNOWN_TEXTS = 0.4, 20
 #: The column that tells rows apart, as a doc_id may repeat with the same text or another.
 ROW = "_row"
 
@@ -48,10 +51,22 @@ def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def select_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in which no language can be recognised; if no language could be learned, those without a letter."""
-    lettered = docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id")
-    unknown = identify_languages(docs).where(F.col("lang_pred") == UNKNOWN).join(lettered, "doc_id", "left_anti")
-    return _where_id(docs, unknown, Workspace(spark), "left_anti")
+    """Drop texts without a letter, and those in no language that the labelled documents teach.
+
+    Of the latter, the learned languages know only phrases far shorter than of
+    nearly all labelled texts of similar length that weren't learned from.
+    """
+    workspace = Workspace(spark)
+    rows = _with_rows(docs, workspace)
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    size = F.floor(F.log2(F.length("text")))
+    facts = rows.select(F.col(ROW).alias("doc_id"), size.alias("size"), lettered.alias("lettered"), F.col("lang").isNotNull().alias("labelled"))
+    found = workspace.save(identify_languages(_by_row(rows)).join(facts, "doc_id"), "languages")
+    known = found.where("held_out AND labelled AND lettered").groupBy("size")
+    usual = known.agg(F.percentile_approx("phrase_chars", 0.1).alias("usual"), F.count("*").alias("n")).where(F.col("n") >= KNOWN_TEXTS)
+    strange = F.coalesce(F.col("phrase_chars") < FAR_BELOW * F.col("usual"), F.lit(False))
+    dropped = found.join(F.broadcast(usual), "size", "left").where(~F.col("lettered") | strange)  # a row a power of two
+    return _where_id(rows, dropped, workspace, "left_anti", ROW)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

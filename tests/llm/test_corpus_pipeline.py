@@ -23,3 +23,12 @@ def test_near_copies_are_told_apart_by_row(spark):
         kept = corpus_pipeline.drop_copies(spark, docs, "")
         assert sorted(r.text for r in kept.collect()) == [one, two]
         assert kept.columns == docs.columns
+
+
+def test_texts_in_no_learned_language_go(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).select("doc_id", "text", "lang", "source")
+    # Made-up texts in Russian and Polish, and letters without a meaning.
+    strange = ["русский язык является одним из восточнославянских языков " * 12, "należy do grupy języków zachodniosłowiańskich " * 15, "qxz vkjw zzgq xwvk " * 40]
+    more = spark.createDataFrame([(-1 - i, t, None, "web") for i, t in enumerate(strange)], SCHEMA)
+    kept = corpus_pipeline.select_languages(spark, docs.unionByName(more), "")
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect()}
