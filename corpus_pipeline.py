@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps;
 the last one returns the packed sequences.  Stages are saved in between, so a
-lost executor costs the current stage only.  Documents without a doc_id can't be
-told apart and leave with the first stage.
+lost executor costs the current stage only.  The first stage gives each row a key
+of its own, by which all stages go, so a doc_id may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from panelkit.llm.packing import pack_documents
 from panelkit.operators.joins import fits_broadcast
 from panelkit.sources.workspace import Workspace
 
-#: Lists of document ids up to this size are broadcast to the texts; larger ones are shuffled.
+#: Lists of row keys up to this size are broadcast to the texts; larger ones are shuffled.
 ID_BROADCAST_BYTES = 64 << 20
 #: A text is in no known language if its phrases are shorter than this part of the usual length,
 #: which takes so many labelled texts of similar length to tell.
@@ -34,20 +34,24 @@ def _with_rows(docs: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
-    """``rows`` with their keys in place of the doc_id, for operators that go by doc_id."""
-    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
+    """``rows`` with doc_id and key exchanged, for operators that go by doc_id; a second call undoes it."""
+    names = {"doc_id": ROW, ROW: "doc_id"}
+    return rows.select(*[F.col(f"`{names.get(c, c)}`").alias(c) for c in rows.columns])
 
 
-def _where_id(docs: DataFrame, ids: DataFrame, workspace: Workspace, how: str, key: str = "doc_id") -> DataFrame:
-    ids = workspace.save(ids.select(F.col("doc_id").alias(key)).distinct(), "chosen-ids")
-    return docs.join(F.broadcast(ids) if fits_broadcast(ids, ID_BROADCAST_BYTES) else ids, key, how).select(docs.columns)
+def _where_row(rows: DataFrame, found: DataFrame, workspace: Workspace, how: str) -> DataFrame:
+    """Keep or drop the rows whose keys are the doc_id of ``found``."""
+    keys = workspace.save(found.select(F.col("doc_id").alias(ROW)), "chosen-rows")
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys, ID_BROADCAST_BYTES) else keys, ROW, how).select(rows.columns)
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep what importance resampling draws."""
     workspace = Workspace(spark)
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return _where_id(docs, resample_by_importance(docs, labels, workspace=workspace), workspace, "left_semi")
+    rows = _with_rows(docs, workspace)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality", "toxic")
+    labels = _by_row(labels.join(rows.select("doc_id", ROW), "doc_id"))
+    return _where_row(rows, resample_by_importance(_by_row(rows), labels, workspace=workspace), workspace, "left_semi")
 
 
 def select_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def select_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     usual = known.agg(F.percentile_approx("phrase_chars", 0.1).alias("usual"), F.count("*").alias("n")).where(F.col("n") >= KNOWN_TEXTS)
     strange = F.coalesce(F.col("phrase_chars") < FAR_BELOW * F.col("usual"), F.lit(False))
     dropped = found.join(F.broadcast(usual), "size", "left").where(~F.col("lettered") | strange)  # a row a power of two
-    return _where_id(rows, dropped, workspace, "left_anti", ROW)
+    return _where_row(rows, dropped, workspace, "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -74,18 +78,23 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     workspace = Workspace(spark)
     rows = _with_rows(docs, workspace)
     others = ngram_join(_by_row(rows), workspace=workspace).where("doc_id != component_id")
-    return _where_id(rows, others, workspace, "left_anti", ROW).drop(ROW)
+    return _where_row(rows, others, workspace, "left_anti")
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source up to its target, some documents not at all and some twice."""
     workspace = Workspace(spark)
-    return take_mix(docs, workspace.save(mix_sources(docs, workspace=workspace), "mix"))
+    rows = _by_row(_with_rows(docs, workspace))
+    return _by_row(take_mix(rows, workspace.save(mix_sources(rows, workspace=workspace), "mix")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every document in a sequence of 2048 tokens."""
-    return pack_documents(docs)
+    workspace = Workspace(spark)
+    rows = _with_rows(docs, workspace)
+    packed = pack_documents(_by_row(rows), workspace=workspace)
+    ids = rows.select("doc_id", ROW).distinct()
+    return packed.withColumnRenamed("doc_id", ROW).join(ids, ROW).select(packed.columns)
 
 
 STAGES = [

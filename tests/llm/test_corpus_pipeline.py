@@ -22,7 +22,7 @@ def test_near_copies_are_told_apart_by_row(spark):
         docs = spark.createDataFrame([(i, t, None, "web") for i, t in rows], SCHEMA)
         kept = corpus_pipeline.drop_copies(spark, docs, "")
         assert sorted(r.text for r in kept.collect()) == [one, two]
-        assert kept.columns == docs.columns
+        assert set(docs.columns) <= set(kept.columns)
 
 
 def test_texts_in_no_learned_language_go(spark, data_root):
@@ -32,3 +32,19 @@ def test_texts_in_no_learned_language_go(spark, data_root):
     more = spark.createDataFrame([(-1 - i, t, None, "web") for i, t in enumerate(strange)], SCHEMA)
     kept = corpus_pipeline.select_languages(spark, docs.unionByName(more), "")
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect()}
+
+
+def test_rows_without_a_doc_id_are_judged_like_all_others(spark, scratch_dir):
+    texts = [" ".join(f"{chr(97 + i)}{k}" for k in range(10 + i)) for i in range(12)]
+    ids = [None if i % 3 == 0 else 2**60 + i for i in range(12)]
+    spark.createDataFrame([(i, t, None, "web") for i, t in zip(ids, texts)], SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    table = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for stage in (corpus_pipeline.select_quality, corpus_pipeline.select_languages, corpus_pipeline.drop_copies):
+        table = stage(spark, table, scratch_dir)
+        assert sorted(r.text for r in table.collect()) == texts
+    packed = corpus_pipeline.pack_sequences(spark, table, scratch_dir).collect()
+    assert sorted(r.doc_id or 0 for r in packed) == sorted(i or 0 for i in ids)
+    mixed = corpus_pipeline.mix_documents(spark, table, scratch_dir).collect()
+    words = sum(len(r.text.split()) for r in mixed)
+    assert abs(words - 1.5 * sum(len(t.split()) for t in texts)) <= 10
