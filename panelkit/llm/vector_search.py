@@ -23,8 +23,8 @@ from panelkit.llm.vectors import is_finite_vector, matrix
 TILE_CANDIDATES, TILE_QUERIES = 8_192, 8_192
 BLOCK_DIMS = 16
 SCALE = 256
-#: Larger components would make scores that a 64-bit integer can't hold.
-MOST = 2.0**18
+#: Scores below the first bound are found in doubles, those below the second in 64-bit integers, others in Python's.
+MOST_DOUBLE, MOST_LONG = 2.0**40, 2.0**62
 
 _SCORES = "query_id bigint, vec_id bigint, score bigint"
 
@@ -48,19 +48,30 @@ def best_scores(query: np.ndarray, columns: np.ndarray, lengths: np.ndarray, k:
     return alive, score
 
 
+def large_scores(query: np.ndarray, columns: np.ndarray, bound: np.ndarray) -> np.ndarray:
+    """Exact scores of candidates whose ``bound`` is too large for doubles, held within 64 bits."""
+    scores, fits = np.empty(len(bound), np.int64), bound < MOST_LONG
+    if fits.any():
+        scores[fits] = query.astype(np.int64) @ columns[:, fits].astype(np.int64)
+    whole, least, most = [int(x) for x in query], -(2**63), 2**63 - 1
+    for i in np.flatnonzero(~fits):
+        scores[i] = min(most, max(least, sum(a * int(b) for a, b in zip(whole, columns[:, i]))))
+    return scores
+
+
 def top_inner_products(vectors: DataFrame, is_query: Column, *, k: int = 5, vector: str = "embedding") -> DataFrame:
     """The ``k`` highest scores of each query among all other vectors.
 
     ``vectors`` has an integer ``vec_id`` and the vector column; other columns
     are ignored.  A component x counts as floor(256 x), and the score is the
     integer inner product.  Ties go to the smaller vec_id.  Vectors that are
-    null or empty, or hold a null, a component that isn't finite or one of
-    2^18 or more in size, take no part.  Returns query_id, rank (from 1), vec_id
-    and score; a query with fewer candidates has fewer rows.
+    null or empty, or hold a null or a component that isn't finite, take no part.
+    A score beyond 64 bits counts as the nearest number of 64 bits.  Returns
+    query_id, rank (from 1), vec_id and score; a query with fewer candidates has
+    fewer rows.
     """
-    scaled = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * SCALE).cast("int"))
-    usable = vectors.where(is_finite_vector(vector, MOST) & F.col("vec_id").isNotNull())
-    rows = usable.select("vec_id", scaled.alias("v"), is_query.alias("asks"))
+    usable = vectors.where(is_finite_vector(vector) & F.col("vec_id").isNotNull())
+    rows = usable.select("vec_id", F.col(vector).alias("v"), is_query.alias("asks"))
     counts = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).first()
     n_tiles, n_query_tiles = -(-counts.n // TILE_CANDIDATES) or 1, -(-counts.asking // TILE_QUERIES) or 1
 
@@ -74,18 +85,22 @@ def top_inner_products(vectors: DataFrame, is_query: Column, *, k: int = 5, vect
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
         found = []
         if asked.num_rows and stored.num_rows:
-            q, x = matrix(asked["v"]), matrix(stored["v"])
+            q, x = (np.nan_to_num(np.floor(matrix(t["v"]) * SCALE)) for t in (asked, stored))
             width = max(q.shape[1], x.shape[1])
             q, columns = np.pad(q, ((0, 0), (0, width - q.shape[1]))), np.pad(x, ((0, 0), (0, width - x.shape[1]))).T.copy()
             firsts = [*range(0, width, BLOCK_DIMS), width]
             lengths = np.stack([np.linalg.norm(columns[a:], axis=0) for a in firsts])
-            if np.linalg.norm(q, axis=1).max() * lengths[0].max() >= 2.0**53:  # sums beyond that aren't exact in doubles
-                q, columns = q.astype(np.int64), columns.astype(np.int64)
             ids = stored["vec_id"].to_numpy()
             for query_id, query in zip(asked["vec_id"].to_numpy(), q):
-                at, score = best_scores(query, columns, lengths, k, ids == query_id)
-                best = np.lexsort((ids[at], -score))[:k]
-                found.append((np.full(len(best), query_id), ids[at][best], score[best].astype(np.int64)))
+                own, bound = ids == query_id, np.linalg.norm(query) * lengths[0]
+                large = ~(bound < MOST_DOUBLE)
+                at, score = best_scores(query, columns, lengths, k, own | large)
+                score = score.astype(np.int64)
+                if large.any():
+                    more = np.flatnonzero(large & ~own)
+                    at, score = np.append(at, more), np.append(score, large_scores(query, columns[:, more], bound[more]))
+                best = np.lexsort((ids[at], ~score))[:k]
+                found.append((np.full(len(best), query_id), ids[at][best], score[best]))
         parts = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table({"query_id": parts[0], "vec_id": parts[1], "score": parts[2]})
 

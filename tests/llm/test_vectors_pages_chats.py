@@ -51,6 +51,16 @@ def test_top_scores_equal_a_full_scan(spark, vectors, monkeypatch, tile):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_large_vectors_take_part(spark):
+    rows = [[1.0, 0.5], [300_000.0, 1.0], [2.0**30, -(2.0**30)], [-1.0, 2.0], [3e38, 0.0]]
+    found = vector_search.top_inner_products(table(spark, rows), F.lit(True)).collect()
+    whole, expected = [[int(256 * x) for x in v] for v in rows], set()
+    for i, v in enumerate(whole):
+        scores = [(-min(2**63 - 1, max(-(2**63), sum(a * b for a, b in zip(v, w)))), j) for j, w in enumerate(whole) if j != i]
+        expected |= {(i, k, j, -score) for k, (score, j) in enumerate(sorted(scores), 1)}
+    assert {tuple(r) for r in found} == expected
+
+
 @pytest.mark.parametrize("tile", [4096, 20])
 def test_near_duplicates_find_the_linked_groups(spark, vectors, monkeypatch, tile):
     monkeypatch.setattr(multi_index, "TILE_VECTORS", tile)
