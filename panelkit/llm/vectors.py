@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,13 @@ def is_finite_vector(column: str, below: float = float("inf")) -> Column:
     return F.coalesce((F.size(column) > 0) & F.forall(column, fits), F.lit(False))
 
 
+def distinct_vectors(vectors: DataFrame, vector: str, *columns: str) -> DataFrame:
+    """(vec_id, ``columns``, v) of all finite vectors, one row a vec_id: of repeated ones, the row with the least values."""
+    usable = vectors.where(is_finite_vector(vector) & F.col("vec_id").isNotNull())
+    least = F.min(F.struct(*columns, F.col(f"`{vector}`").alias("v"))).alias("row")
+    return usable.groupBy("vec_id").agg(least).select("vec_id", "row.*")
+
+
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
     """The vectors as rows of doubles; shorter ones count as filled up with zeros."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

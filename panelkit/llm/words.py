@@ -96,3 +96,42 @@ def ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:
         total += words[k : k + count] * np.uint64(factor)
         factor = factor * 0xD6E8FEB86659FD93 % (1 << 64)
     return mix(total)
+
+
+@dataclass(frozen=True)
+class TextWords:
+    """The words of some texts, in full: text i has the words ``cuts[i]`` to ``cuts[i + 1]``."""
+
+    ids: np.ndarray
+    cuts: np.ndarray
+    spaced: np.ndarray
+    starts: np.ndarray
+
+    def joined(self, kept: np.ndarray) -> Iterator[bytes]:
+        """Each text's kept words, joined by a space."""
+        sizes = np.diff(self.starts)
+        data = self.spaced[np.repeat(kept, sizes)].tobytes()
+        ends = np.concatenate([[0], np.cumsum(sizes * kept)])[self.cuts].tolist()
+        for start, end in zip(ends, ends[1:]):
+            yield data[start : max(start, end - 1)]
+
+
+def text_words(column: pa.Array) -> TextWords:
+    """The exact words of every text of a column, case kept; equal words have equal ids from 0 on."""
+    offsets, data = _buffers(column.fill_null(""))
+    text, cuts = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    inside = ~_BLANK.take(text)
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    edges = cuts[:-1][cuts[:-1] < len(text)]
+    opens[edges] = inside[edges]
+    first = np.flatnonzero(opens)
+    number = np.cumsum(opens)[inside] - 1  # of the word that each byte belongs to
+    sizes = np.bincount(number, minlength=len(first))
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    letters = np.ascontiguousarray(text[inside])
+    words = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+    spaced = np.full(len(letters) + len(first), 0x20, np.uint8)
+    spaced[np.arange(len(letters)) + number] = letters
+    ids = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    return TextWords(ids, np.searchsorted(first, cuts), spaced, ends + np.arange(len(first) + 1))
