@@ -16,6 +16,7 @@ from panelkit.llm.multi_index import near_duplicates
 from panelkit.llm.ngram_join import ngram_join
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.perspectives import rotate_perspectives
+from panelkit.llm.repeated_text import remove_repeated_text
 from panelkit.llm.token_planes import token_planes
 from panelkit.llm.vector_search import top_inner_products
 from panelkit.llm.warc import archive_pages
@@ -73,3 +74,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix of all sources takes of each document."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur elsewhere as well."""
+    return remove_repeated_text(read_table(spark, data_dir, "documents"))
