@@ -16,15 +16,15 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that are read at most for a language.
-SAMPLE_DOCS = 40
+#: Labelled documents that are learned from at most for a language, and characters of each: a longer one gives
+#: SAMPLE_PIECES pieces, spread from its beginning to its end.
+SAMPLE_DOCS, SAMPLE_CHARS, SAMPLE_PIECES = 40, 2_000, 4
 UNKNOWN = "und"
 
 _PAD, _GAP, _OTHER, _FIRST = 0, 1, 2, 3
@@ -155,16 +155,14 @@ class LanguageModel:
         return totals / np.maximum(characters, 1)[:, None], sizes > 0
 
 
-@lru_cache(maxsize=1)
-def language_model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
-    """The model of this worker process for the given (language, text) pairs."""
-    return LanguageModel(samples)
-
-
 def sample_languages(docs: DataFrame, learn: Column) -> tuple[tuple[str, str], ...]:
-    """Whole texts of each language, from labelled rows where ``learn`` holds; at most SAMPLE_DOCS rows a language."""
+    """Texts of each language, from at most SAMPLE_DOCS labelled rows where ``learn`` holds, none longer than SAMPLE_CHARS."""
     rows = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.select("lang", F.xxhash64("doc_id").alias("draw"), "text")
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    at = [1 + F.floor((F.length("text") - size) * k / (SAMPLE_PIECES - 1)).cast("int") for k in range(SAMPLE_PIECES)]
+    pieces = F.concat_ws(_SPLIT, *[F.substr("text", place, F.lit(size)) for place in at])
+    text = F.when(F.length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(pieces).alias("text")
+    rows = rows.select("lang", F.xxhash64("doc_id").alias("draw"), text)
     nth = F.expr("row_number() OVER (PARTITION BY lang ORDER BY draw, text)")
     texts: dict[str, list[str]] = {}
     for row in sorted(rows.withColumn("nth", nth).where(F.col("nth") <= SAMPLE_DOCS).collect()):
@@ -184,14 +182,17 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     row per document: doc_id, held_out, lang_pred (``und`` for a text without
     letters, or if no language could be learned), score (how many phrases fewer
     than by the second-best language, from 0 to 1) and phrase_chars (the mean
-    length of a phrase).  Ties go to the first language by name.
+    length of a phrase).  Ties go to the first language by name.  Repeated rows
+    are returned like any others.
     """
     samples = sample_languages(docs, ~held_out())
+    # Bounded by the samples: about 15 MB a language.
+    shared = docs.sparkSession.sparkContext.broadcast(LanguageModel(samples) if samples else None)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = language_model(samples)
+        model = shared.value
         for batch in batches:
-            rates, lettered = model.phrases(batch.column(2).to_pylist()) if samples else (None, np.zeros(batch.num_rows, bool))
+            rates, lettered = model.phrases(batch.column(2).to_pylist()) if model else (None, np.zeros(batch.num_rows, bool))
             names, score, chars = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for i in np.flatnonzero(lettered):
                 best = int(np.argmin(rates[i]))

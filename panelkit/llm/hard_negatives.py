@@ -181,8 +181,8 @@ def mine_hard_negatives(
     """
     workspace = workspace or Workspace(vectors.sparkSession)
     labelled = vectors.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("bigint"))
-    rows = distinct_vectors(labelled, vector, "label").withColumn("asks", F.coalesce(is_anchor, F.lit(False)))
-    rows = workspace.save(rows, "labelled-vectors")
+    asking = labelled.withColumn("asks", F.coalesce(is_anchor, F.lit(False)))
+    rows = workspace.save(distinct_vectors(asking, vector, "label", "asks"), "labelled-vectors")
     counts = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).first()
     n_tiles, n_anchor_tiles = -(-counts.n // TILE_CANDIDATES) or 1, -(-counts.asking // TILE_ANCHORS) or 1
     tile = ["tile", "anchor_tile"]

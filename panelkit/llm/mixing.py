@@ -17,18 +17,16 @@ import zlib
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.operators.joins import fits_broadcast
+from panelkit.llm.choices import small_enough
 from panelkit.sources.workspace import Workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source that a task settles together.
 BLOCK_DOCS = 20_000
-#: Lists of chosen documents up to this size are broadcast to the texts; larger ones are shuffled.
-CHOICE_BROADCAST_BYTES = 64 << 20
 
 _OPEN = "doc_id bigint, source string, size bigint, whole int, rest double"
 
@@ -103,10 +101,12 @@ def mix_sources(
     """How many words of each document the mix takes.
 
     ``docs`` has doc_id, text and source; other columns are ignored.  Returns
-    one row per document: doc_id, source, size (its words; a null text has
-    none), source_size, target (of its source), copies and taken (copies times
-    size).  Documents without words are taken 0 times.  The same rows give the
-    same mix again.
+    one row per document: doc_id, size (its words; a null text has none),
+    source_size, target (of its source), taken (copies times size), source and
+    copies.  Documents without words are taken 0 times.  Rows that repeat a doc_id
+    or have none are documents like any others.  The same rows give the same mix
+    again.  A row for each source passes through the driver, so sources must be
+    few, as names of web sites would not be.
     """
     spark = docs.sparkSession
     workspace = workspace or Workspace(spark)
@@ -135,29 +135,30 @@ def mix_sources(
     return (
         settled.join(plan, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
     )
 
 
 def _settle_blocks(opened: DataFrame, blocks: dict[str | None, int], turn: int) -> DataFrame:
     counts = F.broadcast(opened.sparkSession.createDataFrame(list(blocks.items()), "name string, blocks int"))
 
-    def fly(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
-        source, last = block["source"].iloc[0], bool(block.pop("blocks").iloc[0] == 1)
-        seed = zlib.crc32(f"{turn} {block.pop('block').iloc[0]} {source}".encode())
-        block["rest"] = settle(block["size"].to_numpy(), block["rest"].to_numpy(), seed, last=last)
-        return block
+    def fly(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("size", "descending"), ("doc_id", "ascending")])
+        source, number, n_blocks = (block[c][0].as_py() for c in ("source", "block", "blocks"))
+        seed = zlib.crc32(f"{turn} {number} {source}".encode())
+        rest = settle(block["size"].to_numpy(), block["rest"].to_numpy(), seed, last=n_blocks == 1)
+        return block.select(["doc_id", "source", "size", "whole"]).append_column("rest", pa.array(rest))
 
     dealt = opened.join(counts, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "size", F.lit(turn)), "blocks"))
-    return dealt.groupBy("source", "block").applyInPandas(fly, _OPEN)
+    return dealt.groupBy("source", "block").applyInArrow(fly, _OPEN)
 
 
-def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as ``mix`` (from :func:`mix_sources`) takes them; rows of one doc_id are taken alike."""
-    chosen = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    if fits_broadcast(chosen, CHOICE_BROADCAST_BYTES):
-        chosen = F.broadcast(chosen)
-    repeated = docs.join(chosen.withColumnRenamed("doc_id", "_taken"), F.col("doc_id").eqNullSafe(F.col("_taken")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+def take_mix(docs: DataFrame, mix: DataFrame, *, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` as often as ``mix`` (from :func:`mix_sources`) takes them; rows of one ``key`` are taken alike.
+
+    ``mix`` must be a saved table, as it is read twice.
+    """
+    copies = mix.where("copies > 0").groupBy(F.col(key).alias("_taken")).agg(F.max("copies").alias("_copies"))
+    chosen = docs.join(small_enough(copies), F.col(key).eqNullSafe(F.col("_taken")))
+    return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -28,6 +28,7 @@ SAMPLE_VECTORS = 10_000
 TILE_VECTORS = 4_096
 #: Vectors a cell should hold on average, and the most centres of one codebook.
 CELL_VECTORS, MOST_CENTRES = 64, 1_024
+_COUNTED_ROWS = 8
 
 
 def _fit_centres(x: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -70,6 +71,17 @@ class MultiIndex:
         best = np.argsort(total, axis=1, kind="stable")[:, :count]
         return np.take_along_axis(place_a * len(self.second) + place_b, best, 1)
 
+    def places(self, x: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells to visit from each row until the given one is reached, counted a few rows at a time."""
+        half, out = x.shape[1] // 2, np.empty(len(x), np.int64)
+        for i in range(0, len(x), _COUNTED_ROWS):
+            rows = slice(i, i + _COUNTED_ROWS)
+            a, b = _distances(x[rows, :half], self.first), _distances(x[rows, half:], self.second)
+            own = np.arange(len(a))
+            wanted = a[own, cells[rows] // len(self.second)] + b[own, cells[rows] % len(self.second)]
+            out[rows] = np.count_nonzero(a[:, :, None] + b[:, None, :] <= wanted[:, None, None], axis=(1, 2))
+        return out
+
 
 def fit_index(sample: np.ndarray, n_vectors: int, *, threshold: float, recall: float, seed: int = 0) -> MultiIndex:
     """Fit the codebooks on unit vectors and measure how many cells find ``recall`` of the hardest links."""
@@ -81,9 +93,8 @@ def fit_index(sample: np.ndarray, n_vectors: int, *, threshold: float, recall: f
     aside -= (aside * x).sum(axis=1)[:, None] * x
     aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-12)[:, None]
     moved = threshold * x + math.sqrt(1 - threshold**2) * aside
-    n_cells = len(index.first) * len(index.second)
-    cells, home = index.nearest_cells(x, n_cells), index.nearest_cells(moved, 1)
-    index.visits = int(np.quantile(np.argmax(cells == home, axis=1), recall, method="higher")) + 1
+    home = index.nearest_cells(moved, 1)[:, 0]
+    index.visits = int(np.quantile(index.places(x, home), recall, method="higher"))
     return index
 
 
@@ -112,7 +123,8 @@ def near_duplicates(
     kept (whether it is that one).  No pair below the threshold is linked.
     Vectors that are null, empty or zero, or hold a null or a component that
     isn't finite, link with nothing.  Equal vectors are folded into one before
-    the search and count as linked.
+    the search and count as linked.  Rows that repeat a vec_id are vectors of
+    their own and are returned once each.
     """
     workspace = workspace or Workspace(vectors.sparkSession)
     plain = F.transform(F.col(vector), lambda x: x.cast("double"))

@@ -27,16 +27,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.choices import small_enough
 from panelkit.llm.components import connected_components
 from panelkit.llm.words import hash_words, mix, ngram_hashes
-from panelkit.operators.joins import fits_broadcast
 from panelkit.sources.workspace import Workspace
 
 #: N-grams kept in the table of frequent ones, which orders each set rare-first.
 #: The table goes to every task; it changes how fast the join runs, never its result.
 FREQUENT_NGRAMS = 1 << 18
-#: Lists of document ids up to this size are broadcast when their texts are fetched; larger ones are shuffled.
-ID_BROADCAST_BYTES = 64 << 20
 
 #: Comparisons a document that merge large groups before the remaining pairs are listed.
 PIVOTS = 8
@@ -165,8 +163,8 @@ def _enough_left(n_a: Column, at_a: Column, n_b: Column, at_b: Column, threshold
     return left * (threshold.numerator + threshold.denominator) >= (n_a + n_b) * threshold.numerator
 
 
-def _similar(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, size: int, threshold: Fraction, workspace: Workspace, name: str) -> DataFrame:
-    """The pairs (a, b) whose whole texts reach the threshold, as a saved table."""
+def _similar(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, size: int, threshold: Fraction, workspace: Workspace, name: str, compared: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The pairs (a, b) whose whole texts reach the threshold, and all whose texts were read; ``compared`` ones are left out."""
 
     def needed(n: int) -> int:
         """How many n-grams two sets of ``n`` in all have to share."""
@@ -192,12 +190,11 @@ def _similar(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, size: int, t
         both = pairs.join(table.toDF("a", "of_a"), "a").join(table.toDF("b", "of_b"), "b")
         return both.select("a", "b", "of_a", "of_b").mapInArrow(check, "a bigint, b bigint")
 
-    pairs = workspace.save(beside(pairs, spreads, prefer), f"{name}-pairs")
+    pairs = beside(pairs, spreads, prefer)
+    pairs = workspace.save(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), f"{name}-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if fits_broadcast(ids, ID_BROADCAST_BYTES):
-        ids = F.broadcast(ids)
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    return workspace.save(beside(pairs, texts, verify), f"{name}-links")
+    texts = docs.select("doc_id", "text").join(small_enough(ids), "doc_id", "left_semi")
+    return workspace.save(beside(pairs, texts, verify), f"{name}-links"), pairs
 
 
 def _shared_keys(signatures: DataFrame) -> DataFrame:
@@ -259,19 +256,20 @@ def ngram_join(
     prints = ["print_a", "print_b", "n_ngrams"]
     copies = workspace.save(known.groupBy(*prints).agg(F.min("doc_id").alias("node")), "copies")
     first = copies.select(F.col("node").alias("doc_id"))
-    representatives = known.join(F.broadcast(first) if fits_broadcast(first, ID_BROADCAST_BYTES) else first, "doc_id", "left_semi")
+    representatives = known.join(small_enough(first), "doc_id", "left_semi")
     shared = workspace.save(_shared_keys(representatives), "shared")
 
     ids = shared.select("doc_id").distinct()
     spreads = workspace.save(signatures.select("doc_id", "spread").join(ids, "doc_id", "left_semi"), "spreads")
-    links, searches = None, (_pairs_with_pivots, _pairs_with_more_pivots, _pairs_between_groups)
+    links, compared, searches = None, None, (_pairs_with_pivots, _pairs_with_more_pivots, _pairs_between_groups)
     for search in searches:
         rows = shared.withColumn("component", F.col("doc_id"))
         if links is not None:
             groups = connected_components(links, workspace, f"{search.__name__}-groups")
             rows = workspace.save(_in_mixed_keys(shared, groups), f"{search.__name__}-rows")
-        found = _similar(search(rows, ratio), spreads, docs, size, ratio, workspace, search.__name__)
+        found, read = _similar(search(rows, ratio), spreads, docs, size, ratio, workspace, search.__name__, compared)
         links = found if links is None else links.unionByName(found)
+        compared = read if compared is None else compared.unionByName(read)
     groups = connected_components(links, workspace, "groups").withColumnRenamed("doc_id", "node")
 
     classes = copies.join(groups, "node", "left").select(*prints, F.coalesce("component", "node").alias("component"))
@@ -299,7 +297,7 @@ def _pairs_with_more_pivots(rows: DataFrame, threshold: Fraction) -> DataFrame:
     met = rows.where("component != largest").join(pivots, "key").select("doc_id", "n_ngrams", F.explode("pivots").alias("pivot"))
     n, n_pivot = F.col("n_ngrams"), F.col("pivot.n_ngrams")
     near = met.where(_close_in_size(F.least(n, n_pivot), F.greatest(n, n_pivot), threshold))
-    return near.select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct()
+    return near.select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct()
 
 
 def _pairs_between_groups(rows: DataFrame, threshold: Fraction) -> DataFrame:

@@ -3,17 +3,16 @@
 Documents are encoded where they lie, and only their lengths are shuffled.  They
 are dealt into large groups, and each group is packed longest first: a document
 goes to the open sequence with the least room that still fits it, found in a
-segment tree over the remaining capacities.  A group leaves about one sequence
-partly filled, so with many thousands of documents a group nothing is lost by
-packing the groups apart.
+segment tree over the remaining capacities.  What a group leaves in sequences that
+are far from full is packed again, together with that of all other groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,8 @@ from panelkit.sources.workspace import Workspace
 
 #: Pieces that one task packs together.
 GROUP_PIECES = 200_000
+#: A sequence is packed again if more than this part of it is empty.
+LOOSE_PART = 64
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -96,22 +97,36 @@ def token_pieces(docs: DataFrame, *, tokenizer: str, length: int = 2048, end_id:
     return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
-def pack(pieces: DataFrame, *, length: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack(pieces: DataFrame, workspace: Workspace, *, length: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` must be a saved table, as it is read twice.  Groups are dealt by
-    a hash of the whole piece, so no document or source can fill one.
+    chance, so no document or source can fill one.
     """
-    groups = -(-pieces.count() // group_pieces) or 1
-
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
-        bins, group["offset"] = best_fit(group["length"].to_numpy(), length)
-        group["sequence_id"] = group.pop("group") * (1 << 32) + bins
-        return group
-
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
-    return dealt.groupBy("group").applyInPandas(place, f"{_PIECES}, offset bigint, sequence_id bigint")
+    names, settled, left, groups = pieces.columns, None, pieces, -(-pieces.count() // group_pieces) or 1
+    for turn in count():
+
+        def place(group: pa.Table) -> pa.Table:
+            group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+            lengths = group["length"].to_numpy()
+            bins, offsets = best_fit(lengths, length)
+            room = length - np.bincount(bins, lengths).astype(np.int64)[bins]
+            number = (turn << 56) + (group["group"][0].as_py() << 32) + bins
+            columns = {"offset": offsets, "sequence_id": number, "room": room}
+            return pa.table({**{c: group[c] for c in names}, **columns})
+
+        dealt = left.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(turn)), F.lit(groups)))
+        packed = dealt.groupBy("group").applyInArrow(place, f"{_PIECES}, offset bigint, sequence_id bigint, room bigint")
+        if groups == 1:
+            return packed if settled is None else settled.unionByName(packed)
+        packed = workspace.save(packed, f"packed-{turn}")
+        loose = packed.where(F.col("room") > length // LOOSE_PART)
+        fewer = -(-loose.count() // group_pieces)
+        if not fewer or 2 * fewer > groups:  # a group has pieces enough to fill what can be filled
+            return packed if settled is None else settled.unionByName(packed)
+        full = packed.where(F.col("room") <= length // LOOSE_PART)
+        settled = full if settled is None else settled.unionByName(full)
+        left, groups = loose.select(names), fewer
 
 
 def pack_documents(
@@ -126,5 +141,5 @@ def pack_documents(
     """
     workspace = workspace or Workspace(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer=read_tokenizer(tokenizer, "byte_bpe_50k.json"), length=length, end_id=end_id)
-    packed = pack(workspace.save(pieces, "pieces"), length=length)
+    packed = pack(workspace.save(pieces, "pieces"), workspace, length=length)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

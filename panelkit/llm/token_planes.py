@@ -21,7 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.llm.tokens import ids_crc32, read_tokenizer, text_encoder
 from panelkit.sources.workspace import Workspace
@@ -32,6 +32,9 @@ BLOCK_IDS = 1 << 16
 _FILES = "part int, path string, n_docs bigint, n_ids bigint"
 _DOCS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
+#: Hadoop's names of file systems where others call them differently.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def to_planes(ids: np.ndarray, kind: str) -> list[bytes]:
     """The 4 byte planes or 32 bit planes of 32-bit ids."""
@@ -184,13 +187,24 @@ def read_token_planes(files: DataFrame) -> DataFrame:
 
 
 def token_planes(docs: DataFrame, *, tokenizer: str | None = None, workspace: Workspace | None = None) -> DataFrame:
-    """Write the corpus as token planes in the run's folder and list its documents from the files."""
+    """Write the corpus as token planes in the run's folder and list its documents from the files.
+
+    Repeated rows and rows with a null doc_id are documents like any others.
+    """
     workspace = workspace or Workspace(docs.sparkSession)
     text = read_tokenizer(tokenizer, "word_bpe_49k.json")
-    files = write_token_planes(docs, f"{shared_uri(workspace.path)}/token-planes", tokenizer=text)
+    files = write_token_planes(docs, f"{shared_uri(docs.sparkSession, workspace.path)}/token-planes", tokenizer=text)
     return read_token_planes(workspace.save(files, "token-plane-files"))
 
 
-def shared_uri(path: str) -> str:
-    """The path with a scheme, as file writers outside Spark need it."""
-    return path if "://" in path else f"file://{path.removeprefix('file:')}"
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """A folder as file writers outside Spark name it; Spark's own file system fills in what a plain path leaves out."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return outside_uri(files.makeQualified(folder).toString())
+
+
+def outside_uri(uri: str) -> str:
+    """A Hadoop address with the scheme and slashes that other libraries expect."""
+    scheme, rest = uri.split(":", 1)
+    return f"{_SCHEMES.get(scheme, scheme)}://{rest if not rest.startswith('//') else rest[2:]}"

@@ -4,7 +4,8 @@ Running a subword tokenizer over every occurrence of every word costs about a
 microsecond a character.  Its rules never join characters across a single space
 between two words, so a text is cut at those spaces, each distinct piece is
 encoded once by the tokenizer itself, and the ids are put together.  Texts in
-which other white space stands before a space are encoded whole.
+which other white space stands before a space, or which spell out one of the
+tokenizer's special tokens, are encoded whole.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def read_tokenizer(path: str | None = None, name: str = "byte_bpe_50k.json") ->
 
 
 class TextEncoder:
-    """Encodes texts to the ids of a byte-level BPE tokenizer, without special tokens.
+    """Encodes texts to the ids of a byte-level BPE tokenizer, adding no special tokens to them.
 
     Its pieces are runs of letters, perhaps with the space before them, runs of
     punctuation, and white space.  A word of letters that ends in full stops or
@@ -46,7 +47,7 @@ class TextEncoder:
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._normalizer, self._model = self._tokenizer.normalizer, self._tokenizer.model
         self._lowers = self._normalizer is not None and self._normalizer.normalize_str("Az") == "az"
         self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
@@ -63,7 +64,7 @@ class TextEncoder:
         """The ids of a text; a null counts as empty."""
         if not text:
             return np.zeros(0, self.dtype)
-        if _BLANK_BEFORE_SPACE.search(text):
+        if _BLANK_BEFORE_SPACE.search(text) or any(token in text for token in self._added):
             return np.frombuffer(self._whole(text), self.dtype)
         first, *rest = text.split(" ")
         known = self._known[True]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.vectors import is_finite_vector, matrix
+from panelkit.llm.vectors import distinct_vectors, matrix
 
 #: Candidates and queries that meet in one task.
 TILE_CANDIDATES, TILE_QUERIES = 8_192, 8_192
@@ -66,12 +66,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, *, k: int = 5, vect
     are ignored.  A component x counts as floor(256 x), and the score is the
     integer inner product.  Ties go to the smaller vec_id.  Vectors that are
     null or empty, or hold a null or a component that isn't finite, take no part.
-    A score beyond 64 bits counts as the nearest number of 64 bits.  Returns
+    Of rows that repeat a vec_id, the one with the least vector counts.  A score beyond 64 bits counts as the nearest number of 64 bits.  Returns
     query_id, rank (from 1), vec_id and score; a query with fewer candidates has
     fewer rows.
     """
-    usable = vectors.where(is_finite_vector(vector) & F.col("vec_id").isNotNull())
-    rows = usable.select("vec_id", F.col(vector).alias("v"), is_query.alias("asks"))
+    rows = distinct_vectors(vectors.withColumn("asks", is_query), vector, "asks")
     counts = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).first()
     n_tiles, n_query_tiles = -(-counts.n // TILE_CANDIDATES) or 1, -(-counts.asking // TILE_QUERIES) or 1
 

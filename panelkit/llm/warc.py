@@ -22,13 +22,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.choices import small_enough
 from panelkit.llm.token_planes import shared_uri
-from panelkit.operators.joins import fits_broadcast
 from panelkit.sources.workspace import Workspace
 
 CHUNK_BYTES = 256 << 10
-#: Lists of revisits up to this size are broadcast to the pages; larger ones are shuffled.
-REVISIT_BROADCAST_BYTES = 64 << 20
 #: The page table has no fetch times, and equal input should give equal archives.
 DATE = "1970-01-01T00:00:00Z"
 
@@ -41,19 +39,19 @@ _CHUNKS = (
 
 
 def payload_prints(pages: DataFrame) -> DataFrame:
-    """(page_id, digest, size) of each page's payload."""
+    """(page_id, print, digest, size) of each page's payload; ``print`` tells payloads of one page_id apart."""
     html = F.coalesce("html", F.lit(""))
-    return pages.select("page_id", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
+    return pages.select("page_id", F.xxhash64("html").alias("print"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
 
 
 def find_revisits(prints: DataFrame, *, least_bytes: int = 0) -> DataFrame:
-    """(page_id, refers_to) of each page whose payload another page with a smaller id has as well.
+    """(page_id, print, refers_to) of each page whose payload another page with a smaller id has as well.
 
     ``prints`` comes from :func:`payload_prints` and should be saved, as it is read twice.
     """
     prints = prints.where(F.col("page_id").isNotNull() & (F.col("size") >= least_bytes))
     first = prints.groupBy("digest", "size").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return prints.join(first, ["digest", "size"]).where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    return prints.join(first, ["digest", "size"]).where("page_id != refers_to").select("page_id", "print", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, revisits: DataFrame, folder: str) -> DataFrame:
@@ -61,8 +59,8 @@ def write_archives(pages: DataFrame, revisits: DataFrame, folder: str) -> DataFr
 
     A retried task writes a new file; only the files of the rows that are kept count.
     """
-    revisits = F.broadcast(revisits) if fits_broadcast(revisits, REVISIT_BROADCAST_BYTES) else revisits
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    rows = pages.select("page_id", "url", "html", F.xxhash64("html").alias("print"))
+    rows = rows.join(small_enough(revisits), ["page_id", "print"], "left").select("page_id", "url", "html", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sink, n = None, 0
@@ -187,11 +185,12 @@ def archive_pages(pages: DataFrame, *, least_bytes: int = 0, workspace: Workspac
     columns are ignored and a null html counts as empty.  Payloads of fewer than
     ``least_bytes`` bytes are always stored in full.  Returns one row per page:
     page_id, payload_bytes, payload_digest (SHA-1 in base 32), record_type and
-    refers_to.  A page without id is a response.
+    refers_to.  A page without id is a response.  Rows that repeat a page_id get a
+    record each; a revisit then refers to the one with its own payload.
     """
     workspace = workspace or Workspace(pages.sparkSession)
     prints = workspace.save(payload_prints(pages), "payload-prints")
     revisits = workspace.save(find_revisits(prints, least_bytes=least_bytes), "revisits")
-    files = workspace.save(write_archives(pages, revisits, f"{shared_uri(workspace.path)}/archives"), "archive-files")
+    files = workspace.save(write_archives(pages, revisits, f"{shared_uri(pages.sparkSession, workspace.path)}/archives"), "archive-files")
     ends = read_archives(files, with_data=False).where("is_last")
     return ends.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

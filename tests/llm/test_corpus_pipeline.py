@@ -22,7 +22,7 @@ def test_near_copies_are_told_apart_by_row(spark):
         docs = spark.createDataFrame([(i, t, None, "web") for i, t in rows], SCHEMA)
         kept = corpus_pipeline.drop_copies(spark, docs, "")
         assert sorted(r.text for r in kept.collect()) == [one, two]
-        assert set(docs.columns) <= set(kept.columns)
+        assert docs.columns == kept.columns
 
 
 def test_texts_in_no_learned_language_go(spark, data_root):
@@ -48,3 +48,24 @@ def test_rows_without_a_doc_id_are_judged_like_all_others(spark, scratch_dir):
     mixed = corpus_pipeline.mix_documents(spark, table, scratch_dir).collect()
     words = sum(len(r.text.split()) for r in mixed)
     assert abs(words - 1.5 * sum(len(t.split()) for t in texts)) <= 10
+
+
+def test_the_whole_chain(spark, data_root, scratch_dir):
+    """Corpus rows with more columns, some named like the stages' own, and some rows twice."""
+    small = data_root / "sf0.001"
+    docs = spark.read.parquet(str(small / "documents.parquet")).selectExpr("*", "1 AS row", "'x' AS _row", "2 AS source_size")
+    docs.unionByName(docs.limit(9)).coalesce(1).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.read.parquet(str(small / "labels.parquet")).write.parquet(f"{scratch_dir}/labels.parquet")
+    table = docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        table = stage(spark, table, scratch_dir)
+        assert table.columns == docs.columns and 0 < table.count()
+    packed = corpus_pipeline.run(spark, scratch_dir)
+    fill = packed.groupBy("sequence_id").sum("length").collect()
+    assert len(fill) <= 1 + 1.05 * sum(r[1] for r in fill) / 2048
+
+
+def test_an_empty_table_stays_empty(spark, scratch_dir):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0

@@ -10,15 +10,18 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelkit.llm import ngram_join as join
+from panelkit.llm import packing
 from panelkit.llm.cross_parse import LetterCodes, PhraseCounter, identify_languages
 from panelkit.llm.importance import resample_by_importance
 from panelkit.llm.mixing import mix_sources, source_targets, take_mix
 from panelkit.llm.packing import best_fit, pack_documents
 from panelkit.llm.token_planes import from_planes, to_planes, token_planes
 from panelkit.llm.tokens import TextEncoder, read_tokenizer
+from panelkit.sources.workspace import Workspace
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string, component string, key string"
 
@@ -74,6 +77,16 @@ def test_ngram_join_finds_exactly_the_linked_groups(spark, odd_texts, monkeypatc
     assert len(found) == len(odd_texts)
 
 
+def test_no_pair_of_texts_is_compared_twice(spark, odd_texts, monkeypatch):
+    monkeypatch.setattr(join, "PIVOTS", 1)
+    monkeypatch.setattr(join, "MORE_PIVOTS", 1)
+    workspace = Workspace(spark)
+    join.ngram_join(documents(spark, odd_texts), workspace=workspace)
+    names = ["_pairs_with_pivots", "_pairs_with_more_pivots", "_pairs_between_groups"]
+    pairs = [tuple(r) for n in names for r in spark.read.parquet(workspace.table_path(f"{n}-pairs")).collect()]
+    assert len(pairs) == len(set(pairs)) > 0 and all(a < b for a, b in pairs)
+
+
 def test_ngram_join_on_corpus_rows(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     rows = sorted(docs.select("doc_id", "text").collect())
@@ -86,7 +99,6 @@ def test_ngram_join_on_corpus_rows(spark, data_root):
 def test_encoder_equals_the_tokenizer(name):
     text = read_tokenizer(None, name)
     encoder, plain = TextEncoder(text), Tokenizer.from_str(text)
-    plain.encode_special_tokens = True
     rng = random.Random(3)
     parts = ["a", "The", " ", " ", " ", "  ", "\n", "'s", "é", "é", "\xa0", "9", "!", ".", ",", "\t", "ß", "İ", "Σ", "日本", "\x1c", "<|endoftext|>"]
     for _ in range(4000):
@@ -139,6 +151,26 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, odd_texts):
     assert len(places) <= 1 + sum(r.length for r in found) / 2048 * 1.05
 
 
+def test_small_groups_need_hardly_more_sequences(spark):
+    """Made-up lengths; what groups leave partly filled is packed together."""
+    rng = np.random.default_rng(6)
+    lengths = np.minimum(2048, rng.lognormal(5.5, 1.2, 20_000).astype(int) + 1).tolist()
+    pieces = spark.createDataFrame([(i, 0, 0, n, 0) for i, n in enumerate(lengths)], packing._PIECES)
+    one, many = (packing.pack(pieces, Workspace(spark), group_pieces=n).cache() for n in (20_000, 500))
+    count = lambda packed: packed.select("sequence_id").distinct().count()
+    assert count(many) <= 1.01 * count(one) and many.count() == len(lengths)
+    filled = many.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert filled.where("n != end OR n > 2048").count() == 0
+
+
+def test_large_and_missing_ids_stay_as_they_are(spark):
+    rows = [(2**60 + 1, "a b"), (2**60 + 3, "c d e"), (None, "f"), (None, "f"), (7, "g"), (7, "h i")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id bigint, text string, source string")
+    ids = sorted((i or 0) for i, _ in rows)
+    for job in (pack_documents, mix_sources, token_planes):
+        assert sorted(r.doc_id or 0 for r in job(docs).collect()) == ids
+
+
 def test_targets_stop_at_twice_the_source_and_are_dealt_again():
     targets = source_targets({"b": 10, "a": 10, None: 100, "c": 80})
     assert targets["a"] == 20 and targets["b"] == 20

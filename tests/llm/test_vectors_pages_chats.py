@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm import multi_index, vector_search
 from panelkit.llm.perspectives import rotate_perspectives
+from panelkit.llm.token_planes import outside_uri, shared_uri
 from panelkit.llm.warc import _write_record, archive_pages, read_chunks
 
 VECTORS = "vec_id bigint, embedding array<float>, v string, score int"
@@ -61,6 +62,32 @@ def test_large_vectors_take_part(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_a_repeated_query_counts_once(spark, vectors):
+    rows = table(spark, vectors)
+    once = {tuple(r) for r in vector_search.top_inner_products(rows, F.col("vec_id") % 3 == 0).collect()}
+    again = vector_search.top_inner_products(rows.unionByName(rows.where("vec_id < 30")), F.col("vec_id") % 3 == 0).collect()
+    assert len(again) == len(once) and {tuple(r) for r in again} == once
+
+
+def test_the_default_recall_holds_at_the_threshold(spark):
+    """Made-up pairs of vectors whose cosine lies just above the threshold."""
+    rng = np.random.default_rng(5)
+    x, aside = rng.standard_normal((2, 4_000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside -= (aside * x).sum(axis=1)[:, None] * x
+    y = 0.9505 * x + np.sqrt(1 - 0.9505**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    rows = spark.createDataFrame(list(enumerate(np.concatenate([x, y]).tolist())), "vec_id bigint, embedding array<double>")
+    assert multi_index.near_duplicates(rows).where("n_links > 0").count() >= 0.93 * 8_000
+
+
+def test_places_count_the_cells_up_to_one():
+    rng = np.random.default_rng(3)
+    index = multi_index.MultiIndex(rng.standard_normal((9, 4)), rng.standard_normal((7, 4)))
+    x = rng.standard_normal((30, 8))
+    cells = index.nearest_cells(x, 63)
+    assert (index.places(x, cells[:, 20]) == 21).all() and (index.places(x, cells[:, 0]) == 1).all()
+
+
 @pytest.mark.parametrize("tile", [4096, 20])
 def test_near_duplicates_find_the_linked_groups(spark, vectors, monkeypatch, tile):
     monkeypatch.setattr(multi_index, "TILE_VECTORS", tile)
@@ -89,6 +116,28 @@ def test_archived_pages_read_back(spark):
     assert len(found) == len(pages)
 
 
+def test_pages_that_repeat_an_id_keep_their_own_payload(spark):
+    rows = [(1, "u", "<p>a</p>"), (5, "u", "<p>a</p>"), (5, "v", "<p>b</p>"), (6, "w", "<p>b</p>")]
+    found = archive_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    digest = lambda x: base64.b32encode(hashlib.sha1(x).digest()).decode()
+    a, b = digest(b"<p>a</p>"), digest(b"<p>b</p>")
+    assert {(r.page_id, r.payload_digest, r.refers_to) for r in found} == {(1, a, None), (5, a, 1), (5, b, None), (6, b, 5)}
+
+
+def test_folders_are_named_as_other_writers_expect(spark):
+    assert outside_uri("s3a://bucket/a/b") == "s3://bucket/a/b" and outside_uri("hdfs://node:8020/a") == "hdfs://node:8020/a"
+    assert outside_uri("file:/a/b") == outside_uri("file:///a/b") == "file:///a/b"
+    assert shared_uri(spark, "/a/b") == "file:///a/b"
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "viewfs://store/")
+    conf.set("fs.viewfs.mounttable.store.link./in", "file:///tmp")
+    try:
+        assert shared_uri(spark, "/in/b") == "viewfs://store/in/b"
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
 def test_a_long_payload_comes_in_chunks_with_running_digests():
     data, sink = b"0123456789" * 10, io.BytesIO()
     _write_record(sink, 7, None, data, None)
