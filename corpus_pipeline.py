@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, data_dir) and returns the documents it keeps;
-the last one returns the packed sequences.  Stages are saved in between, so a
-lost executor costs the current stage only.  The first stage gives each row a key
-of its own, by which all stages go, so a doc_id may be missing or repeat.
+Each stage takes (spark, docs, data_dir) and returns the documents it keeps, with
+the columns they came with; the last one returns the packed sequences.  Stages are
+saved in between, so a lost executor costs the current stage only.  A stage numbers
+the rows it gets and goes by these numbers, so a doc_id may be missing or repeat.
+An empty table stays empty in every stage.
 """
 
 from __future__ import annotations
@@ -11,90 +12,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.choices import small_enough
 from panelkit.llm.cross_parse import identify_languages
 from panelkit.llm.importance import resample_by_importance
 from panelkit.llm.mixing import mix_sources, take_mix
 from panelkit.llm.ngram_join import ngram_join
 from panelkit.llm.packing import pack_documents
-from panelkit.operators.joins import fits_broadcast
 from panelkit.sources.workspace import Workspace
 
-#: Lists of row keys up to this size are broadcast to the texts; larger ones are shuffled.
-ID_BROADCAST_BYTES = 64 << 20
-#: A text is in no known language if its phrases are shorter than this part of the usual length,
-#: which takes so many labelled texts of similar length to tell.
-FAR_BELOW, KNOWN_TEXTS = 0.4, 20
-#: The column that tells rows apart, as a doc_id may repeat with the same text or another.
-ROW = "_row"
+#: A text is in no known language if its phrases are shorter than this part of the usual length.
+FAR_BELOW = 0.4
 
 
-def _with_rows(docs: DataFrame, workspace: Workspace) -> DataFrame:
-    """``docs`` with a key for each row, saved so that it can't change when a task runs again."""
-    return docs if ROW in docs.columns else workspace.save(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+def _numbered(docs: DataFrame, workspace: Workspace) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, saved so that it can't change when a task runs again, and its name."""
+    name = "row"
+    while name in [c.lower() for c in docs.columns]:
+        name += "_"
+    return workspace.save(docs.withColumn(name, F.monotonically_increasing_id()), "rows"), name
 
 
-def _by_row(rows: DataFrame) -> DataFrame:
-    """``rows`` with doc_id and key exchanged, for operators that go by doc_id; a second call undoes it."""
-    names = {"doc_id": ROW, ROW: "doc_id"}
-    return rows.select(*[F.col(f"`{names.get(c, c)}`").alias(c) for c in rows.columns])
+def _by_number(rows: DataFrame, number: str) -> DataFrame:
+    """``rows`` with their number in place of the doc_id, for operators that go by doc_id."""
+    return rows.withColumn("doc_id", F.col(number))
 
 
-def _where_row(rows: DataFrame, found: DataFrame, workspace: Workspace, how: str) -> DataFrame:
-    """Keep or drop the rows whose keys are the doc_id of ``found``."""
-    keys = workspace.save(found.select(F.col("doc_id").alias(ROW)), "chosen-rows")
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys, ID_BROADCAST_BYTES) else keys, ROW, how).select(rows.columns)
+def _choose(rows: DataFrame, number: str, found: DataFrame, workspace: Workspace, how: str) -> DataFrame:
+    """Keep or drop the rows whose numbers are the doc_id of ``found``."""
+    chosen = workspace.save(found.select(F.col("doc_id").alias(number)), "chosen-rows")
+    return rows.join(small_enough(chosen), number, how).drop(number)
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep what importance resampling draws."""
     workspace = Workspace(spark)
-    rows = _with_rows(docs, workspace)
+    rows, number = _numbered(docs, workspace)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality", "toxic")
-    labels = _by_row(labels.join(rows.select("doc_id", ROW), "doc_id"))
-    return _where_row(rows, resample_by_importance(_by_row(rows), labels, workspace=workspace), workspace, "left_semi")
+    labels = _by_number(labels.join(rows.select("doc_id", number), "doc_id"), number)
+    drawn = resample_by_importance(_by_number(rows, number), labels, workspace=workspace)
+    return _choose(rows, number, drawn, workspace, "left_semi").select(docs.columns)
 
 
 def select_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter, and those in no language that the labelled documents teach.
 
     Of the latter, the learned languages know only phrases far shorter than of
-    nearly all labelled texts of similar length that weren't learned from.
+    nearly all labelled texts that weren't learned from, and more than two of
+    them.  How long phrases are hardly depends on the length of a text.  Without
+    such labelled texts, only texts without a letter go.
     """
     workspace = Workspace(spark)
-    rows = _with_rows(docs, workspace)
+    rows, number = _numbered(docs, workspace)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    size = F.floor(F.log2(F.length("text")))
-    facts = rows.select(F.col(ROW).alias("doc_id"), size.alias("size"), lettered.alias("lettered"), F.col("lang").isNotNull().alias("labelled"))
-    found = workspace.save(identify_languages(_by_row(rows)).join(facts, "doc_id"), "languages")
-    known = found.where("held_out AND labelled AND lettered").groupBy("size")
-    usual = known.agg(F.percentile_approx("phrase_chars", 0.1).alias("usual"), F.count("*").alias("n")).where(F.col("n") >= KNOWN_TEXTS)
-    strange = F.coalesce(F.col("phrase_chars") < FAR_BELOW * F.col("usual"), F.lit(False))
-    dropped = found.join(F.broadcast(usual), "size", "left").where(~F.col("lettered") | strange)  # a row a power of two
-    return _where_row(rows, dropped, workspace, "left_anti")
+    facts = rows.select(F.col(number).alias("doc_id"), F.length("text").alias("size"), lettered.alias("lettered"), F.col("lang").isNotNull().alias("labelled"))
+    found = workspace.save(identify_languages(_by_number(rows, number)).join(facts, "doc_id"), "languages")
+    known = found.where("held_out AND labelled AND lettered")
+    usual = known.agg(F.percentile_approx("phrase_chars", 0.1)).first()[0] or 0.0
+    strange = (F.col("phrase_chars") < FAR_BELOW * usual) & (F.col("size") > 2 * F.col("phrase_chars"))
+    return _choose(rows, number, found.where(~F.col("lettered") | strange), workspace, "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first row of each group of near copies."""
     workspace = Workspace(spark)
-    rows = _with_rows(docs, workspace)
-    others = ngram_join(_by_row(rows), workspace=workspace).where("doc_id != component_id")
-    return _where_row(rows, others, workspace, "left_anti")
+    rows, number = _numbered(docs, workspace)
+    others = ngram_join(_by_number(rows, number), workspace=workspace).where("doc_id != component_id")
+    return _choose(rows, number, others, workspace, "left_anti").select(docs.columns)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source up to its target, some documents not at all and some twice."""
     workspace = Workspace(spark)
-    rows = _by_row(_with_rows(docs, workspace))
-    return _by_row(take_mix(rows, workspace.save(mix_sources(rows, workspace=workspace), "mix")))
+    rows, number = _numbered(docs, workspace)
+    mix = workspace.save(mix_sources(_by_number(rows, number), workspace=workspace), "mix")
+    return take_mix(rows, mix.withColumnRenamed("doc_id", number), key=number).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every document in a sequence of 2048 tokens."""
-    workspace = Workspace(spark)
-    rows = _with_rows(docs, workspace)
-    packed = pack_documents(_by_row(rows), workspace=workspace)
-    ids = rows.select("doc_id", ROW).distinct()
-    return packed.withColumnRenamed("doc_id", ROW).join(ids, ROW).select(packed.columns)
+    return pack_documents(docs, workspace=Workspace(spark))
 
 
 STAGES = [
