@@ -40,7 +40,9 @@ MOST_KINDS, SORTED_SUFFIXES = 20_000, 8_192
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = np.uint64(SEGMENT.bit_length() + 1)
-_SUFFIXES = "row bigint, first bigint, strings int, anchor int, lead bigint, content bigint"
+#: ``place`` holds the first string, the number of strings and the anchor in one number, as most suffixes are shuffled.
+_SUFFIXES = "row bigint, place bigint, lead bigint, content bigint"
+_PLACE = {"first": "place >> 16", "strings": "(place >> 8) & 255", "anchor": "place & 255"}
 _SPANS = "row bigint, start bigint, end bigint"
 
 
@@ -200,7 +202,8 @@ def _suffixes_of(rows: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for data, cuts, owners, places in _segments(batch.column(1)):
                 text, first, strings, anchor, lead, content = anchored_suffixes(data, cuts)
-                columns = (ids[owners[text]], first - cuts[text] + places[text], strings.astype(np.int32), anchor.astype(np.int32), lead, content)
+                place = (first - cuts[text] + places[text] << 16) + (strings << 8) + anchor
+                columns = (ids[owners[text]], place, lead, content)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[c.split()[0] for c in _SUFFIXES.split(", ")])
 
     return rows.select("row", "text").mapInArrow(find, _SUFFIXES)
@@ -209,7 +212,8 @@ def _suffixes_of(rows: DataFrame) -> DataFrame:
 def _with_bytes(kinds: DataFrame, rows: DataFrame) -> DataFrame:
     """Each suffix with the bytes of its strings."""
     columns = ["first", "strings", "anchor", "lead", "copies"]
-    asked = kinds.groupBy("row").agg(F.collect_list(F.struct(*columns)).alias("asked"))  # fewer than the text has bytes
+    parts = [F.expr(_PLACE[c]).cast(kind).alias(c) for c, kind in (("first", "bigint"), ("strings", "int"), ("anchor", "int"))]
+    asked = kinds.groupBy("row").agg(F.collect_list(F.struct(*parts, "lead", "copies")).alias("asked"))  # fewer than the text has bytes
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,14 +233,16 @@ def _with_bytes(kinds: DataFrame, rows: DataFrame) -> DataFrame:
 def _compare_one_by_one(kinds: DataFrame) -> DataFrame:
     """What buckets do, for leading bytes that too many kinds share: each string is dealt out by a hash of its bytes."""
 
+    columns = ["row", "first", "strings", "anchor", "lead", "copies", "bytes"]
+
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row, first, n, anchor, lead, copies, data = (c[i].as_py() for c in batch.columns)
+                row, first, n, anchor, lead, copies, data = (batch.column(c)[i].as_py() for c in columns)
                 at, hashes = np.arange(n), _string_hashes(np.frombuffer(data, np.uint8), np.arange(n))
                 where = mix(np.full(n, lead).view(np.uint64) + (anchor - at).astype(np.uint64))
-                columns = {"row": np.full(n, row), "start": first + at, "copies": np.full(n, copies)}
-                yield pa.record_batch({**columns, "where": where.view(np.int64), "string": hashes.view(np.int64)})
+                own = {"row": np.full(n, row), "start": first + at, "copies": np.full(n, copies)}
+                yield pa.record_batch({**own, "where": where.view(np.int64), "string": hashes.view(np.int64)})
 
     each = kinds.mapInArrow(strings, "row bigint, start bigint, copies bigint, where bigint, string bigint")
     repeated = each.groupBy("where", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n")
@@ -252,20 +258,22 @@ def repeated_spans(rows: DataFrame, workspace: Workspace) -> DataFrame:
     suffixes = workspace.save(_suffixes_of(rows), "suffixes")
     leads = suffixes.groupBy("lead").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike"))
     shared = workspace.save(suffixes.join(leads.where("n > 1").drop("n"), "lead"), "shared-suffixes")
+    workspace.remove("suffixes")
     alike, mixed = shared.where("alike"), shared.where("NOT alike").drop("alike")
 
-    one = F.min(F.struct("row", "first", "strings", "anchor")).alias("one")
+    one = F.min(F.struct("row", "place")).alias("one")
     kinds = workspace.save(mixed.groupBy("lead", "content").agg(F.count("*").alias("copies"), one), "kinds")
     several = mixed.join(kinds.where("copies > 1").select("lead", "content"), ["lead", "content"], "left_semi")
-    whole = alike.select("row", "first", "strings").unionByName(several.select("row", "first", "strings"))
-    whole = whole.select("row", F.col("first").alias("start"), (F.col("first") + F.col("strings") + LENGTH - 1).alias("end"))
-
-    crowded = kinds.groupBy("lead").agg(F.count("*").alias("n")).where(F.col("n") > MOST_KINDS).select("lead", F.lit(True).alias("crowded"))
-    asked = kinds.select("lead", "copies", "one.*").join(crowded, "lead", "left")
-    fetched = lambda some: _with_bytes(some.drop("crowded"), rows)
-    buckets = workspace.save(fetched(asked.where("crowded IS NULL")), "kinds-with-bytes").repartitionByRange("lead")
-    compared = buckets.sortWithinPartitions("lead").mapInArrow(_compare_buckets, _SPANS)
-    return whole.unionByName(compared).unionByName(_compare_one_by_one(fetched(asked.where("crowded"))))
+    whole = alike.select("row", "place").unionByName(several.select("row", "place"))
+    first, strings = F.expr(_PLACE["first"]), F.expr(_PLACE["strings"])
+    whole = whole.select("row", first.alias("start"), (first + strings + LENGTH - 1).alias("end"))
+
+    fetched = workspace.save(_with_bytes(kinds.select("lead", "copies", "one.*"), rows), "kinds-with-bytes")
+    crowded = kinds.groupBy("lead").agg(F.count("*").alias("n")).where(F.col("n") > MOST_KINDS).select("lead")
+    crowded = workspace.save(crowded, "crowded-leads")
+    apart = fetched.join(crowded, "lead", "left_semi").select(fetched.columns)
+    buckets = fetched.join(crowded, "lead", "left_anti").repartitionByRange("lead").sortWithinPartitions("lead")
+    return whole.unionByName(buckets.mapInArrow(_compare_buckets, _SPANS)).unionByName(_compare_one_by_one(apart))
 
 
 def remove_repeated_text(docs: DataFrame, *, workspace: Workspace | None = None) -> DataFrame:
