@@ -43,7 +43,7 @@ PIVOTS = 8
 MORE_PIVOTS = 4
 PIVOT_DRAWS = 8
 
-_COUNT_WINDOW = 1 << 21
+_COUNT_WINDOW = 1 << 20
 _START_BITS = 22
 _START_SHIFT = np.uint64(64 - _START_BITS)
 _SIGNATURE = "doc_id bigint, n_ngrams bigint, print_a bigint, print_b bigint, prefix array<bigint>, n_cold int, spread binary"
