@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps, with
 the columns they came with; the last one returns the packed sequences.  Stages are
 saved in between, so a lost executor costs the current stage only.  A stage numbers
-the rows it gets and goes by these numbers, so a doc_id may be missing or repeat.
+the rows of the saved table it gets and goes by these numbers, so a doc_id may be
+missing or repeat.
 An empty table stays empty in every stage.
 """
 
@@ -24,12 +25,16 @@ from panelkit.sources.workspace import Workspace
 FAR_BELOW = 0.4
 
 
-def _numbered(docs: DataFrame, workspace: Workspace) -> tuple[DataFrame, str]:
-    """``docs`` with a number for each row, saved so that it can't change when a task runs again, and its name."""
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and its name.
+
+    A saved table gives its rows the same numbers each time it is read, also when
+    a lost task runs again, so the texts need no second copy.
+    """
     name = "row"
     while name in [c.lower() for c in docs.columns]:
         name += "_"
-    return workspace.save(docs.withColumn(name, F.monotonically_increasing_id()), "rows"), name
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
 
 
 def _by_number(rows: DataFrame, number: str) -> DataFrame:
@@ -46,7 +51,7 @@ def _choose(rows: DataFrame, number: str, found: DataFrame, workspace: Workspace
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep what importance resampling draws."""
     workspace = Workspace(spark)
-    rows, number = _numbered(docs, workspace)
+    rows, number = _numbered(docs)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality", "toxic")
     labels = _by_number(labels.join(rows.select("doc_id", number), "doc_id"), number)
     drawn = resample_by_importance(_by_number(rows, number), labels, workspace=workspace)
@@ -62,7 +67,7 @@ def select_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     such labelled texts, only texts without a letter go.
     """
     workspace = Workspace(spark)
-    rows, number = _numbered(docs, workspace)
+    rows, number = _numbered(docs)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     facts = rows.select(F.col(number).alias("doc_id"), F.length("text").alias("size"), lettered.alias("lettered"), F.col("lang").isNotNull().alias("labelled"))
     found = workspace.save(identify_languages(_by_number(rows, number)).join(facts, "doc_id"), "languages")
@@ -75,7 +80,7 @@ def select_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first row of each group of near copies."""
     workspace = Workspace(spark)
-    rows, number = _numbered(docs, workspace)
+    rows, number = _numbered(docs)
     others = ngram_join(_by_number(rows, number), workspace=workspace).where("doc_id != component_id")
     return _choose(rows, number, others, workspace, "left_anti").select(docs.columns)
 
@@ -83,7 +88,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source up to its target, some documents not at all and some twice."""
     workspace = Workspace(spark)
-    rows, number = _numbered(docs, workspace)
+    rows, number = _numbered(docs)
     mix = workspace.save(mix_sources(_by_number(rows, number), workspace=workspace), "mix")
     return take_mix(rows, mix.withColumnRenamed("doc_id", number), key=number).select(docs.columns)
 
