@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions import codes
 from panelkit.functions.strict import strict_max, strict_sum
 from panelkit.jobs.sql_stages import (
     EXPENSES,
@@ -71,16 +72,15 @@ def household_total_check(spark: SparkSession, data_dir: str, household: int | N
     """One household's strict total of rated spend, straight from its lines (0 if none).
 
     Without a household, the smallest household code among the rated lines
-    is checked.
+    is checked.  Either way the lines are joined once.
     """
     lines = PanelRun(spark, data_dir).rated_lines
-    if household is None:
-        household = lines.agg(F.min("household_code")).first()[0]
-    matched = lines.where(F.col("household_code") == F.lit(household))
-    return matched.agg(
-        F.lit(household).cast("bigint").alias("household_code"),
-        strict_sum("total_price_paid").cast("double").alias("total"),
-    )
+    if household is not None:
+        lines = lines.where(F.col("household_code") == F.lit(household))
+    totals = lines.groupBy("household_code").agg(strict_sum("total_price_paid").alias("total"))
+    first = totals.where("household_code IS NOT NULL").agg(F.min_by(F.struct("household_code", "total"), "household_code").alias("first"))
+    code, total = F.col("first.household_code"), F.when(F.col("first").isNull(), 0.0).otherwise(F.col("first.total"))
+    return first.select(F.coalesce(code, F.lit(household)).cast("bigint").alias("household_code"), total.cast("double").alias("total"))
 
 
 HOUSEHOLD_TOTAL_CHECK_SQL = with_stages(
@@ -378,6 +378,33 @@ INCOME_ESTIMATE_MISSING_COUNTS_SQL = with_stages(
 )
 
 
+def income_rank_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households per level of the income rank, once relabelled from numbers and once from its names.
+
+    The rank becomes a two-level category before the interaction model is
+    fitted.  Levels that match nothing turn every household into a missing value,
+    which shows here as a single row.
+    """
+    labels = [codes.LOW_INCOME, codes.HIGH_INCOME]
+    ranks = PanelRun(spark, data_dir).income_position.select("household_income_rank")
+    level_sets = {"numbered": [1, 2], "named": labels}
+    relabelled = [
+        F.struct(F.lit(name).alias("level_set"), codes.relabel_levels("household_income_rank", levels, labels).alias("household_income_rank"))
+        for name, levels in level_sets.items()
+    ]
+    each = ranks.select(F.inline(F.array(*relabelled)))
+    return each.groupBy("level_set", "household_income_rank").agg(F.count("*").alias("n"))
+
+
+INCOME_RANK_LEVELS_SQL = with_stages(
+    INCOME_POSITION,
+    """SELECT 'numbered' AS level_set, CAST(NULL AS VARCHAR) AS household_income_rank, count(*) AS n FROM income_position
+       HAVING count(*) > 0
+       UNION ALL
+       SELECT 'named', household_income_rank, count(*) FROM income_position GROUP BY household_income_rank""",
+)
+
+
 def standardized_county_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-score of county median income over the scored households (sample deviation)."""
     position = PanelRun(spark, data_dir).income_position.select("household_code", "county_median_income")

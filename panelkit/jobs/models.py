@@ -15,6 +15,7 @@ from panelkit.operators.grouped_regression import CATEGORICAL_SCHEMA, clustered_
 from panelkit.operators.moderation import interaction_predictions as predictions_over_grid
 from panelkit.operators.moderation import simple_slopes as slopes_by_level
 from panelkit.operators.quantiles import approx_quantiles, exact_quantiles
+from panelkit.operators.random_intercept import fit_random_intercept
 from panelkit.operators.regression import (
     COEFFICIENT_SCHEMA,
     FIT_SUMMARY_SCHEMA,
@@ -193,3 +194,18 @@ def county_clustered_regression_report(spark: SparkSession, data_dir: str) -> Da
     fits = {"additive": models.fit_additive(table), "interaction": models.fit_interaction(table)}
     rows = [(name, *row) for name, fit in fits.items() for row in clustered_tests(table, fit, "fips_code")]
     return spark.createDataFrame(rows, f"model string, {COEFFICIENT_SCHEMA}, n_counties bigint")
+
+
+def county_multilevel_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interaction model with an effect for each county.
+
+    It separates differences between counties from those between households, so
+    the county Gini is tested at the level where it varies.  Returns a row for each
+    term, with the counties' share of the variance and their number.
+    """
+    fit = fit_random_intercept(PanelRun(spark, data_dir).model_table, models.RESPONSE, models.interaction_predictors(), "fips_code")
+    rows = []
+    for term in fit.ols.terms:
+        estimate, error = fit.estimates[term], fit.errors[term]
+        rows.append((term, estimate, error, estimate / error if error else None, fit.share, fit.n_groups))
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, county_share double, n_counties bigint")

@@ -16,6 +16,7 @@ from panelkit.plans import geography as geo
 from panelkit.sources.panel import load_panel
 from panelkit.sources.readers import read_table
 from panelkit.sources.schemas import PANEL_SCHEMAS, PANEL_TABLES
+from panelkit.sources.text_fields import MONEY_COLUMNS, count_rejects, loaded_type, with_rejects
 
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 512
@@ -180,3 +181,40 @@ def panel_ingest(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Da
     return parts.groupBy("table_name", "column_count").agg(
         F.max("n").alias("row_count"), parsed.alias("value_count"), (F.sum("v") - 2 * parsed).alias("unparsed_count")
     )
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw values that don't parse, by input and column, with how often each occurs.
+
+    Reads the inputs as untyped text, from ``text_{name}`` tables whose columns
+    hold each field as delivered.
+    """
+    parts = None
+    for name, schema in PANEL_SCHEMAS.items():
+        fields = spark.read.parquet(f"{data_dir}/text_{name}.parquet")
+        found = count_rejects(with_rejects(fields, schema), name)
+        parts = found if parts is None else parts.unionByName(found)
+    return parts
+
+
+def _ingest_rejects_sql() -> str:
+    parts = []
+    for name, schema in PANEL_SCHEMAS.items():
+        for field in schema:
+            kind = loaded_type(field).simpleString()
+            if kind == "string":
+                continue
+            bare = f"trim({field.name}, ' \t')"
+            number = f"replace({bare}, ',', '')" if field.name in MONEY_COLUMNS else bare
+            pattern, cast = {
+                "date": ("[0-9]{4}-[0-9]{2}-[0-9]{2}", f"TRY_CAST({number} AS DATE) IS NOT NULL"),
+                "double": ("[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)", f"isfinite(TRY_CAST({number} AS DOUBLE))"),
+            }.get(kind, ("[+-]?[0-9]+", f"TRY_CAST(ltrim({number}, '+') AS {kind}) IS NOT NULL"))
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{field.name}' AS column_name, {field.name} AS raw_value, count(*) AS n FROM text_{name} "
+                f"WHERE {bare} NOT IN ('', 'NA') AND NOT coalesce(regexp_full_match({number}, '{pattern}') AND {cast}, false) GROUP BY ALL"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+INGEST_REJECTS_SQL = _ingest_rejects_sql()

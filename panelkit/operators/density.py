@@ -20,11 +20,12 @@ from panelkit.operators.quantiles import exact_quantiles
 _EDGE_FUZZ = 1e-8
 
 
-def histogram(df: DataFrame, column: str, *, bins: int = 30) -> DataFrame:
+def histogram(df: DataFrame, column: str, *, bins: int = 30, boundary: float | None = None) -> DataFrame:
     """Counts in equal-width bins, empty bins kept.
 
-    Width ``w = (max - min) / (bins - 1)`` (0.1 for a constant column), first
-    edge ``w/2 + floor((min - w/2) / w) * w``; bins are closed on the right
+    Width ``w = (max - min) / (bins - 1)`` (0.1 for a constant column).  The edges
+    lie whole widths away from ``boundary``, by default ``w/2``, and the first one
+    is the last edge up to the minimum; bins are closed on the right
     and the first is also closed on the left; bins continue until one holds
     the maximum.  Returns (bin, xmin, xmax, count).
     """
@@ -37,7 +38,8 @@ def histogram(df: DataFrame, column: str, *, bins: int = 30) -> DataFrame:
         return spark.createDataFrame([], schema)
     lo, hi = float(stats["lo"]), float(stats["hi"])
     width = (hi - lo) / (bins - 1) if hi > lo else 0.1
-    origin = width / 2 + math.floor((lo - width / 2) / width) * width
+    edge = width / 2 if boundary is None else boundary
+    origin = edge + math.floor((lo - edge) / width) * width
     n_bins = max(1, math.ceil((hi - origin) / width - _EDGE_FUZZ))
     bin_of = F.least(
         F.greatest(F.ceil((F.col("v") - F.lit(origin)) / F.lit(width) - F.lit(_EDGE_FUZZ)), F.lit(1)),

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from panelkit.functions.codes import parse_money, zip_from_area
 from panelkit.operators.dedup import keep_first
 from panelkit.sources.readers import ORDER_COL
+from panelkit.sources.schemas import BASE_YEAR
 
-GINI_COLUMNS = ["fips_code", "state", "area", "y2011"]
+BASE_GINI = f"y{BASE_YEAR}"
+GINI_COLUMNS = ["fips_code", "state", "area", BASE_GINI]
 
 
 def short_code_gini(gini: DataFrame) -> DataFrame:
@@ -17,19 +19,19 @@ def short_code_gini(gini: DataFrame) -> DataFrame:
     return gini.where(F.length("fips_code") <= 5)
 
 
-def valued_gini(gini: DataFrame) -> DataFrame:
-    """Short-code Gini rows that carry a value for the year."""
-    return short_code_gini(gini).where(F.col("y2011").isNotNull())
+def valued_gini(gini: DataFrame, value: str = BASE_GINI) -> DataFrame:
+    """Short-code Gini rows that carry a value for the year whose column is ``value``."""
+    return short_code_gini(gini).where(F.col(value).isNotNull())
 
 
-def clean_gini(gini: DataFrame) -> DataFrame:
+def clean_gini(gini: DataFrame, value: str = BASE_GINI) -> DataFrame:
     """One usable Gini row per area code.
 
     Filters first (short codes, value present), then the first remaining row
     per code in file order, so a missing first row yields to a later valued
     one.  Needs the reader's order column.
     """
-    return keep_first(valued_gini(gini), "fips_code", ORDER_COL).select(*GINI_COLUMNS)
+    return keep_first(valued_gini(gini, value), "fips_code", ORDER_COL).select("fips_code", "state", "area", value)
 
 
 def zip_gini(gini_zip: DataFrame) -> DataFrame:

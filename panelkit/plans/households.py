@@ -15,6 +15,7 @@ from panelkit.operators.spending import (
     with_household_total,
     with_share,
 )
+from panelkit.plans.geography import BASE_GINI
 
 EXPENSES_COLUMNS = [
     "household_code",
@@ -140,12 +141,12 @@ def index_with_demographics(index: DataFrame, panelists: DataFrame) -> DataFrame
     return joined.select("household_code", "conspicuous_consumption", *DEMOGRAPHIC_COLUMNS)
 
 
-def household_geography(index: DataFrame, panelists: DataFrame, clean_gini: DataFrame) -> DataFrame:
-    """Index with demographics, the derived county code and the county Gini."""
+def household_geography(index: DataFrame, panelists: DataFrame, clean_gini: DataFrame, value: str = BASE_GINI) -> DataFrame:
+    """Index with demographics, the derived county code and the county Gini, taken from column ``value``."""
     demo = index_with_demographics(index, panelists).withColumn(
         "fips_code", codes.fips_code("fips_state_cd", "fips_county_cd")
     )
-    gini = clean_gini.select("fips_code", F.col("y2011").alias("gini"), "state", "area")
+    gini = clean_gini.select("fips_code", F.col(value).alias("gini"), "state", "area")
     return lookup_join(demo, gini, "fips_code").select(*GEOGRAPHY_COLUMNS)
 
 

@@ -39,12 +39,40 @@ class PanelRun:
         formats: dict[str, str] | None = None,
         workspace: Workspace | None = None,
         max_broadcast_bytes: int | None = None,
+        paths: dict[str, str] | None = None,
+        year: int | None = None,
     ):
         self.spark = spark
-        self.panel: Panel = load_panel(spark, data_dir, fmt=fmt, formats=formats)
+        self.panel: Panel = load_panel(spark, data_dir, fmt=fmt, formats=formats, paths=paths, year=year)
         self.workspace = workspace or Workspace(spark)
         self.max_broadcast_bytes = max_broadcast_bytes
 
+    def in_year(self, year: int) -> PanelRun:
+        """A run over another year's purchases, trips and Gini, with tables of its own; the catalogue is shared."""
+        panel = self.panel
+        run = PanelRun(
+            self.spark,
+            panel.data_dir,
+            fmt=panel.fmt,
+            formats=panel.formats,
+            workspace=Workspace(self.spark, run_id=f"{self.workspace.run_id}-{year}"),
+            max_broadcast_bytes=self.max_broadcast_bytes,
+            paths=panel.paths,
+            year=year,
+        )
+        run.rated_catalogue = self.rated_catalogue
+        return run
+
+    def _lines_with(self, product_columns: list[str]) -> DataFrame:
+        """Rated purchase lines with only some catalogue columns, which keeps the joined table small."""
+        return ln.rated_purchase_lines(
+            self.panel.purchases(),
+            self.rated_catalogue,
+            self.panel.trips(),
+            max_broadcast_bytes=self.max_broadcast_bytes,
+            product_columns=product_columns,
+        )
+
     # -- catalogue ---------------------------------------------------------
     @cached_property
     def products_with_ratings(self) -> DataFrame:
@@ -79,7 +107,8 @@ class PanelRun:
     # -- household spending and index --------------------------------------
     @cached_property
     def category_expenses(self) -> DataFrame:
-        return self.workspace.save(hh.household_category_expenses(self.rated_lines), "household_category_expenses")
+        lines = self._lines_with(["product_group_descr", "rating_avg"])
+        return self.workspace.save(hh.household_category_expenses(lines), "household_category_expenses")
 
     @cached_property
     def index(self) -> DataFrame:
@@ -87,20 +116,12 @@ class PanelRun:
 
     @cached_property
     def department_index(self) -> DataFrame:
-        columns = ["department_descr", "product_group_descr", "rating_avg"]
-        lines = ln.rated_purchase_lines(
-            self.panel.purchases(),
-            self.rated_catalogue,
-            self.panel.trips(),
-            max_broadcast_bytes=self.max_broadcast_bytes,
-            product_columns=columns,
-        )
-        return hh.department_index(lines)
+        return hh.department_index(self._lines_with(["department_descr", "product_group_descr", "rating_avg"]))
 
     # -- areas -------------------------------------------------------------
     @cached_property
     def clean_gini(self) -> DataFrame:
-        return geo.clean_gini(self.panel.gini(with_order=True))
+        return geo.clean_gini(self.panel.gini(with_order=True), self.panel.gini_column)
 
     @cached_property
     def county_income(self) -> DataFrame:
@@ -109,7 +130,7 @@ class PanelRun:
     # -- household enrichment ----------------------------------------------
     @cached_property
     def geography(self) -> DataFrame:
-        table = hh.household_geography(self.index, self.panel.panelists(), self.clean_gini)
+        table = hh.household_geography(self.index, self.panel.panelists(), self.clean_gini, self.panel.gini_column)
         return self.workspace.save(table, "household_geography")
 
     @cached_property

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.sources.readers import read_table
-from panelkit.sources.schemas import PANEL_SCHEMAS, PANEL_TABLES
+from panelkit.sources.schemas import BASE_YEAR, PANEL_SCHEMAS, PANEL_TABLES, YEARLY_TABLES, gini_schema
 
 _EXTENSIONS = {"parquet": ".parquet", "tsv": ".tsv", "csv": ".csv"}
 
@@ -20,7 +20,10 @@ class Panel:
     A table named ``t`` is read from ``{data_dir}/t.parquet`` (a file or a
     folder of parts) when ``fmt='parquet'``, or ``{data_dir}/t.tsv`` /
     ``t.csv`` for delimited text.  ``formats`` sets the format of single
-    tables and ``paths`` overrides single locations.
+    tables and ``paths`` overrides single locations.  With a ``year``, the
+    purchases and trips are those of ``{data_dir}/{year}/``, and the Gini table
+    is read with that year's column (``y2012``); without one, all tables lie in
+    ``data_dir`` and belong to BASE_YEAR.
     Each read is a fresh, lazy DataFrame; Spark prunes columns and pushes
     filters into the scan of whatever a plan uses.
     """
@@ -30,6 +33,11 @@ class Panel:
     fmt: str = "parquet"
     paths: dict[str, str] = field(default_factory=dict)
     formats: dict[str, str] = field(default_factory=dict)
+    year: int | None = None
+
+    @property
+    def gini_column(self) -> str:
+        return f"y{self.year or BASE_YEAR}"
 
     def format_of(self, name: str) -> str:
         return self.formats.get(name, self.fmt)
@@ -37,7 +45,8 @@ class Panel:
     def path(self, name: str) -> str:
         if name in self.paths:
             return self.paths[name]
-        return os.path.join(self.data_dir, name + _EXTENSIONS[self.format_of(name)])
+        folder = os.path.join(self.data_dir, str(self.year)) if self.year and name in YEARLY_TABLES else self.data_dir
+        return os.path.join(folder, name + _EXTENSIONS[self.format_of(name)])
 
     def table(self, name: str, *, with_order: bool = False) -> DataFrame:
         if name not in PANEL_SCHEMAS:
@@ -45,7 +54,7 @@ class Panel:
         return read_table(
             self.spark,
             self.path(name),
-            PANEL_SCHEMAS[name],
+            gini_schema(self.gini_column) if name == "gini" else PANEL_SCHEMAS[name],
             fmt=self.format_of(name),
             with_order=with_order,
             multi_line=name == "products",  # the only table with free text
@@ -84,6 +93,7 @@ def load_panel(
     fmt: str = "parquet",
     formats: dict[str, str] | None = None,
     paths: dict[str, str] | None = None,
+    year: int | None = None,
 ) -> Panel:
     """Return the panel stored under ``data_dir`` (nothing is read yet)."""
-    return Panel(spark=spark, data_dir=data_dir, fmt=fmt, formats=dict(formats or {}), paths=dict(paths or {}))
+    return Panel(spark=spark, data_dir=data_dir, fmt=fmt, formats=dict(formats or {}), paths=dict(paths or {}), year=year)

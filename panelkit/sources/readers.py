@@ -120,6 +120,23 @@ def read_delimited_table(
     return _bind(df, schema, lenient=True, empty_as_null=raw)
 
 
+def read_delimited_fields(
+    spark: SparkSession, path: str, schema: T.StructType, *, sep: str = "\t", multi_line: bool = False
+) -> DataFrame:
+    """The fields of delimited text exactly as written, as text columns named by ``schema``."""
+    rows = (
+        spark.read.option("header", True)
+        .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", multi_line)
+        .csv(path)
+    )
+    return _bind(rows, T.StructType([T.StructField(f.name, T.StringType()) for f in schema]), lenient=False)
+
+
 def read_table(
     spark: SparkSession,
     path: str,

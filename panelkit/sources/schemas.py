@@ -71,14 +71,23 @@ PANELISTS = T.StructType(
     ]
 )
 
-GINI = T.StructType(
-    [
-        T.StructField("fips_code", T.StringType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("area", T.StringType()),
-        T.StructField("y2011", T.DoubleType()),
-    ]
-)
+#: The year of tables that aren't filed by year.
+BASE_YEAR = 2011
+
+
+def gini_schema(value: str) -> T.StructType:
+    """The area table with the column that holds one year's Gini."""
+    return T.StructType(
+        [
+            T.StructField("fips_code", T.StringType()),
+            T.StructField("state", T.StringType()),
+            T.StructField("area", T.StringType()),
+            T.StructField(value, T.DoubleType()),
+        ]
+    )
+
+
+GINI = gini_schema(f"y{BASE_YEAR}")
 
 GINI_ZIP = T.StructType(
     [
@@ -106,4 +115,7 @@ PANEL_SCHEMAS: dict[str, T.StructType] = {
     "county_income": COUNTY_INCOME,
 }
 
+#: Tables with a file for each panel year; the others serve all years.
+YEARLY_TABLES = ("purchases", "trips")
+
 PANEL_TABLES: tuple[str, ...] = tuple(PANEL_SCHEMAS)

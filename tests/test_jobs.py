@@ -8,14 +8,19 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.jobs import areas, catalogue, coverage, households, panelists, purchases
+from panelkit.jobs import areas, catalogue, comparisons, coverage, households, panelists, purchases
 from panelkit.plans.pipeline import PanelRun
 
 TABLES = "products product_ratings purchases trips panelists gini gini_zip county_income".split()
+TABLES += [f"text_{name}" for name in TABLES]
 
 CHECKED = {
     "rating_worklist": (coverage.rating_worklist, coverage.RATING_WORKLIST_SQL),
     "sample_flow_report": (coverage.sample_flow_report, coverage.SAMPLE_FLOW_REPORT_SQL),
+    "household_price_premium": (comparisons.household_price_premium, comparisons.HOUSEHOLD_PRICE_PREMIUM_SQL),
+    "matched_gini_gap": (comparisons.matched_gini_gap, comparisons.MATCHED_GINI_GAP_SQL),
+    "income_rank_levels": (households.income_rank_levels, households.INCOME_RANK_LEVELS_SQL),
+    "ingest_rejects": (panelists.ingest_rejects, panelists.INGEST_REJECTS_SQL),
     "rated_catalogue": (catalogue.rated_catalogue, catalogue.RATED_CATALOGUE_SQL),
     "unrated_products": (catalogue.unrated_products, catalogue.UNRATED_PRODUCTS_SQL),
     "department_mismatch_rows": (catalogue.department_mismatch_rows, catalogue.DEPARTMENT_MISMATCH_ROWS_SQL),

@@ -301,3 +301,11 @@ def test_density_grid_ends_exactly_at_the_maximum(spark):
     df = spark.createDataFrame([(0.1,), (0.7,), (2.3,), (0.3,)], "x double")
     xs = [r[1] for r in kernel_density(df, "x", points=512).orderBy("point").collect()]
     assert xs[0] == 0.1 and xs[-1] == 2.3
+
+
+def test_histogram_edges_keep_to_a_boundary(spark):
+    df = spark.createDataFrame([(float(x),) for x in (3, 4, 4, 7, 12)], "x double")
+    rows = histogram(df, "x", bins=10, boundary=0.25).orderBy("bin").collect()
+    edges = [r.xmin for r in rows] + [rows[-1].xmax]
+    assert edges[0] <= 3 < edges[1] and edges[-2] < 12 <= edges[-1] and sum(r["count"] for r in rows) == 5
+    assert all(abs(e - 0.25 - round(e - 0.25)) < 1e-9 for e in edges)
