@@ -66,6 +66,7 @@ def _best_ratio(groups: _GroupSums) -> float:
         return 0.0
     low, high = RATIOS[max(at - 1, 0)], RATIOS[min(at + 1, len(RATIOS) - 1)]
     golden = (math.sqrt(5) - 1) / 2
+    low, high = float(low), float(high)
     while high - low > 1e-9:
         a, b = high - golden * (high - low), low + golden * (high - low)
         low, high = (low, b) if loss(a) <= loss(b) else (a, high)
