@@ -14,7 +14,8 @@ import os
 import re
 import zlib
 from array import array
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -35,6 +36,18 @@ def read_tokenizer(path: str | None = None, name: str = "byte_bpe_50k.json") ->
         return file.read()
 
 
+class _KnownWords(dict):
+    """Words with their ids; a new word is encoded when it is first looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self._encode(word)
+        return found
+
+
 class TextEncoder:
     """Encodes texts to the ids of a byte-level BPE tokenizer, adding no special tokens to them.
 
@@ -57,7 +70,7 @@ class TextEncoder:
         # Byte-level models write printable bytes as themselves and the others as characters from 256 on.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         self._marks = dict(zip((b for b in range(256) if b not in printable), range(256, 512)))
-        self._known: dict[bool, dict[str, bytes]] = {True: {}, False: {}}
+        self._known = {after: _KnownWords(partial(self._word, after_space=after)) for after in (True, False)}
         self._chars = 0
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -67,33 +80,22 @@ class TextEncoder:
         if _BLANK_BEFORE_SPACE.search(text) or any(token in text for token in self._added):
             return np.frombuffer(self._whole(text), self.dtype)
         first, *rest = text.split(" ")
-        known = self._known[True]
         if self._chars > REMEMBERED_CHARS:
-            known.clear()
-            self._known[False].clear()
+            for known in self._known.values():
+                known.clear()
             self._chars = 0
-        for word in set(rest):
-            if word not in known:
-                self._word(word, True)
-        return np.frombuffer(b"".join([self._word(first, False), *map(known.__getitem__, rest)]), self.dtype)
+        return np.frombuffer(b"".join([self._known[False][first], *map(self._known[True].__getitem__, rest)]), self.dtype)
 
     def _word(self, word: str, after_space: bool) -> bytes:
-        known = self._known[after_space]
-        found = known.get(word)
-        if found is None:
-            self._chars += len(word)
-            core = word.rstrip(".,")
-            if core.isalpha() and (plain := self._normal(core)).isalpha():
-                found = self._letters(plain, after_space)
-                if core != word:
-                    found += self._word(word[len(core) :], False)
-            elif "\n" in word and (lines := word.split("\n")) == word.split():
-                line_break = self._word("\n", False)
-                found = line_break.join([self._word(lines[0], after_space), *(self._word(line, False) for line in lines[1:])])
-            else:
-                found = self._whole(" " + word if after_space else word)
-            known[word] = found
-        return found
+        """The ids of a word, put together from those of its parts where it can be."""
+        self._chars += len(word)
+        core, plain = word.rstrip(".,"), self._known[False]
+        if core.isalpha() and (letters := self._normal(core)).isalpha():
+            found = self._letters(letters, after_space)
+            return found if core == word else found + plain[word[len(core) :]]
+        if "\n" in word and (lines := word.split("\n")) == word.split():
+            return plain["\n"].join([self._known[after_space][lines[0]], *(plain[line] for line in lines[1:])])
+        return self._whole(" " + word if after_space else word)
 
     def _normal(self, word: str) -> str:
         """The word as the model sees it; a lower-case form may hold a combining mark and so not be all letters."""
