@@ -59,8 +59,14 @@ RATED_PURCHASE_LINES_SQL = with_stages(RATED_LINES, "SELECT * FROM rated_lines")
 
 
 def rated_lines_by_household(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rated purchase lines ordered by household, then trip (nulls last)."""
-    return sort_nulls_last(rated_purchase_lines(spark, data_dir), ["household_code", "trip_code_uc"])
+    """Rated purchase lines ordered by household, then trip (nulls last).
+
+    The lines are saved first: a sort reads its input twice, to find the range
+    bounds and to sort, and would otherwise run the joins twice.
+    """
+    run = PanelRun(spark, data_dir)
+    lines = run.workspace.save(run.rated_lines, "rated_lines")
+    return sort_nulls_last(lines, ["household_code", "trip_code_uc"])
 
 
 RATED_LINES_BY_HOUSEHOLD_SQL = with_stages(

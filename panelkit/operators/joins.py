@@ -14,17 +14,15 @@ Strategy (applied by :func:`lookup_join` and :func:`skew_safe_left_join`):
 
 * A right side is broadcast only after its size has been measured and found
   below ``spark.sql.autoBroadcastJoinThreshold`` (or an explicit bound).
-* Otherwise both sides are shuffled on the key.  For fact tables where a few
-  keys hold a large share of the rows (best-selling UPCs), the hot keys are
-  found with one partially aggregated count, their rows are joined against a
-  (size-checked) broadcast of the matching right rows, and only the remaining
-  cold rows are shuffled.  If even the hot slice of the right side is too
-  big to broadcast, the hot rows are salted and the hot right rows replicated
-  per salt, so no single task receives a hot key's rows.
+* Otherwise both sides are shuffled on the key.  In fact tables some keys
+  (best-selling UPCs) have more rows than one task should take.  One partially
+  aggregated count finds them all; each is split into as many parts as its
+  size asks for, and its few right rows are copied to every part.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -48,6 +46,8 @@ _FIXED_WIDTH = {
 # Per-row and per-column overheads of Spark's in-memory row format.
 _ROW_OVERHEAD = 16
 _SLOT_BYTES = 8
+# Bound on the keys that a join splits, so that their list can always be broadcast.
+MOST_SPLIT_KEYS = 100_000
 
 
 def _pairs(on: KeyPairs) -> list[tuple[str, str]]:
@@ -179,19 +179,49 @@ def lookup_join(
     return left_join(left, right, on, null_safe=null_safe, suffixes=suffixes, broadcast_right=small)
 
 
-def hot_keys(
-    df: DataFrame, key: str, *, min_share: float = 0.01, min_rows: int = 1_000_000
-) -> list:
-    """Keys holding at least ``min_share`` of the rows and at least ``min_rows`` rows.
+def split_keys(fact: DataFrame, key: str, *, part_rows: int = 1_000_000) -> DataFrame:
+    """The keys with more than ``part_rows`` rows in ``fact``, and into how many parts to split each.
 
-    One partially aggregated count per key (the shuffle carries at most one
-    row per key and partition) and one row count.  At most ``1 / min_share``
-    keys qualify, so the returned list is bounded whatever the data size.
+    Columns: ``key`` and ``parts``.  In very large tables ``part_rows`` grows to
+    the ``MOST_SPLIT_KEYS``-th part of the rows, which is what a task holds
+    there anyway.  So fewer than ``MOST_SPLIT_KEYS`` keys can qualify, and the
+    result is small enough to broadcast at any size of ``fact``.
     """
-    total = df.count()
-    threshold = max(min_rows, int(total * min_share))
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") >= F.lit(threshold)).select(key).collect()]
+    part_rows = max(part_rows, math.ceil(fact.count() / MOST_SPLIT_KEYS))
+    counts = fact.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > part_rows).select("key", F.ceil(F.col("n") / part_rows).alias("parts"))
+
+
+def split_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    split: DataFrame,
+    *,
+    null_safe: bool = True,
+    suffixes: tuple[str, str] = ("_x", "_y"),
+) -> DataFrame:
+    """Shuffle join in which the keys listed in ``split`` are spread over several tasks.
+
+    ``split`` comes from :func:`split_keys`.  Every ``fact`` row of a listed key
+    goes to one of the key's parts, and the key's ``dim`` rows are copied to
+    each part.  The part follows from the row's content and input partition, so
+    a task that runs again sends every row to the same place.  ``fact`` may be
+    a stream.
+    """
+
+    def with_parts(df: DataFrame) -> DataFrame:
+        listed = F.broadcast(split.select(F.col("key").alias("__key"), F.col("parts").alias("__parts")))
+        return df.join(listed, df[f"`{key}`"].eqNullSafe(listed["__key"]), "left").withColumn(
+            "__parts", F.coalesce("__parts", F.lit(1).cast("bigint"))
+        ).drop("__key")
+
+    place = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns], F.spark_partition_id())
+    spread = with_parts(fact).withColumn("__part", F.pmod(place, F.col("__parts"))).drop("__parts")
+    parts = F.sequence(F.lit(0).cast("bigint"), F.col("__parts") - 1)
+    copied = with_parts(dim).withColumn("__part", F.explode(parts)).drop("__parts")
+    on = [(key, key), ("__part", "__part")]
+    return left_join(spread, copied, on, null_safe=null_safe, suffixes=suffixes).drop("__part")
 
 
 def skew_safe_left_join(
@@ -202,54 +232,15 @@ def skew_safe_left_join(
     null_safe: bool = True,
     suffixes: tuple[str, str] = ("_x", "_y"),
     max_broadcast_bytes: int | None = None,
-    hot_share: float = 0.01,
-    hot_min_rows: int = 1_000_000,
-    salt_buckets: int = 64,
+    part_rows: int = 1_000_000,
 ) -> DataFrame:
     """Left join ``dim`` onto a large, skewed ``fact`` table on one key column.
 
-    1. ``dim`` small enough (measured)  -> one broadcast hash join, no shuffle
-       of ``fact`` at all.
-    2. Otherwise the hot keys of ``fact`` are found (bounded list).  Hot
-       rows join a broadcast of the hot slice of ``dim`` (measured first);
-       cold rows take a shuffle join where no key dominates a partition.
-    3. If the hot slice of ``dim`` is itself too large, hot rows get a salt
-       in ``[0, salt_buckets)`` and the hot ``dim`` rows are replicated once
-       per salt, spreading every hot key over ``salt_buckets`` tasks.
-
-    The result has the same rows as a plain left join in every case.
+    A ``dim`` that measures small is broadcast, and ``fact`` isn't shuffled.
+    Otherwise both are shuffled, with every key of more than ``part_rows`` rows
+    split over several tasks.  The rows are those of a plain left join.
     """
     if fits_broadcast(dim, max_broadcast_bytes):
         return left_join(fact, dim, key, null_safe=null_safe, suffixes=suffixes, broadcast_right=True)
-
-    # The hot-key list is bounded by 1 / hot_share entries.
-    hot = hot_keys(fact, key, min_share=hot_share, min_rows=hot_min_rows)
-    if not hot:
-        return left_join(fact, dim, key, null_safe=null_safe, suffixes=suffixes)
-
-    # A missing key can be hot too; null-safe joins send all of them to one task.
-    hot_values = [k for k in hot if k is not None]
-    is_hot = F.col(key).isin(hot_values) if hot_values else F.lit(False)
-    if len(hot_values) < len(hot):
-        is_hot = is_hot | F.col(key).isNull()
-    is_hot = F.coalesce(is_hot, F.lit(False))
-    not_hot = ~is_hot
-    cold = left_join(
-        fact.where(not_hot), dim.where(not_hot), key, null_safe=null_safe, suffixes=suffixes
-    )
-    hot_dim = dim.where(is_hot)
-    if fits_broadcast(hot_dim, max_broadcast_bytes):
-        hot_part = left_join(
-            fact.where(is_hot), hot_dim, key, null_safe=null_safe, suffixes=suffixes, broadcast_right=True
-        )
-    else:
-        salt = "__salt"
-        # Any salt is correct, because every salt value sees all hot dim rows.
-        row_hash = F.xxhash64(F.monotonically_increasing_id(), *[F.col(f"`{c}`") for c in fact.columns])
-        salted_fact = fact.where(is_hot).withColumn(salt, F.pmod(row_hash, F.lit(salt_buckets)))
-        salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")
-        salted_dim = hot_dim.withColumn(salt, F.explode(salts))
-        hot_part = left_join(
-            salted_fact, salted_dim, [(key, key), (salt, salt)], null_safe=null_safe, suffixes=suffixes
-        ).drop(salt)
-    return cold.unionByName(hot_part)
+    split = split_keys(fact, key, part_rows=part_rows)
+    return split_join(fact, dim, key, split, null_safe=null_safe, suffixes=suffixes)

@@ -1,34 +1,34 @@
 """Exact and approximate quantiles of a numeric column, computed on the cluster.
 
 ``exact_quantiles`` returns the linearly interpolated quantiles (position
-``1 + (n - 1) q`` in the sorted values) without sorting the column and without
-gathering it in one place.  It selects the needed order statistics by
-iterative narrowing:
-
-1. One aggregation gives n, min and max.
-2. For every order statistic still unknown, the values inside its current
-   interval are histogrammed into ``buckets`` equal-width buckets (one
-   partially aggregated group-by over all intervals at once; each bucket
-   keeps its count, min and max).  The bucket holding the wanted rank
-   becomes the new interval, and the count of values below it is carried.
-3. When an interval holds few enough values (``collect_limit``) they are
-   fetched and the rank is read off directly; when a bucket's min equals its
-   max the value is known.
-
-Every step is exact, so the answer equals a full sort's.  Each pass shrinks
-an interval to one bucket of its width, so a handful of passes suffice even
-for heavy-tailed data, and at most ``collect_limit`` values per wanted rank
-ever reach the driver.
+``1 + (n - 1) q`` in the sorted values) in two scans, however many are asked
+for, without sorting the column and without gathering it in one place:
+
+1. The first scan counts the values and builds a quantile sketch, which
+   brackets every wanted value between two others.
+2. The second scan counts what lies outside the brackets and keeps the distinct
+   values inside, with their counts: a small part of the column.
+
+The kept values are then narrowed down by histograms until the few around each
+wanted rank can be fetched.  Every step after the sketch counts exactly, so the
+answer equals a full sort's.  Should a rank fall outside its bracket, which the
+counts show, the whole range becomes the bracket.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Size of the sketch, and a margin of about twice the error in rank that this size leaves.
+SKETCH_SIZE = 4096
+MARGIN = 0.002
+
 
 def _positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
     out = []
@@ -40,6 +40,87 @@ def _positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
     return out
 
 
+def _merged(brackets: Sequence[tuple[float, float]]) -> list[tuple[float, float]]:
+    """The same ranges in ascending order, those that touch joined into one."""
+    out: list[tuple[float, float]] = []
+    for lo, hi in sorted(brackets):
+        if out and lo <= out[-1][1]:
+            out[-1] = (out[-1][0], max(hi, out[-1][1]))
+        else:
+            out.append((lo, hi))
+    return out
+
+
+def _brackets_around(shares: Sequence[float]) -> Column:
+    """Two values around each share of the sorted column ``v``, from a sketch of it."""
+    marks = [F.lit(min(max(q + side * MARGIN, 0.0), 1.0)) for q in shares for side in (-1, 1)]
+    return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("v", SKETCH_SIZE), F.array(*marks))
+
+
+def _within(
+    values: DataFrame, ranks: Sequence[int], brackets: Sequence[tuple[float, float]], buckets: int, collect_limit: int
+) -> dict[int, float]:
+    """The values of column ``v`` at ``ranks``, as far as they lie in the ascending ``brackets``; reads ``values`` once."""
+    v = F.col("v")
+    inside = reduce(or_, [v.between(lo, hi) for lo, hi in brackets])
+    passed = reduce(lambda a, b: a + b, [(v > hi).cast("int") for _, hi in brackets])
+    counted = values.groupBy(passed.alias("bracket"), F.when(inside, v).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.persist()
+    try:
+        totals = counted.groupBy("bracket", v.isNotNull().alias("inside")).agg(F.sum("n").alias("n"), F.count("v").alias("rows"))
+        sizes = {(r["bracket"], r["inside"]): (r["n"], r["rows"]) for r in totals.collect()}
+        # rank -> (smallest value, largest value, values below, distinct values) of the range it lies in.
+        state = {}
+        below = 0
+        for i, (lo, hi) in enumerate(brackets):
+            below += sizes.get((i, False), (0, 0))[0]
+            n, rows = sizes.get((i, True), (0, 0))
+            state |= {k: (lo, hi, below, rows) for k in ranks if below <= k < below + n}
+            below += n
+        return _narrowed(counted.where(v.isNotNull()), state, buckets, collect_limit)
+    finally:
+        counted.unpersist()
+
+
+def _bucket(lo: float, hi: float, buckets: int) -> Column:
+    """The equal-width bucket of ``v`` between ``lo`` and ``hi``; the ends always fall into different ones."""
+    if lo == hi:
+        return F.lit(0)
+    share = (F.col("v") - F.lit(lo)) / F.lit(hi - lo)
+    return F.least(F.floor(share * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
+
+
+def _narrowed(counted: DataFrame, state: dict, buckets: int, collect_limit: int) -> dict[int, float]:
+    found: dict[int, float] = {}
+    v = F.col("v")
+    while len(found) < len(state):
+        ranges = sorted({place for k, place in state.items() if k not in found})
+        which = F.coalesce(*[F.when(v.between(lo, hi), F.lit(i)) for i, (lo, hi, _, _) in enumerate(ranges)])
+        if sum(rows for *_, rows in ranges) <= collect_limit:
+            parts = counted.select(which.alias("range"), v.alias("lo"), v.alias("hi"), "n", F.lit(1).alias("rows"))
+        else:
+            bucket = F.coalesce(
+                *[F.when(v.between(lo, hi), _bucket(lo, hi, buckets)) for lo, hi, _, _ in ranges]
+            )
+            parts = counted.groupBy(which.alias("range"), bucket.alias("bucket")).agg(
+                F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows")
+            )
+        pieces: dict[int, list] = {}
+        for r in parts.where(F.col("range").isNotNull()).select("range", "lo", "hi", "n", "rows").collect():
+            pieces.setdefault(r["range"], []).append(tuple(r)[1:])
+        for i, place in enumerate(ranges):
+            ranks = sorted(k for k, p in state.items() if p == place and k not in found)
+            below = place[2]
+            for lo, hi, n, rows in sorted(pieces[i]):
+                for k in ranks:
+                    if below <= k < below + n:
+                        state[k] = (lo, hi, below, rows)
+                        if lo == hi:
+                            found[k] = float(lo)
+                below += n
+    return found
+
+
 def order_statistics(
     values: DataFrame,
     column: str,
@@ -48,71 +129,27 @@ def order_statistics(
     n: int,
     vmin: float,
     vmax: float,
+    marks: Sequence[float] | None = None,
     buckets: int = 4096,
     collect_limit: int = 50_000,
-    max_passes: int = 64,
 ) -> dict[int, float]:
-    """Exact k-th smallest values (0-based ranks) of a column without nulls."""
-    x = F.col(column)
-    # state: rank -> (lo, hi, below, size) with the answer in [lo, hi],
-    # `below` values strictly less than lo and `size` values inside [lo, hi].
-    # Sizes need no extra pass: the first interval holds all n values, and a
-    # bucket's count is exactly the number of values between its min and max,
-    # because the bucket index never decreases as the value grows.
-    state = {k: (float(vmin), float(vmax), 0, n) for k in set(ranks)}
-    found: dict[int, float] = {}
-    for k in list(state):
-        if k == 0:
-            found[k] = float(vmin)
-        elif k == n - 1:
-            found[k] = float(vmax)
-    for _ in range(max_passes):
-        open_ranks = [k for k in state if k not in found]
-        if not open_ranks:
-            break
-        intervals = sorted({state[k] for k in open_ranks})
-        # Interval sizes decide between fetching values and histogramming.
-        small = [iv for iv in intervals if iv[3] <= collect_limit]
-        large = [iv for iv in intervals if iv[3] > collect_limit]
-        for iv in small:
-            lo, hi, below, _ = iv
-            got = sorted(r[0] for r in values.where((x >= F.lit(lo)) & (x <= F.lit(hi))).select(x).collect())
-            for k in open_ranks:
-                if state[k] == iv:
-                    found[k] = float(got[k - below])
-        if not large:
-            continue
-        # One histogram pass over all large intervals.
-        tagged = None
-        for i, (lo, hi, _, _) in enumerate(large):
-            width = (hi - lo) / buckets
-            b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-            part = values.where((x >= F.lit(lo)) & (x <= F.lit(hi))).select(F.lit(i).alias("iv"), b.alias("b"), x.alias("v"))
-            tagged = part if tagged is None else tagged.unionByName(part)
-        hist = tagged.groupBy("iv", "b").agg(
-            F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")
-        )
-        rows: dict[int, list] = {}
-        for r in hist.collect():
-            rows.setdefault(r["iv"], []).append((r["b"], r["c"], r["lo"], r["hi"]))
-        for i, iv in enumerate(large):
-            below = iv[2]
-            bins = sorted(rows.get(i, []))
-            for k in open_ranks:
-                if state[k] != iv:
-                    continue
-                seen = below
-                for _, c, blo, bhi in bins:
-                    if k < seen + c:
-                        if blo == bhi:
-                            found[k] = float(blo)
-                        else:
-                            state[k] = (float(blo), float(bhi), seen, c)
-                        break
-                    seen += c
-    missing = [k for k in state if k not in found]
-    if missing:
-        raise RuntimeError(f"order statistics did not converge for ranks {missing}")
+    """Exact k-th smallest values (0-based ranks) of a column of ``n`` values without nulls.
+
+    ``marks`` holds two values around each wanted one, if they are known; else
+    a scan of its own finds them.
+    """
+    values = values.select(F.col(column).cast("double").alias("v"))
+    if n <= collect_limit:
+        listed = sorted(r[0] for r in values.collect())
+        return {k: listed[k] for k in ranks}
+    found = {k: float(v) for k, v in ((0, vmin), (n - 1, vmax)) if k in ranks}
+    if marks is None and len(found) < len(set(ranks)):
+        marks = values.agg(_brackets_around([k / n for k in ranks]).alias("q")).first()["q"]
+    around = _merged(list(zip(marks[::2], marks[1::2]))) if marks else [(vmin, vmax)]
+    for brackets in (around, [(vmin, vmax)]):
+        missing = [k for k in ranks if k not in found]
+        if missing:
+            found |= _within(values, missing, brackets, buckets, collect_limit)
     return found
 
 
@@ -121,18 +158,24 @@ def exact_quantiles(
 ) -> tuple[int, float | None, float | None, list[float | None]]:
     """(n, min, max, quantiles) of the non-null values, linearly interpolated."""
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    stats = values.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("v").alias("lo"),
+        F.max("v").alias("hi"),
+        F.when(F.count(F.lit(1)) > 0, _brackets_around(probs)).alias("marks"),
+    ).first()
     n = int(stats["n"])
     if n == 0:
         return 0, None, None, [None for _ in probs]
+    vmin, vmax = float(stats["lo"]), float(stats["hi"])
     pos = _positions(n, probs)
     ranks = sorted({r for lo, hi, _ in pos for r in (lo, hi)})
-    found = order_statistics(values, "v", ranks, n=n, vmin=stats["lo"], vmax=stats["hi"], **kwargs)
+    found = order_statistics(values, "v", ranks, n=n, vmin=vmin, vmax=vmax, marks=stats["marks"], **kwargs)
     out = []
     for lo, hi, frac in pos:
         a, b = found[lo], found[hi]
         out.append(a + (b - a) * frac if frac > 0 else a)
-    return n, float(stats["lo"]), float(stats["hi"]), out
+    return n, vmin, vmax, out
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float], *, accuracy: int = 10_000) -> DataFrame:

@@ -12,10 +12,14 @@ A linear model ``y = b0 + sum_j b_j x_j`` is fitted without moving rows:
    accurate two-pass covariance; plain sums keep the aggregation small, so
    it plans and compiles far faster than one running covariance per pair.
 2. The driver solves the p x p normal equations on the centred covariances
-   (which cancel far less than raw cross-products).  Predictors are taken in
-   order; one whose variance left after the earlier accepted predictors is
-   below ``tol`` of its own variance is collinear: its estimate and tests
-   are null and it does not count towards p.
+   (which cancel far less than raw cross-products).  A predictor with almost
+   no variance of its own beside the earlier ones can't be judged from them:
+   rounding hides what is left.  Such predictors are replaced by what the
+   clear ones before them don't explain, computed row by row, and one more
+   pass over the table gives covariances that are accurate again.  A
+   predictor whose own part is below ``COLLINEAR`` of its standard deviation
+   is collinear: its estimate and tests are null and it does not count
+   towards p.
 
 From the covariances C (k x k), c_xy and var_y with n rows:
 
@@ -32,7 +36,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +45,12 @@ from pyspark.sql import functions as F
 from panelkit.functions.distributions import f_upper_tail, t_quantile, t_two_sided_p
 
 INTERCEPT = "intercept"
+# Own part of a predictor, as a share of its standard deviation, below which it counts as collinear.
+COLLINEAR = 1e-7
+# Share of variance below which covariances alone can't tell a predictor's own part from rounding.
+DOUBTFUL = 1e-8
+# Standard deviation, as a share of the mean, that rounding can leave in a constant.
+CONSTANT = 1e-12
 
 COEFFICIENT_SCHEMA = "term string, estimate double, std_error double, t_value double, p_value double"
 FIT_SUMMARY_SCHEMA = (
@@ -175,6 +185,38 @@ def fit_ols(
     centred = values.where("_complete").select(
         *[(F.col(f"v{i}") - F.lit(means[v])).alias(f"d{i}") for i, v in enumerate(variables)]
     )
+    cov = _covariances(centred, k, n)
+    given = {
+        "n": n,
+        "n_total": n_total,
+        "expressions": exprs,
+        "mins": {v: row[f"lo{i}"] for i, v in enumerate(names)},
+        "maxs": {v: row[f"hi{i}"] for i, v in enumerate(names)},
+    }
+    shares = unexplained_parts(cov, [means[v] for v in names])
+    if not shares:
+        return solve_ols(variables, means=means, cov=cov, **given)
+
+    # Column j of `change` holds how the j-th replaced predictor is made from the centred ones.
+    change = np.eye(k - 1)
+    for j, (earlier, weights) in shares.items():
+        change[earlier, j] = -weights
+    replaced = centred
+    for j in shares:
+        own = sum((F.col(f"d{i + 1}") * F.lit(float(change[i, j])) for i in range(j) if change[i, j]), F.col(f"d{j + 1}"))
+        replaced = replaced.withColumn(f"own{j + 1}", own)
+    replaced = replaced.select(*[F.col(f"own{i}" if i - 1 in shares else f"d{i}").alias(f"d{i}") for i in range(k)])
+    own_cov = _covariances(replaced, k, n)
+    for j in shares:
+        if own_cov[j + 1, j + 1] <= COLLINEAR**2 * cov[j + 1, j + 1]:
+            own_cov[j + 1, :] = own_cov[:, j + 1] = 0.0
+    x_means = np.array([means[v] for v in names]) @ change
+    fit = solve_ols(variables, means={yname: means[yname], **dict(zip(names, x_means.tolist()))}, cov=own_cov, **given)
+    return _in_given_predictors(fit, change, means)
+
+
+def _covariances(centred: DataFrame, k: int, n: int) -> np.ndarray:
+    """Sample covariances of the centred columns d0 to d(k-1), in one pass."""
     sums = centred.agg(
         *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"s{i}_{j}") for i in range(k) for j in range(i, k)]
     ).first()
@@ -185,15 +227,39 @@ def fit_ols(
                 val = sums[f"s{i}_{j}"]
                 val = 0.0 if val is None or math.isnan(val) else float(val) / (n - 1)
                 cov[i, j] = cov[j, i] = val
-    return solve_ols(
-        variables,
-        n=n,
-        n_total=n_total,
-        means=means,
-        cov=cov,
-        expressions=exprs,
-        mins={v: row[f"lo{i}"] for i, v in enumerate(names)},
-        maxs={v: row[f"hi{i}"] for i, v in enumerate(names)},
+    return cov
+
+
+def unexplained_parts(cov: np.ndarray, means: Sequence[float]) -> dict[int, tuple[list[int], np.ndarray]]:
+    """The doubtful predictors, each with the clear ones before it and its weights on them."""
+    sd = np.sqrt(np.diag(cov)[1:])
+    clear: list[int] = []
+    doubtful = {}
+    for j in np.flatnonzero(sd > CONSTANT * np.abs(means)).tolist():
+        corr = cov[1:, 1:][np.ix_([*clear, j], [*clear, j])] / np.outer(sd[[*clear, j]], sd[[*clear, j]])
+        weights = np.linalg.solve(corr[:-1, :-1], corr[:-1, -1])
+        if 1.0 - corr[:-1, -1] @ weights < DOUBTFUL:
+            doubtful[j] = (list(clear), weights * sd[j] / sd[clear])
+        else:
+            clear.append(j)
+    return doubtful
+
+
+def _in_given_predictors(fit: OlsFit, change: np.ndarray, means: Mapping[str, float]) -> OlsFit:
+    """The fit on replaced predictors, restated for the predictors as they were given."""
+    names = fit.predictors
+    beta = change @ np.array([fit.coef[v] or 0.0 for v in names])
+    to_given = np.eye(len(names) + 1)
+    to_given[1:, 1:] = change
+    cov = to_given @ np.array([[fit.variance(a, b) for b in fit.terms] for a in fit.terms]) @ to_given.T
+    kept = [t for t in fit.terms if fit.coef[t] is not None]
+    coef = {v: float(b) if v in kept else None for v, b in zip(names, beta)}
+    place = {t: i for i, t in enumerate(fit.terms)}
+    return replace(
+        fit,
+        coef={**coef, INTERCEPT: fit.coef[INTERCEPT]},
+        cov={(a, b): float(cov[place[a], place[b]]) for a in kept for b in kept} if fit.cov else {},
+        means=dict(means),
     )
 
 
@@ -214,7 +280,7 @@ def solve_ols(
     # Scaled to correlations, so that predictors in very different units are solved equally well.
     # A constant may keep a trace of variance from rounding its mean; it counts as none.
     cov = np.array(cov)
-    flat = np.diag(cov) <= 1e-24 * np.array([means[v] for v in variables]) ** 2
+    flat = np.diag(cov) <= (CONSTANT * np.array([means[v] for v in variables])) ** 2
     flat[0] = False
     cov[flat, :] = cov[:, flat] = 0.0
     scale = np.sqrt(np.diag(cov)[1:])

@@ -22,18 +22,18 @@ def sort_nulls_last(df: DataFrame, keys: Sequence[str | Column], *, spread_ties:
     """Global ascending sort on ``keys`` with nulls last (binary string order).
 
     Spark range-partitions the rows on the sort keys and sorts every range in
-    parallel.  Rows that tie on all keys may come in any order, so by default
-    a unique per-row id is added as a last sort key: the sampled range bounds
-    can then cut a key holding a large share of the rows (or many identical
-    rows) across several partitions instead of sending it all to one task.
-    The id is derived from the input partitioning, so a retried task sees the
-    same values.
+    parallel.  Rows that tie on all keys are by default ordered by a hash of
+    their content, and equal rows by the input partition they came from.  The
+    sampled range bounds can then cut a key holding a large share of the rows
+    across several partitions instead of sending it all to one task.  Neither
+    depends on the order in which rows arrive, so a task that runs again sends
+    every row to the same range, and none is lost or doubled.
     """
     cols = [F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys]
     if not spread_ties:
         return df.orderBy(*cols)
-    tie = "_tie_breaker"
-    return df.withColumn(tie, F.monotonically_increasing_id()).orderBy(*cols, F.col(tie)).drop(tie)
+    ties = {"_content": F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), "_origin": F.spark_partition_id()}
+    return df.withColumns(ties).orderBy(*cols, *ties).drop(*ties)
 
 
 def top_k(

@@ -6,7 +6,9 @@ tables.  The streaming query
 1. reads new purchase files (``readStream``, optionally rate limited with
    ``max_files_per_trigger``),
 2. joins each micro-batch to the catalogue and the trips (stream-static left
-   joins; a side is broadcast only when its measured size allows),
+   joins; a side is broadcast only when its measured size allows, and a
+   catalogue beyond that is joined with the best-selling UPCs split over
+   several tasks),
 3. keeps, per (household, product group), additive partial sums in Spark's
    state store: spend sum, count of known prices, line count, rating sum,
 4. emits the groups that changed in each micro-batch (``update`` mode) and
@@ -20,7 +22,9 @@ folder.  Because every kept quantity is a sum, the result does not depend on
 the order or grouping in which lines arrive.
 
 The current table is the newest row of every group across the batch
-folders; :func:`current_category_expenses` finalises it with the same strict
+folders.  Every ``SNAPSHOT_EVERY`` batches the newest rows so far are written
+together to ``<output>/_snapshots``, and readers open only the latest snapshot
+and the batches after it.  :func:`current_category_expenses` finalises it with the same strict
 rules as the batch job (a missing price makes the spend missing), and
 :func:`current_index` derives the index from it.
 """
@@ -33,14 +37,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkit.operators.joins import fits_broadcast, left_join
+from panelkit.operators.joins import fits_broadcast, left_join, split_join, split_keys
 from panelkit.operators.spending import conspicuous_index, with_household_total
 from panelkit.plans.households import EXPENSES_COLUMNS
 from panelkit.plans.lines import PRODUCT_COLUMNS, PURCHASE_COLUMNS, TRIP_COLUMNS
 from panelkit.sources.schemas import PURCHASES
+from panelkit.sources.workspace import Workspace
 
 GROUP_KEYS = ["household_code", "product_group_descr"]
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_EVERY = 50
+UPDATE_SCHEMA = (
+    "household_code bigint, product_group_descr string, spend_sum double, spend_known bigint, n_lines bigint, "
+    "rating_sum double, batch_id bigint"
+)
 
 
 def stream_source_path(path: str) -> str:
@@ -70,13 +80,24 @@ def rated_line_stream(
     catalogue: DataFrame,
     trips: DataFrame,
     *,
+    past_lines: DataFrame,
     max_broadcast_bytes: int | None = None,
+    part_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Rated purchase lines with their household, for a streaming ``purchases``."""
+    """Rated purchase lines with their household, for a streaming ``purchases``.
+
+    ``past_lines`` is a table of lines that have arrived already.  A stream
+    can't be counted before it is joined, so a UPC with more than ``part_rows``
+    lines there is split in every batch.
+    """
     products = catalogue.select("upc", *PRODUCT_COLUMNS)
-    with_products = left_join(
-        purchases, products, "upc", broadcast_right=fits_broadcast(products, max_broadcast_bytes)
-    ).where(F.col("rating_avg").isNotNull())
+    if fits_broadcast(products, max_broadcast_bytes):
+        with_products = left_join(purchases, products, "upc", broadcast_right=True)
+    else:
+        # Saved, or every batch would count the past lines anew.
+        split = Workspace(purchases.sparkSession).save(split_keys(past_lines, "upc", part_rows=part_rows), "split_upcs")
+        with_products = split_join(purchases, products, "upc", split)
+    with_products = with_products.where(F.col("rating_avg").isNotNull())
     trip_side = trips.select("trip_code_uc", *TRIP_COLUMNS)
     return left_join(
         with_products, trip_side, "trip_code_uc", broadcast_right=fits_broadcast(trip_side, max_broadcast_bytes)
@@ -104,16 +125,28 @@ def start_category_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     max_broadcast_bytes: int | None = None,
+    part_rows: int = 1_000_000,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the streaming aggregation; pass the same folders to resume after a stop."""
     stream = read_purchase_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger)
-    sums = partial_category_sums(
-        rated_line_stream(stream, catalogue, trips, max_broadcast_bytes=max_broadcast_bytes)
+    lines = rated_line_stream(
+        stream,
+        catalogue,
+        trips,
+        past_lines=spark.read.schema(PURCHASES).parquet(purchases_path),
+        max_broadcast_bytes=max_broadcast_bytes,
+        part_rows=part_rows,
     )
+    sums = partial_category_sums(lines)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(output_dir, f"{BATCH_COLUMN}={batch_id}")
         batch.write.mode("overwrite").parquet(target)
+        if (batch_id + 1) % snapshot_every == 0:
+            # From the snapshot before this batch, so that a replayed batch never reads what it overwrites.
+            newest = current_partial_sums(batch.sparkSession, output_dir, before=batch_id)
+            newest.write.mode("overwrite").parquet(_snapshot_path(output_dir, batch_id))
 
     writer = (
         sums.writeStream.outputMode("update")
@@ -124,16 +157,33 @@ def start_category_stream(
     return writer.start()
 
 
-def current_partial_sums(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest emitted row of every (household, group) across batch folders.
+def _snapshot_path(output_dir: str, batch_id: int | str) -> str:
+    return os.path.join(output_dir, "_snapshots", f"upto={batch_id}")
+
+
+def latest_snapshot(spark: SparkSession, output_dir: str, *, before: int | None = None) -> int | None:
+    """The last batch that a completely written snapshot covers (of those below ``before``), if any."""
+    finished = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(_snapshot_path(output_dir, "*"), "_SUCCESS"))
+    files = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished) or []
+    covered = [int(f.getPath().getParent().getName().removeprefix("upto=")) for f in files]
+    return max((b for b in covered if before is None or b < before), default=None)
+
+
+def current_partial_sums(spark: SparkSession, output_dir: str, *, before: int | None = None) -> DataFrame:
+    """The newest emitted row of every (household, group).
 
-    A batch emits at most one row per group, so the row with the largest
-    batch id is unique.  ``max_by`` is aggregated partially inside each
-    partition, so a group updated by many batches costs one row per input
-    partition in the shuffle, not one per batch.
+    It is taken from the latest snapshot (of those below batch ``before``, if
+    given) and the batches after it.  A batch emits at most one row per group,
+    so the row with the largest batch id is unique.  ``max_by`` is aggregated
+    partially inside each partition, so a group updated by many batches costs
+    one row per input partition in the shuffle, not one per batch.
     """
-    updates = spark.read.parquet(output_dir)
+    updates = spark.read.schema(UPDATE_SCHEMA).parquet(output_dir)
     values = [c for c in updates.columns if c not in GROUP_KEYS and c != BATCH_COLUMN]
+    covered = latest_snapshot(spark, output_dir, before=before)
+    if covered is not None:
+        snapshot = spark.read.parquet(_snapshot_path(output_dir, covered)).withColumn(BATCH_COLUMN, F.lit(covered))
+        updates = updates.where(F.col(BATCH_COLUMN) > covered).unionByName(snapshot)
     newest = updates.groupBy(*GROUP_KEYS).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_newest")
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from panelkit.operators import audit
 from panelkit.operators.dedup import keep_first
 from panelkit.operators.density import histogram, kernel_density
-from panelkit.operators.joins import estimated_bytes, fits_broadcast, hot_keys, left_join, skew_safe_left_join
-from panelkit.operators.quantiles import approx_quantiles, exact_quantiles
+from panelkit.operators.joins import estimated_bytes, fits_broadcast, left_join, skew_safe_left_join, split_join, split_keys
+from panelkit.operators.quantiles import approx_quantiles, exact_quantiles, order_statistics
 from panelkit.operators.regression import coefficient_rows, fit_ols
 from panelkit.operators.scaling import standardize
 from panelkit.operators.spending import category_spend, conspicuous_index, with_household_total
@@ -49,7 +49,7 @@ def test_keep_first_follows_order_and_keeps_null_key(spark):
     assert got == sorted([("u1", 2), ("u2", 1), (None, 1)], key=str)
 
 
-@pytest.mark.parametrize("mode", ["broadcast", "hot_broadcast", "hot_salted", "plain"])
+@pytest.mark.parametrize("mode", ["broadcast", "just_too_large", "split", "plain"])
 def test_skew_safe_join_equals_plain_join(spark, mode):
     rnd = random.Random(7)
     # One key holds a third of the facts; others are spread; some keys and a null are unmatched.
@@ -60,18 +60,37 @@ def test_skew_safe_join_equals_plain_join(spark, mode):
     expected = sorted(_rows(left_join(fact, dim, "upc")), key=str)
     kwargs = {
         "broadcast": dict(),
-        "hot_broadcast": dict(max_broadcast_bytes=estimated_bytes(dim) - 1, hot_min_rows=50, hot_share=0.1),
-        "hot_salted": dict(max_broadcast_bytes=0, hot_min_rows=50, hot_share=0.1, salt_buckets=4),
-        "plain": dict(max_broadcast_bytes=0, hot_min_rows=10_000),
+        "just_too_large": dict(max_broadcast_bytes=estimated_bytes(dim) - 1, part_rows=50),
+        "split": dict(max_broadcast_bytes=0, part_rows=10),
+        "plain": dict(max_broadcast_bytes=0, part_rows=10_000),
     }[mode]
     got = sorted(_rows(skew_safe_left_join(fact, dim, "upc", **kwargs)), key=str)
     assert got == expected
 
 
-def test_hot_keys_bounded_by_share(spark):
-    fact = spark.createDataFrame([("a",)] * 50 + [("b",)] * 30 + [(str(i),) for i in range(20)], "k string")
-    assert sorted(hot_keys(fact, "k", min_share=0.25, min_rows=1)) == ["a", "b"]
-    assert hot_keys(fact, "k", min_share=0.6, min_rows=1) == []
+def test_keys_are_split_by_their_size(spark, monkeypatch):
+    fact = spark.createDataFrame([("a",)] * 50 + [(None,)] * 30 + [(str(i),) for i in range(20)], "k string")
+    assert sorted(_rows(split_keys(fact, "k", part_rows=20)), key=str) == [("a", 3), (None, 2)]
+    assert _rows(split_keys(fact, "k", part_rows=60)) == []
+    monkeypatch.setattr("panelkit.operators.joins.MOST_SPLIT_KEYS", 2)
+    assert _rows(split_keys(fact, "k", part_rows=1)) == []  # at most two keys: those above half of the rows
+
+
+def test_a_key_with_few_rows_in_a_thousand_is_spread_over_tasks(spark):
+    rows = [(f"k{i % 5000}", i) for i in range(100_000)] + [("hot", i) for i in range(200)]
+    fact = spark.createDataFrame(rows, "k string, i int").repartition(4)
+    dim = spark.createDataFrame([("hot", 1), ("k7", 2)], "k string, v int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = split_join(fact, dim, "k", split_keys(fact, "k", part_rows=50))
+        tasks = joined.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+        matched = joined.where("v IS NOT NULL").groupBy("k").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(tasks) > 1 and sum(r[1] for r in tasks) == 200
+    assert sorted(map(tuple, matched)) == [("hot", 200), ("k7", 20)]
 
 
 def test_fits_broadcast_measures(spark):
@@ -173,6 +192,29 @@ def test_exact_quantiles_with_values_on_bucket_edges(spark):
         assert qs == pytest.approx([_numpy_quantile(values, q) for q in probs], rel=1e-12, abs=1e-12)
 
 
+def test_quantiles_take_two_scans_however_many_are_asked_for(spark):
+    values = np.random.default_rng(4).lognormal(size=60_000).round(4)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    df = spark.createDataFrame([(float(v),) for v in values], "r double").mapInPandas(counted, "r double")
+    probs = [i / 20 for i in range(21)]
+    _, _, _, got = exact_quantiles(df, "r", probs, collect_limit=1000)
+    assert got == pytest.approx(np.quantile(values, probs).tolist(), rel=1e-12)
+    assert reads.value == 2 * len(values)
+
+
+def test_ranks_outside_their_bracket_are_still_found(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(500)], "x double")
+    wrong = [10.0, 20.0, 400.0, 410.0]
+    got = order_statistics(df, "x", [0, 15, 250, 499], n=500, vmin=0.0, vmax=499.0, marks=wrong, collect_limit=10)
+    assert got == {0: 0.0, 15: 15.0, 250: 250.0, 499: 499.0}
+
+
 def test_approx_quantiles_rank_error(spark):
     values = list(range(10_000))
     df = spark.createDataFrame([(float(v),) for v in values], "r double")
@@ -254,7 +296,7 @@ def test_skew_safe_join_with_hot_null_key(spark):
     fact = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int")
     dim = spark.createDataFrame([(None, "N"), ("a", "A")], "k string, v string")
     expected = sorted(_rows(left_join(fact, dim, "k")), key=str)
-    got = sorted(_rows(skew_safe_left_join(fact, dim, "k", max_broadcast_bytes=0, hot_min_rows=50, hot_share=0.5)), key=str)
+    got = sorted(_rows(skew_safe_left_join(fact, dim, "k", max_broadcast_bytes=0, part_rows=50)), key=str)
     assert got == expected
 
 
@@ -273,6 +315,15 @@ def test_sort_spreads_a_hot_key_over_partitions(spark):
     assert [r.t for r in sorted_df.collect()] == sorted(r[0] for r in rows)
 
 
+def test_tied_rows_keep_their_order_when_the_input_order_changes(spark):
+    rows = [(i % 3, f"v{i % 40}") for i in range(400)] + [(None, None)] * 5
+    forward = spark.createDataFrame(rows, "k int, v string")
+    backward = spark.createDataFrame(rows[::-1], "k int, v string").repartition(5)
+    got = _rows(sort_nulls_last(forward, ["k"]))
+    assert got == _rows(sort_nulls_last(backward, ["k"]))
+    assert sorted(got, key=str) == sorted(rows, key=str)
+
+
 def test_density_with_one_far_outlier(spark):
     values = np.append(np.random.default_rng(2).normal(10, 3, size=4000), 1e7)
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
@@ -297,6 +348,25 @@ def test_nearly_collinear_predictors_are_both_fitted(spark):
     assert fit.coef["both"] is None
 
 
+@pytest.mark.parametrize("gap", [1e-5, 1e-6])
+def test_predictors_a_millionth_apart_match_a_direct_solution(spark, gap):
+    rng = np.random.default_rng(8)
+    x1, x3 = 50 + rng.normal(size=400), rng.normal(size=400)
+    x2 = x1 + gap * rng.normal(size=400)
+    y = 3 + x1 + x2 - x3 + 1e-3 * rng.normal(size=400)
+    columns = {"x1": x1, "same": 2 * x1 + 1, "x2": x2, "x3": x3, "sum": x2 + x3, "y": y}
+    rows = [tuple(float(v) for v in r) for r in zip(*columns.values())]
+    df = spark.createDataFrame(rows, ", ".join(f"`{c}` double" for c in columns))
+    fit = fit_ols(df, "y", ["x1", "same", "x2", "x3", "sum"])
+    design = np.column_stack([np.ones(400), x1 - x1.mean(), x2 - x1, x3])  # the same model, well conditioned
+    b, rss, _, _ = np.linalg.lstsq(design, y, rcond=None)
+    errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * rss[0] / 396)
+    assert [fit.coef[t] for t in ("x1", "x2", "x3")] == pytest.approx([b[1] - b[2], b[2], b[3]], rel=1e-4)
+    assert fit.coef["same"] is None and fit.coef["sum"] is None and fit.df_residual == 396
+    assert [fit.std_error(t) for t in ("x2", "x3")] == pytest.approx(errors[2:].tolist(), rel=1e-4)
+    assert fit.rss == pytest.approx(rss[0], rel=1e-4)
+
+
 def test_density_grid_ends_exactly_at_the_maximum(spark):
     df = spark.createDataFrame([(0.1,), (0.7,), (2.3,), (0.3,)], "x double")
     xs = [r[1] for r in kernel_density(df, "x", points=512).orderBy("point").collect()]

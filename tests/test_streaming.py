@@ -17,6 +17,7 @@ from panelkit.sources.workspace import Workspace
 from panelkit.streaming.household_index import (
     current_category_expenses,
     current_index,
+    latest_snapshot,
     start_category_stream,
     stream_source_path,
 )
@@ -75,6 +76,31 @@ def test_stream_survives_restart_and_replay(spark, data_root, scratch_dir, order
     _close(_sorted(current_index(spark, output).collect()), _sorted(hh.household_index(expected).collect()))
 
 
+def test_large_upcs_are_split_and_old_batches_are_not_reopened(spark, data_root, scratch_dir):
+    run = PanelRun(spark, str(data_root / "odd"))
+    source, output = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "output")
+    run.panel.purchases().repartition(5).write.parquet(source)
+    start_category_stream(
+        spark,
+        source,
+        run.rated_catalogue,
+        run.panel.trips(),
+        checkpoint_dir=os.path.join(scratch_dir, "checkpoint"),
+        output_dir=output,
+        max_files_per_trigger=1,
+        max_broadcast_bytes=0,
+        part_rows=3,
+        snapshot_every=2,
+    ).awaitTermination()
+    assert latest_snapshot(spark, output) == 3 and latest_snapshot(spark, output, before=3) == 1
+    # The damage is made up for the test: reading one of these batches would fail.
+    for batch in range(4):
+        for path in glob.glob(os.path.join(output, f"batch_id={batch}", "*.parquet")):
+            with open(path, "wb"):
+                pass
+    _close(_sorted(current_category_expenses(spark, output).collect()), _sorted(run.category_expenses.collect()))
+
+
 def test_single_file_source_path(tmp_path):
     f = tmp_path / "purchases.parquet"
     f.write_bytes(b"")
