@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.vectors import is_finite_vector, matrix
@@ -127,7 +128,8 @@ def near_duplicates(
     their own and are returned once each.
     """
     workspace = workspace or Workspace(vectors.sparkSession)
-    plain = F.transform(F.col(vector), lambda x: x.cast("double"))
+    single = vectors.schema[vector].dataType == T.ArrayType(T.FloatType(), vectors.schema[vector].dataType.containsNull)
+    plain = F.col(vector) if single else F.transform(vector, lambda x: x.cast("double"))  # floats travel at half the size
     usable = is_finite_vector(vector) & F.exists(vector, lambda x: x != 0) & F.col("vec_id").isNotNull()
     rows = vectors.where(usable).select("vec_id", plain.alias("v"))
     distinct = rows.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
@@ -144,7 +146,7 @@ def near_duplicates(
                 visits = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32), flat)
                 yield pa.record_batch([*batch.columns, visits], names=["v", "id", "copies", "cells"])
 
-    columns = "v array<double>, id bigint, copies bigint"
+    columns = f"v array<{'float' if single else 'double'}>, id bigint, copies bigint"
     placed = workspace.save(distinct.mapInArrow(assign, f"{columns}, cells array<int>"), "placed-vectors")
     found = workspace.save(_meet(placed, threshold), "vector-links")
     groups = connected_components(found.where("id != least").select("id", "least"), workspace, "vector-groups")
@@ -172,15 +174,16 @@ def _meet(placed: DataFrame, threshold: float) -> DataFrame:
     one of them.  Links aren't listed: each tile returns the number of links of
     a vector and the least vector that the tile connects it with.
     """
-    home, row = F.col("cells")[0], F.struct("id", "copies", "v", "cells").alias("row")
-    visits = placed.select(F.explode("cells").alias("cell"), row)
-    load = visits.groupBy("cell").agg(F.count("*").alias("visiting"), F.count_if(F.col("row.cells")[0] == F.col("cell")).alias("stored"))
+    home = F.col("cells")[0]
+    visits = placed.select(F.explode("cells").alias("cell"), F.struct("id", "copies", "v", home.alias("home")).alias("row"))
+    load = visits.groupBy("cell").agg(F.count("*").alias("visiting"), F.count_if(F.col("row.home") == F.col("cell")).alias("stored"))
     tiles = lambda column: F.ceil(F.col(column) / TILE_VECTORS).cast("int")
     load = load.where("stored > 0").select("cell", tiles("visiting").alias("v_tiles"), tiles("stored").alias("s_tiles"))
     deal = lambda own: F.pmod(F.xxhash64("row.id"), F.col(own)).cast("int")
     every = lambda other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))
     visiting = visits.join(load, "cell").select("cell", deal("v_tiles").alias("a"), every("s_tiles").alias("b"), "row.*")
-    stored = placed.select(home.alias("cell"), row).join(load, "cell").select("cell", every("v_tiles").alias("a"), deal("s_tiles").alias("b"), "row.*")
+    stored = placed.select(home.alias("cell"), F.struct("id", "copies", "v", "cells").alias("row")).join(load, "cell")
+    stored = stored.select("cell", every("v_tiles").alias("a"), deal("s_tiles").alias("b"), "row.*")
 
     def verify(left: pa.Table, right: pa.Table) -> pa.Table:
         out = [np.zeros(0, np.int64)] * 3
@@ -188,9 +191,9 @@ def _meet(placed: DataFrame, threshold: float) -> DataFrame:
             x_id, y_id = left["id"].to_numpy(), right["id"].to_numpy()
             x, y = _unit(matrix(left["v"])), _unit(matrix(right["v"]))
             i, j = np.nonzero(x @ y.T >= threshold)
-            x_cells, y_cells = matrix(left["cells"]), matrix(right["cells"])
+            x_home, y_cells = left["home"].to_numpy(), matrix(right["cells"])
             # The same two also meet in the home of x if y visits it; the smaller id then counts.
-            both = (y_cells[j] == x_cells[i, :1]).any(axis=1)
+            both = (y_cells[j] == x_home[i, None]).any(axis=1)
             once = (x_id[i] != y_id[j]) & (~both | (x_id[i] < y_id[j]))
             i, j = i[once], j[once]
             ids, place = np.unique(np.concatenate([x_id, y_id]), return_inverse=True)
