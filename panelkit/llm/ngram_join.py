@@ -19,8 +19,11 @@ Each remaining pair is verified once, on the whole texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,8 @@ PIVOTS = 8
 #: which are the same for all keys of one of PIVOT_DRAWS draws.
 MORE_PIVOTS = 4
 PIVOT_DRAWS = 8
+#: Documents of a key and size band that one task compares with the others; more are split.
+TILE_DOCUMENTS = 1_000
 
 _COUNT_WINDOW = 1 << 20
 _START_BITS = 22
@@ -304,10 +309,19 @@ def _pairs_between_groups(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs that share a key, lie in different groups so far and pass the filters.
 
     Within a key, the rows of its largest group are only compared with the rows
-    outside of it, so a large group of near copies costs nothing by itself.
+    outside of it, so a large group of near copies costs nothing by itself.  Pages
+    of one template may share a key without being similar: documents meet only
+    if their sizes lie in the same or neighbouring bands, and those of a large
+    band are dealt over several tasks.
     """
-    x, y = rows.where("component != largest").alias("x"), rows.alias("y")
-    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+    band = F.floor(F.log("n_ngrams") / math.log(1.001 / threshold)).cast("int")  # similar sizes are less than a band apart
+    x = rows.where("component != largest").withColumn("band", band)
+    tiles = x.groupBy("key", "band").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).cast("int").alias("tiles"))
+    x = x.join(tiles, ["key", "band"]).withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")).alias("x")
+    y = rows.withColumn("band", F.explode(F.array(band - 1, band, band + 1))).join(tiles, ["key", "band"])
+    y = y.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("y")
+    together = reduce(and_, (F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("key", "band", "tile")))
+    apart = together & (F.col("x.component") != F.col("y.component"))
     once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id"))
     small, large = F.least("x.n_ngrams", "y.n_ngrams"), F.greatest("x.n_ngrams", "y.n_ngrams")
     enough = _enough_left(F.col("x.n_ngrams"), F.col("x.place"), F.col("y.n_ngrams"), F.col("y.place"), threshold)

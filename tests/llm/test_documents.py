@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -87,6 +88,24 @@ def test_no_pair_of_texts_is_compared_twice(spark, odd_texts, monkeypatch):
     assert len(pairs) == len(set(pairs)) > 0 and all(a < b for a, b in pairs)
 
 
+@pytest.mark.parametrize("tile", [1_000, 7])
+def test_documents_that_share_a_frequent_key_meet_once(spark, monkeypatch, tile):
+    """Made-up holders of one key: many sizes, some exactly at the threshold, in groups of their own but for the first 50."""
+    monkeypatch.setattr(join, "TILE_DOCUMENTS", tile)
+    rng, bar = random.Random(8), Fraction(4, 5)
+    sizes = [rng.choice([1, 4, 5, 64, 80, 100, 125, rng.randrange(1, 400)]) for _ in range(300)]
+    rows = [(9, i, n, rng.randrange(1 + n // 5), max(0, i - 49), 0) for i, n in enumerate(sizes)]
+    table = spark.createDataFrame(rows, "key bigint, doc_id bigint, n_ngrams bigint, place int, component bigint, largest bigint")
+    found = [tuple(r) for r in join._pairs_between_groups(table, bar).collect()]
+    expected = set()
+    for _, i, n, at, group, _ in rows:
+        for _, j, m, by, other, _ in rows[:i]:
+            shared = min(n - at, m - by)
+            if group != other and min(n, m) >= bar * max(n, m) and shared >= bar * (n + m - shared):
+                expected.add((j, i))
+    assert len(found) == len(expected) > 1_000 and set(found) == expected
+
+
 def test_ngram_join_on_corpus_rows(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     rows = sorted(docs.select("doc_id", "text").collect())
