@@ -48,9 +48,14 @@ PIVOT_DRAWS = 8
 #: Documents of a key and size band that one task compares with the others; more are split.
 TILE_DOCUMENTS = 1_000
 
+#: Pairs whose spreads are compared in one step.
+SPREADS_AT_ONCE = 1_000
+
 _COUNT_WINDOW = 1 << 20
 _START_BITS = 22
 _START_SHIFT = np.uint64(64 - _START_BITS)
+#: A set's size, and its n-grams counted by the first byte of their hash: in one byte each, in units of 2^shift.
+_SPREAD = np.dtype([("n", "<i8"), ("shift", "u1"), ("counts", "u1", 256)])
 _SIGNATURE = "doc_id bigint, n_ngrams bigint, print_a bigint, print_b bigint, prefix array<bigint>, n_cold int, spread binary"
 
 
@@ -98,10 +103,25 @@ def frequent_ngrams(docs: DataFrame, size: int, limit: int = FREQUENT_NGRAMS) ->
     return ngrams[order], counts[order]
 
 
+def _spread(grams: np.ndarray) -> bytes:
+    """How a set's n-grams are spread over the hash range; large counts are rounded up."""
+    counts, shift = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256), 0
+    while counts.max() > 255 << shift:
+        shift += 1
+    return np.array([(len(grams), shift, -(-counts >> shift))], _SPREAD).tobytes()
+
+
+def _may_be_similar(x: np.ndarray, y: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Suffix filter: two sets share at most the smaller count of each part of the hash range."""
+    a, b = (s["counts"].astype(np.int64) << s["shift"][:, None] for s in (x, y))
+    most = np.minimum(a, b).sum(axis=1)
+    return most * (threshold.numerator + threshold.denominator) >= (x["n"] + y["n"]) * threshold.numerator
+
+
 def _signatures(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """Per document: the size and a 128-bit fingerprint of its set, the prefix, rare-first, and the spread.
 
-    The spread counts the set's n-grams by the first byte of their hash.
+    The spread tells roughly how many n-grams two sets can share.
     """
     frequent, counts = frequent_ngrams(docs, size)
 
@@ -123,7 +143,7 @@ def _signatures(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
                 grams = text_ngrams(words, size)
                 n = len(grams)
                 prints.append((mix(grams).sum(dtype=np.uint64), mix(~grams).sum(dtype=np.uint64)))
-                spreads.append(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256).astype("<u4").tobytes())
+                spreads.append(_spread(grams))
                 seen = times_seen(grams, starts)
                 if seen.any():
                     order = np.argsort(seen, kind="stable")
@@ -176,12 +196,11 @@ def _similar(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, size: int, t
         return _ceil(Fraction(threshold.numerator * n, threshold.numerator + threshold.denominator))
 
     def prefer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Suffix filter: two sets share at most the smaller count of each part of the hash range."""
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, 256) for c in (2, 3))
-            most, n = np.minimum(x, y).sum(axis=1), x.sum(axis=1) + y.sum(axis=1)
-            keep = most * (threshold.numerator + threshold.denominator) >= n * threshold.numerator
-            yield batch.select([0, 1]).filter(pa.array(keep))
+            for start in range(0, len(batch), SPREADS_AT_ONCE):
+                part = batch.slice(start, SPREADS_AT_ONCE)
+                x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), _SPREAD) for c in (2, 3))
+                yield part.select([0, 1]).filter(pa.array(_may_be_similar(x, y, threshold)))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -106,6 +106,20 @@ def test_documents_that_share_a_frequent_key_meet_once(spark, monkeypatch, tile)
     assert len(found) == len(expected) > 1_000 and set(found) == expected
 
 
+def test_spreads_never_rule_out_similar_sets():
+    """Made-up sets of hashes that share exactly eight ninths of their mean size, small and large, even and crowded."""
+    rng, bar = np.random.default_rng(2), Fraction(4, 5)
+    for size, top in [(9, 64), (900, 64), (900, 50), (900_000, 64), (900_000, 57)]:
+        pool = np.unique(rng.integers(0, 2**top, size * 4 // 3, np.uint64, endpoint=False) if top < 64 else rng.integers(0, 2**64 - 1, size * 4 // 3, np.uint64))
+        rng.shuffle(pool)
+        ninth = size // 9
+        x, y, far = pool[:size], pool[ninth : size + ninth], pool[size // 3 : size // 3 + size]
+        a, b, c = (np.frombuffer(join._spread(s), join._SPREAD) for s in (x, y, far))
+        assert a["n"] == size and join._may_be_similar(a, b, bar)
+        if (size, top) == (900, 64):
+            assert not join._may_be_similar(a, c, bar)
+
+
 def test_ngram_join_on_corpus_rows(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     rows = sorted(docs.select("doc_id", "text").collect())
