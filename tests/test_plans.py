@@ -5,7 +5,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
+from panelkit.jobs import models
 from panelkit.plans import households as hh
+from panelkit.plans import lines as ln
 from panelkit.plans.pipeline import PanelRun
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -58,3 +62,35 @@ def test_department_index_shuffles_twice(spark):
     # one on (household, department) shared by the window and the final grouping.
     assert tree.count("Exchange") == 2
     assert "partial_sum" in plan
+
+
+def test_results_of_product_classes_equal_those_of_whole_lines(spark, data_root):
+    run = PanelRun(spark, str(data_root / "odd"), max_broadcast_bytes=0)
+    sums = run.workspace.save(run.class_spend, "sums")
+    _, classes = run.product_classes
+    lines = ln.rated_purchase_lines(
+        run.panel.purchases(), run.rated_catalogue, run.panel.trips(), product_columns=ln.CLASS_COLUMNS
+    )
+    for got, expected in (
+        (hh.category_expenses_of_classes(sums, classes), hh.household_category_expenses(lines)),
+        (hh.department_index_of_classes(sums, classes), hh.department_index(lines)),
+    ):
+        assert got.columns == expected.columns
+        keys = [c for c, kind in got.dtypes if kind != "double"]
+        found, wanted = (sorted(df.collect(), key=lambda r: str([r[c] for c in keys])) for df in (got, expected))
+        assert len(found) == len(wanted)
+        for x, y in zip(found, wanted):
+            assert all(u == v if u is None or isinstance(u, str) else u == pytest.approx(v) for u, v in zip(x, y)), (x, y)
+
+
+def test_department_effects_join_the_lines_once(spark, data_root, monkeypatch):
+    joined = []
+    monkeypatch.setattr(ln, "attach_trips", lambda *a, f=ln.attach_trips, **k: joined.append("whole") or f(*a, **k))
+    monkeypatch.setattr(ln, "classed_lines", lambda *a, f=ln.classed_lines, **k: joined.append("classed") or f(*a, **k))
+    models.gini_effect_by_department(spark, str(data_root / "sf0.001"))
+    assert joined == ["classed"]
+
+
+def test_shuffled_lines_carry_no_product_texts(spark, data_root):
+    lines = PanelRun(spark, str(data_root / "sf0.001")).classed_lines
+    assert lines.dtypes == [("household_code", "bigint"), ("class_id", "bigint"), ("total_price_paid", "double")]
