@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.jobs.sql_stages import RATED_CATALOGUE, RATED_LINES, with_stages
 from panelkit.operators import audit
-from panelkit.operators.summaries import group_size_stats, sort_nulls_last, strict_stats
+from panelkit.operators.summaries import group_size_stats, sort_nulls_last, sort_then_look_up, strict_stats
 from panelkit.plans import lines as ln
 from panelkit.plans.pipeline import PanelRun
 from panelkit.sources.panel import load_panel
@@ -62,11 +62,19 @@ def rated_lines_by_household(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated purchase lines ordered by household, then trip (nulls last).
 
     The lines are saved first: a sort reads its input twice, to find the range
-    bounds and to sort, and would otherwise run the joins twice.
+    bounds and to sort, and would otherwise run the joins twice.  Until they are
+    in place they carry numbers for their brand and for their module's names and ratings.
     """
     run = PanelRun(spark, data_dir)
-    lines = run.workspace.save(run.rated_lines, "rated_lines")
-    return sort_nulls_last(lines, ["household_code", "trip_code_uc"])
+    products = run.rated_catalogue.select("upc", *ln.PRODUCT_COLUMNS)
+    products, brands = ln.number_values(products, ["brand_descr"], "brand_id", run.workspace)
+    module = [c for c in ln.PRODUCT_COLUMNS if c != "brand_descr"]
+    products, modules = ln.number_values(products, module, "module_id", run.workspace)
+    lines = ln.purchases_with_products(run.panel.purchases(), products, product_columns=["brand_id", "module_id"])
+    lines = ln.attach_trips(lines.where("module_id IS NOT NULL"), run.panel.trips())
+    lines = run.workspace.save(lines, "rated_lines")
+    ordered = sort_then_look_up(lines, ["household_code", "trip_code_uc"], {"brand_id": brands, "module_id": modules})
+    return ordered.select(*ln.RATED_LINE_COLUMNS)
 
 
 RATED_LINES_BY_HOUSEHOLD_SQL = with_stages(

@@ -17,7 +17,7 @@ from panelkit.operators.quantiles import approx_quantiles, exact_quantiles, orde
 from panelkit.operators.regression import coefficient_rows, fit_ols
 from panelkit.operators.scaling import standardize
 from panelkit.operators.spending import category_spend, conspicuous_index, with_household_total
-from panelkit.operators.summaries import group_size_stats, sort_nulls_last, strict_column_summary, top_k
+from panelkit.operators.summaries import group_size_stats, sort_nulls_last, sort_then_look_up, strict_column_summary, top_k
 
 
 def _rows(df, *order):
@@ -379,3 +379,19 @@ def test_histogram_edges_keep_to_a_boundary(spark):
     edges = [r.xmin for r in rows] + [rows[-1].xmax]
     assert edges[0] <= 3 < edges[1] and edges[-2] < 12 <= edges[-1] and sum(r["count"] for r in rows) == 5
     assert all(abs(e - 0.25 - round(e - 0.25)) < 1e-9 for e in edges)
+
+
+@pytest.mark.parametrize("bound", ["10485760b", "-1"])
+def test_sorted_rows_get_their_texts_in_place(spark, bound):
+    names = spark.createDataFrame([(0, None), (1, "a"), (2, "b")], "number bigint, name string")
+    rows = spark.range(300).select((F.col("id") % 7).alias("k"), (F.col("id") % 3).alias("number"), "id").repartition(5)
+    rows = rows.withColumn("k", F.when(F.col("k") > 0, F.col("k")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+    try:
+        got = sort_then_look_up(rows, ["k"], {"number": names}).select("k", "id", "name").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [r.k for r in got] == sorted((r.k for r in got), key=lambda k: (k is None, k or 0))
+    assert sorted(r.id for r in got) == list(range(300))
+    assert all(r.name == (None, "a", "b")[r.id % 3] for r in got)

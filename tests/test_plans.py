@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from panelkit.jobs import models
+from panelkit.jobs import models, purchases
 from panelkit.plans import households as hh
 from panelkit.plans import lines as ln
 from panelkit.plans.pipeline import PanelRun
@@ -94,3 +94,9 @@ def test_department_effects_join_the_lines_once(spark, data_root, monkeypatch):
 def test_shuffled_lines_carry_no_product_texts(spark, data_root):
     lines = PanelRun(spark, str(data_root / "sf0.001")).classed_lines
     assert lines.dtypes == [("household_code", "bigint"), ("class_id", "bigint"), ("total_price_paid", "double")]
+
+
+def test_sorted_lines_get_their_product_texts_in_place(spark, data_root):
+    ordered = _plan(purchases.rated_lines_by_household(spark, str(data_root / "sf0.001")))
+    exchange = next(part for part in ordered.split("\n\n") if "rangepartitioning" in part)
+    assert "module_id" in exchange and "product_module_descr" not in exchange
