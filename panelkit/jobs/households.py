@@ -99,13 +99,14 @@ def household_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     aggregating both sides and joining them.
     """
     run = PanelRun(spark, data_dir)
+    run.classed_lines = run.workspace.save(run.classed_lines, "classed_lines")  # read by both sides
     saved = run.category_expenses.select(
         "household_code",
         F.col("total_annual_spend").alias("_saved"),
         F.lit(None).cast("double").alias("_price"),
         F.lit(True).alias("_is_saved"),
     )
-    lines = run.rated_lines.select(
+    lines = run.classed_lines.select(
         "household_code",
         F.lit(None).cast("double").alias("_saved"),
         F.col("total_price_paid").alias("_price"),
