@@ -92,16 +92,50 @@ RATING_WORKLIST_SQL = with_stages(
 )
 
 
+def _line_stages(run: PanelRun) -> DataFrame:
+    """Sums of all purchase lines per household, product class and the last stage (1 to 4) that the line itself reaches.
+
+    A UPC with two ratings and a trip listed twice repeat a line in the index,
+    but not in the report.  ``once`` marks the rows in which each line occurs
+    once; their ``lines`` and ``spend`` are the report's, and the other sums, as of
+    :func:`line_sums`, are the index's.
+    """
+    classes = run.product_classes[0].withColumn("nth", F.row_number().over(Window.partitionBy("upc").orderBy("class_id")))
+    upcs = run.panel.products().select("upc").distinct().join(classes, "upc", "left").select(
+        "upc", "class_id", F.when(F.col("class_id").isNotNull(), 3).otherwise(2).alias("of_upc"), (F.coalesce("nth", F.lit(1)) == 1).alias("first_upc")
+    )
+    upcs = run.workspace.save(upcs, "upc_stages")
+    visits = run.panel.trips().groupBy("trip_code_uc", "household_code").agg(F.count("*").alias("copies"))
+    first = F.row_number().over(Window.partitionBy("trip_code_uc").orderBy(F.col("household_code").asc_nulls_last())) == 1
+    visits = visits.withColumn("first_trip", first)
+
+    lines = skew_safe_left_join(run.panel.purchases().select("upc", "trip_code_uc", "total_price_paid"), upcs, "upc").drop("upc")
+    lines = lines.join(visits, "trip_code_uc", "left")
+    of_upc, copies, price = F.coalesce("of_upc", F.lit(1)), F.coalesce("copies", F.lit(1)), F.col("total_price_paid")
+    return lines.groupBy(
+        "household_code",
+        "class_id",
+        F.when((of_upc == 3) & F.col("copies").isNotNull(), 4).otherwise(of_upc).alias("reached"),
+        (F.coalesce("first_upc", F.lit(True)) & F.coalesce("first_trip", F.lit(True))).alias("once"),
+    ).agg(
+        F.count("*").alias("lines"),
+        F.sum(price).alias("spend"),
+        F.sum(price * copies).alias("spend_sum"),
+        F.sum(F.when(price.isNotNull(), copies).otherwise(0)).alias("spend_known"),
+        F.sum(copies).alias("n_lines"),
+    )
+
+
 def sample_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, spend and households that survive each step from the raw purchases to the additive model.
 
     Every line gets the last stage that it reaches.  Lines are summed by
-    household and stage, and the stages are then added up from the end.
+    household, product class and stage; the index and the report are both made
+    from these sums, so the lines are joined once.
     """
     run = PanelRun(spark, data_dir)
-    rated = run.rated_catalogue.select("upc").distinct().withColumn("rated", F.lit(True))
-    listed = run.panel.products().select("upc").distinct().join(rated, "upc", "left")
-    upcs = run.workspace.save(listed.select("upc", F.when(F.col("rated"), 3).otherwise(2).alias("reached")), "upc_stages")
+    line_stages = run.workspace.save(_line_stages(run), "line_stages")
+    run.class_spend = line_stages.where("class_id IS NOT NULL AND reached >= 3")
 
     used = F.lit(True)
     for column in (models.RESPONSE, *models.ADDITIVE_PREDICTORS):
@@ -122,12 +156,9 @@ def sample_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
-    lines = skew_safe_left_join(run.panel.purchases().select("upc", "trip_code_uc", "total_price_paid"), upcs, "upc")
-    with_trip = lines.join(_trip_households(run.panel.trips()), "trip_code_uc", "left")
-    reached = F.coalesce("reached", F.lit(1))
-    sums = with_trip.groupBy(
-        "household_code", F.when((reached == 3) & F.col("known"), 4).otherwise(reached).alias("reached")
-    ).agg(F.count("*").alias("lines"), F.coalesce(F.sum("total_price_paid"), F.lit(0.0)).alias("spend"))
+    sums = line_stages.where("once").groupBy("household_code", "reached").agg(
+        F.sum("lines").alias("lines"), F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend")
+    )
     last = F.when(F.col("reached") == 4, F.coalesce("household_stage", F.lit(4))).otherwise(F.col("reached"))
     by_household = (
         sums.join(households, "household_code", "left")

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from panelkit.jobs import households, models, purchases
+from panelkit.jobs import coverage, households, models, purchases
 from panelkit.plans import households as hh
 from panelkit.plans import lines as ln
 from panelkit.plans.pipeline import PanelRun
@@ -102,6 +102,6 @@ def test_sorted_lines_get_their_product_texts_in_place(spark, data_root):
     assert "module_id" in exchange and "product_module_descr" not in exchange
 
 
-@pytest.mark.parametrize("job", [households.household_total_reconciliation])
+@pytest.mark.parametrize("job", [households.household_total_reconciliation, coverage.sample_flow_report])
 def test_reports_beside_the_index_do_not_join_the_lines_again(spark, data_root, job):
     assert "purchases.parquet" not in _plan(job(spark, str(data_root / "sf0.001")))
