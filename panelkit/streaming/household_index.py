@@ -5,27 +5,25 @@ tables.  The streaming query
 
 1. reads new purchase files (``readStream``, optionally rate limited with
    ``max_files_per_trigger``),
-2. joins each micro-batch to the catalogue and the trips (stream-static left
-   joins; a side is broadcast only when its measured size allows, and a
-   catalogue beyond that is joined with the best-selling UPCs split over
-   several tasks),
-3. keeps, per (household, product group), additive partial sums in Spark's
-   state store: spend sum, count of known prices, line count, rating sum,
-4. emits the groups that changed in each micro-batch (``update`` mode) and
-   writes them with ``foreachBatch`` to ``<output>/batch_id=<id>``,
-   overwriting that folder if the batch is replayed.
-
-The checkpoint folder records which files were consumed, the state and the
-last committed batch, so a stop and restart neither loses nor double-counts
-lines: an unfinished batch is replayed with the same id and rewrites its own
-folder.  Because every kept quantity is a sum, the result does not depend on
-the order or grouping in which lines arrive.
-
-The current table is the newest row of every group across the batch
-folders.  Every ``SNAPSHOT_EVERY`` batches the newest rows so far are written
-together to ``<output>/_snapshots``, and readers open only the latest snapshot
-and the batches after it.  :func:`current_category_expenses` finalises it with the same strict
-rules as the batch job (a missing price makes the spend missing), and
+2. joins each micro-batch to the catalogue and the trips, as the batch job joins
+   all lines (a side is broadcast only when its measured size allows, and the
+   best-selling UPCs of a batch are split over several tasks),
+3. sums the batch's lines per household and product class: spend, count of
+   known prices, line count, rating sum,
+4. writes these sums to ``<output>/batch_id=<id>``, overwriting that folder if
+   the batch is replayed.
+
+The checkpoint folder records which files were consumed and the last committed
+batch, so a stop and restart neither loses nor double-counts lines: an
+unfinished batch is replayed with the same id and rewrites its own folder.
+Every kept quantity is a sum, so the batches add up to the same result in any
+order and grouping of the lines, and no state is held between them.
+
+The current table is the sum over the batch folders.  Every ``SNAPSHOT_EVERY``
+batches the sums so far are written together to ``<output>/_snapshots``, and
+readers open only the latest snapshot and the batches after it.
+:func:`current_category_expenses` finalises it with the same strict rules as
+the batch job (a missing price makes the spend missing), and
 :func:`current_index` derives the index from it.
 """
 
@@ -37,14 +35,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkit.operators.joins import fits_broadcast, left_join, split_join, split_keys
-from panelkit.operators.spending import conspicuous_index, with_household_total
+from panelkit.operators.joins import lookup_join
+from panelkit.operators.spending import conspicuous_index, line_sums, with_household_total
 from panelkit.plans.households import EXPENSES_COLUMNS
-from panelkit.plans.lines import PRODUCT_COLUMNS, PURCHASE_COLUMNS, TRIP_COLUMNS
+from panelkit.plans.lines import CLASS_COLUMNS, PURCHASE_COLUMNS, classed_lines, number_values
 from panelkit.sources.schemas import PURCHASES
 from panelkit.sources.workspace import Workspace
 
 GROUP_KEYS = ["household_code", "product_group_descr"]
+SUMS = ["spend_sum", "spend_known", "n_lines", "rating_sum"]
 BATCH_COLUMN = "batch_id"
 SNAPSHOT_EVERY = 50
 UPDATE_SCHEMA = (
@@ -75,45 +74,6 @@ def read_purchase_stream(
     return reader.parquet(stream_source_path(path)).select(*PURCHASE_COLUMNS)
 
 
-def rated_line_stream(
-    purchases: DataFrame,
-    catalogue: DataFrame,
-    trips: DataFrame,
-    *,
-    past_lines: DataFrame,
-    max_broadcast_bytes: int | None = None,
-    part_rows: int = 1_000_000,
-) -> DataFrame:
-    """Rated purchase lines with their household, for a streaming ``purchases``.
-
-    ``past_lines`` is a table of lines that have arrived already.  A stream
-    can't be counted before it is joined, so a UPC with more than ``part_rows``
-    lines there is split in every batch.
-    """
-    products = catalogue.select("upc", *PRODUCT_COLUMNS)
-    if fits_broadcast(products, max_broadcast_bytes):
-        with_products = left_join(purchases, products, "upc", broadcast_right=True)
-    else:
-        # Saved, or every batch would count the past lines anew.
-        split = Workspace(purchases.sparkSession).save(split_keys(past_lines, "upc", part_rows=part_rows), "split_upcs")
-        with_products = split_join(purchases, products, "upc", split)
-    with_products = with_products.where(F.col("rating_avg").isNotNull())
-    trip_side = trips.select("trip_code_uc", *TRIP_COLUMNS)
-    return left_join(
-        with_products, trip_side, "trip_code_uc", broadcast_right=fits_broadcast(trip_side, max_broadcast_bytes)
-    )
-
-
-def partial_category_sums(lines: DataFrame) -> DataFrame:
-    """Additive state per (household, group): everything the final table needs."""
-    return lines.groupBy(*GROUP_KEYS).agg(
-        F.sum("total_price_paid").alias("spend_sum"),
-        F.count("total_price_paid").alias("spend_known"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum("rating_avg").alias("rating_sum"),
-    )
-
-
 def start_category_stream(
     spark: SparkSession,
     purchases_path: str,
@@ -129,30 +89,23 @@ def start_category_stream(
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the streaming aggregation; pass the same folders to resume after a stop."""
+    state = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(checkpoint_dir, "state"))
+    if state.getFileSystem(spark._jsc.hadoopConfiguration()).exists(state):
+        raise ValueError(f"{checkpoint_dir} belongs to a stream that kept running totals; start anew in other folders")
     stream = read_purchase_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger)
-    lines = rated_line_stream(
-        stream,
-        catalogue,
-        trips,
-        past_lines=spark.read.schema(PURCHASES).parquet(purchases_path),
-        max_broadcast_bytes=max_broadcast_bytes,
-        part_rows=part_rows,
-    )
-    sums = partial_category_sums(lines)
+    upcs, classes = number_values(catalogue.select("upc", *CLASS_COLUMNS), CLASS_COLUMNS, "class_id", Workspace(spark))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(output_dir, f"{BATCH_COLUMN}={batch_id}")
-        batch.write.mode("overwrite").parquet(target)
+        lines = classed_lines(batch, upcs, trips, max_broadcast_bytes=max_broadcast_bytes, part_rows=part_rows)
+        sums = lookup_join(line_sums(lines, "household_code", "class_id"), classes, "class_id")
+        sums = sums.withColumn("rating_sum", F.col("rating_avg") * F.col("n_lines")).select(*GROUP_KEYS, *SUMS)
+        sums.write.mode("overwrite").parquet(os.path.join(output_dir, f"{BATCH_COLUMN}={batch_id}"))
         if (batch_id + 1) % snapshot_every == 0:
             # From the snapshot before this batch, so that a replayed batch never reads what it overwrites.
-            newest = current_partial_sums(batch.sparkSession, output_dir, before=batch_id)
-            newest.write.mode("overwrite").parquet(_snapshot_path(output_dir, batch_id))
+            so_far = current_sums(spark, output_dir, before=batch_id)
+            so_far.write.mode("overwrite").parquet(_snapshot_path(output_dir, batch_id))
 
-    writer = (
-        sums.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch)
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -169,30 +122,26 @@ def latest_snapshot(spark: SparkSession, output_dir: str, *, before: int | None
     return max((b for b in covered if before is None or b < before), default=None)
 
 
-def current_partial_sums(spark: SparkSession, output_dir: str, *, before: int | None = None) -> DataFrame:
-    """The newest emitted row of every (household, group).
+def current_sums(spark: SparkSession, output_dir: str, *, before: int | None = None) -> DataFrame:
+    """The sums of every (household, group) over all batches.
 
-    It is taken from the latest snapshot (of those below batch ``before``, if
-    given) and the batches after it.  A batch emits at most one row per group,
-    so the row with the largest batch id is unique.  ``max_by`` is aggregated
-    partially inside each partition, so a group updated by many batches costs
-    one row per input partition in the shuffle, not one per batch.
+    They are taken from the latest snapshot (of those below batch ``before``, if
+    given) and the batches after it.  A household has a few rows a batch at most,
+    so each is gathered in one task, and its total needs no further shuffle.
     """
     updates = spark.read.schema(UPDATE_SCHEMA).parquet(output_dir)
-    values = [c for c in updates.columns if c not in GROUP_KEYS and c != BATCH_COLUMN]
     covered = latest_snapshot(spark, output_dir, before=before)
     if covered is not None:
-        snapshot = spark.read.parquet(_snapshot_path(output_dir, covered)).withColumn(BATCH_COLUMN, F.lit(covered))
-        updates = updates.where(F.col(BATCH_COLUMN) > covered).unionByName(snapshot)
-    newest = updates.groupBy(*GROUP_KEYS).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_newest")
-    )
-    return newest.select(*GROUP_KEYS, *[F.col("_newest")[c].alias(c) for c in values])
+        updates = updates.where(F.col(BATCH_COLUMN) > covered)
+    updates = updates.drop(BATCH_COLUMN)
+    if covered is not None:
+        updates = updates.unionByName(spark.read.parquet(_snapshot_path(output_dir, covered)))
+    return updates.repartition("household_code").groupBy(*GROUP_KEYS).agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
 def current_category_expenses(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The category expenses table from the stream's current state."""
-    sums = current_partial_sums(spark, output_dir)
+    """The category expenses table from the stream's sums so far."""
+    sums = current_sums(spark, output_dir)
     spend = F.when(F.col("spend_known") == F.col("n_lines"), F.coalesce(F.col("spend_sum"), F.lit(0.0)))
     category = sums.select(
         *GROUP_KEYS,
@@ -203,5 +152,5 @@ def current_category_expenses(spark: SparkSession, output_dir: str) -> DataFrame
 
 
 def current_index(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The household index from the stream's current state."""
+    """The household index from the stream's sums so far."""
     return conspicuous_index(current_category_expenses(spark, output_dir))

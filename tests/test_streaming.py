@@ -69,6 +69,7 @@ def test_stream_survives_restart_and_replay(spark, data_root, scratch_dir, order
         shutil.copy(p, source)
     run_stream()  # restart: only the new files are read
     run_stream()  # replay with nothing new: no change
+    assert not os.path.exists(os.path.join(checkpoint, "state"))  # which would grow with the panel
 
     batch_lines = ln.rated_purchase_lines(spark.read.parquet(staging), run.rated_catalogue, run.panel.trips())
     expected = hh.household_category_expenses(batch_lines)
@@ -125,3 +126,12 @@ def test_a_named_stream_goes_on_where_it_stopped(spark, data_root, scratch_dir):
     batches = glob.glob(os.path.join(Workspace(spark, run_id=name).path, "index_stream", "updates", "*"))
     assert len([b for b in batches if os.path.isdir(b)]) == 2
     _close(_sorted(table.collect()), _sorted(PanelRun(spark, str(data_root / "odd")).index.collect()))
+
+
+def test_a_stream_with_running_totals_is_not_continued(spark, data_root, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "state"))
+    run = PanelRun(spark, str(data_root / "odd"))
+    with pytest.raises(ValueError, match="start anew"):
+        start_category_stream(
+            spark, scratch_dir, run.rated_catalogue, run.panel.trips(), checkpoint_dir=scratch_dir, output_dir=scratch_dir
+        )
