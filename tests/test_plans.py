@@ -105,3 +105,8 @@ def test_sorted_lines_get_their_product_texts_in_place(spark, data_root):
 @pytest.mark.parametrize("job", [households.household_total_reconciliation, coverage.sample_flow_report])
 def test_reports_beside_the_index_do_not_join_the_lines_again(spark, data_root, job):
     assert "purchases.parquet" not in _plan(job(spark, str(data_root / "sf0.001")))
+
+
+def test_years_share_the_product_classes(spark, data_root):
+    run = PanelRun(spark, str(data_root / "sf0.001"))
+    assert run.in_year(2011).product_classes is run.product_classes
