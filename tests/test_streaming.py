@@ -135,3 +135,13 @@ def test_a_stream_with_running_totals_is_not_continued(spark, data_root, scratch
         start_category_stream(
             spark, scratch_dir, run.rated_catalogue, run.panel.trips(), checkpoint_dir=scratch_dir, output_dir=scratch_dir
         )
+
+
+def test_the_current_index_needs_one_shuffle(spark, scratch_dir):
+    batch = "SELECT 1L household_code, 'A' product_group_descr, 2D spend_sum, 1L spend_known, 1L n_lines, {}D rating_sum"
+    for number, rating in enumerate((3, 5)):
+        spark.sql(batch.format(rating)).write.parquet(os.path.join(scratch_dir, f"batch_id={number}"))
+    index = current_index(spark, scratch_dir)
+    assert [tuple(r) for r in index.collect()] == [(1, 4.0)]
+    assert index._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert index._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange") == 1
