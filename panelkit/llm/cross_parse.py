@@ -29,6 +29,8 @@ UNKNOWN = "und"
 
 _PAD, _GAP, _OTHER, _FIRST = 0, 1, 2, 3
 _RUN, _RUNS = 1024, 4096
+#: Texts that a task decodes and codes at a time, so that its memory doesn't grow with Spark's batches.
+TEXTS_AT_ONCE = 500
 _SPLIT = "\n"
 
 
@@ -175,6 +177,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Predict the language of every whole text.
 
@@ -191,7 +200,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in in_parts(batches):
             rates, lettered = model.phrases(batch.column(2).to_pylist()) if model else (None, np.zeros(batch.num_rows, bool))
             names, score, chars = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for i in np.flatnonzero(lettered):

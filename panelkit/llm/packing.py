@@ -93,6 +93,7 @@ def token_pieces(docs: DataFrame, *, tokenizer: str, length: int = 2048, end_id:
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+        encoder.forget()  # the process lives on, perhaps with other stages' tasks
 
     return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
 

@@ -81,11 +81,15 @@ class TextEncoder:
             return np.frombuffer(self._whole(text), self.dtype)
         first, *rest = text.split(" ")
         if self._chars > REMEMBERED_CHARS:
-            for known in self._known.values():
-                known.clear()
-            self._chars = 0
+            self.forget()
         return np.frombuffer(b"".join([self._known[False][first], *map(self._known[True].__getitem__, rest)]), self.dtype)
 
+    def forget(self) -> None:
+        """Drop the remembered words, whose memory other work in this process can then use."""
+        for known in self._known.values():
+            known.clear()
+        self._chars = 0
+
     def _word(self, word: str, after_space: bool) -> bytes:
         """The ids of a word, put together from those of its parts where it can be."""
         self._chars += len(word)

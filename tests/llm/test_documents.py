@@ -10,18 +10,19 @@ from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelkit.llm import ngram_join as join
 from panelkit.llm import packing
-from panelkit.llm.cross_parse import LetterCodes, PhraseCounter, identify_languages
+from panelkit.llm.cross_parse import LetterCodes, PhraseCounter, identify_languages, in_parts
 from panelkit.llm.importance import resample_by_importance
 from panelkit.llm.mixing import mix_sources, source_targets, take_mix
 from panelkit.llm.packing import best_fit, pack_documents
 from panelkit.llm.token_planes import from_planes, to_planes, token_planes
-from panelkit.llm.tokens import TextEncoder, read_tokenizer
+from panelkit.llm.tokens import TextEncoder, read_tokenizer, text_encoder
 from panelkit.sources.workspace import Workspace
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string, component string, key string"
@@ -184,6 +185,14 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, odd_texts):
     assert len(places) <= 1 + sum(r.length for r in found) / 2048 * 1.05
 
 
+def test_packing_leaves_no_words_in_the_processes(spark, odd_texts):
+    tokenizer = read_tokenizer()
+    remembered = lambda: sum(map(len, text_encoder(tokenizer)._known.values()))
+    packing.token_pieces(documents(spark, odd_texts), tokenizer=tokenizer).collect()
+    tasks = spark.range(64, numPartitions=64).mapInArrow(lambda batches: (pa.record_batch({"n": [remembered()]}) for _ in batches), "n bigint")
+    assert {row.n for row in tasks.collect()} == {0}
+
+
 def test_small_groups_need_hardly_more_sequences(spark):
     """Made-up lengths; what groups leave partly filled is packed together."""
     rng = np.random.default_rng(6)
@@ -248,6 +257,11 @@ def test_phrases_are_the_longest_matches():
         assert counter(run)[0] == naive_phrases(text, joined)
 
 
+def test_texts_are_decoded_a_few_at_a_time():
+    batches = [pa.record_batch({"n": range(a, b)}) for a, b in ((0, 7), (7, 7), (7, 9))]
+    assert [part["n"].to_pylist() for part in in_parts(iter(batches), 3)] == [[0, 1, 2], [3, 4, 5], [6], [7, 8]]
+
+
 def test_every_letter_keeps_a_spelling_of_its_own():
     letters = "".join(map(chr, range(0x4E00, 0x4E00 + 3000))) + "abcé"
     codes = LetterCodes((letters,))
