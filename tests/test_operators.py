@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import audit
 from panelkit.operators.dedup import keep_first
 from panelkit.operators.density import histogram, kernel_density
-from panelkit.operators.joins import estimated_bytes, fits_broadcast, left_join, skew_safe_left_join, split_join, split_keys
+from panelkit.operators.joins import estimated_bytes, fits_broadcast, left_join, lookup_join, skew_safe_left_join, split_join, split_keys
 from panelkit.operators.quantiles import approx_quantiles, exact_quantiles, order_statistics
 from panelkit.operators.regression import coefficient_rows, fit_ols
 from panelkit.operators.scaling import standardize
@@ -68,6 +68,22 @@ def test_skew_safe_join_equals_plain_join(spark, mode):
     assert got == expected
 
 
+@pytest.mark.parametrize("join", [lookup_join, skew_safe_left_join])
+def test_large_sides_are_sorted_only_if_they_dont_fit_in_memory(spark, monkeypatch, join):
+    fact, dim = spark.range(200).selectExpr("id % 9 AS k", "id AS v"), spark.range(7).selectExpr("id AS k", "2 * id AS w")
+    joined = {}
+    for most in (1 << 20, 0):
+        monkeypatch.setattr("panelkit.operators.joins.MOST_HASHED_BYTES", most)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            found = join(fact, dim, "k", max_broadcast_bytes=0)
+            assert ("SortMergeJoin" in found._jdf.queryExecution().toString()) == (most == 0)
+            joined[most] = sorted(_rows(found), key=str)
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert joined[0] == joined[1 << 20] and len(joined[0]) == 200
+
+
 def test_keys_are_split_by_their_size(spark, monkeypatch):
     fact = spark.createDataFrame([("a",)] * 50 + [(None,)] * 30 + [(str(i),) for i in range(20)], "k string")
     assert sorted(_rows(split_keys(fact, "k", part_rows=20)), key=str) == [("a", 3), (None, 2)]
