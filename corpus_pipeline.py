@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.batches import small_batches
 from panelkit.llm.choices import small_enough
 from panelkit.llm.cross_parse import identify_languages
 from panelkit.llm.importance import resample_by_importance
@@ -70,7 +71,9 @@ def select_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     rows, number = _numbered(docs)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     facts = rows.select(F.col(number).alias("doc_id"), F.length("text").alias("size"), lettered.alias("lettered"), F.col("lang").isNotNull().alias("labelled"))
-    found = workspace.save(identify_languages(_by_number(rows, number)).join(facts, "doc_id"), "languages")
+    found = identify_languages(_by_number(rows, number)).join(facts, "doc_id")
+    with small_batches(spark):
+        found = workspace.save(found, "languages")
     known = found.where("held_out AND labelled AND lettered")
     usual = known.agg(F.percentile_approx("phrase_chars", 0.1)).first()[0] or 0.0
     strange = (F.col("phrase_chars") < FAR_BELOW * usual) & (F.col("size") > 2 * F.col("phrase_chars"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.batches import small_batches
 from panelkit.llm.words import hash_words, ngram_hashes
 from panelkit.operators.quantiles import order_statistics
 from panelkit.sources.workspace import Workspace
@@ -56,7 +57,8 @@ def _count_ngrams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield pa.record_batch({"bucket": kept, "good": good[kept], "total": total[kept]})
 
     counted = docs.select("text", "good").mapInArrow(count, "bucket bigint, good bigint, total bigint")
-    table = counted.groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("total").alias("total")).toArrow()
+    with small_batches(docs.sparkSession):
+        table = counted.groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("total").alias("total")).toArrow()
     good, total = np.zeros(BUCKETS), np.zeros(BUCKETS)
     at = table["bucket"].to_numpy()
     good[at], total[at] = table["good"].to_numpy(), table["total"].to_numpy()
@@ -115,7 +117,9 @@ def resample_by_importance(docs: DataFrame, labels: DataFrame, *, seed: int = 0,
 
     fitting = F.broadcast(sample.where("fits AND good").select("doc_id", "good"))  # LABELLED_DOCS rows at most
     marked = docs.select("doc_id", "text").join(fitting, "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(False)))
-    weights = workspace.save(importance_weights(marked), "importance-weights")
+    weights = importance_weights(marked)
+    with small_batches(docs.sparkSession):
+        weights = workspace.save(weights, "importance-weights")
 
     held_out = weights.join(F.broadcast(sample.where("NOT fits AND (good OR bad)")), "doc_id").select("log_weight", "good").toArrow()
     weight, good = held_out["log_weight"].to_numpy(), held_out["good"].to_numpy().astype(bool)

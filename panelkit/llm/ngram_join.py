@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.batches import small_batches
 from panelkit.llm.choices import small_enough
 from panelkit.llm.components import connected_components
 from panelkit.llm.words import hash_words, mix, ngram_hashes
@@ -97,7 +98,8 @@ def frequent_ngrams(docs: DataFrame, size: int, limit: int = FREQUENT_NGRAMS) ->
             yield flush()
 
     counted = docs.select("text").mapInArrow(repeated, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
-    table = counted.orderBy(F.desc("n"), "ngram").limit(limit).toArrow()
+    with small_batches(docs.sparkSession):
+        table = counted.orderBy(F.desc("n"), "ngram").limit(limit).toArrow()
     ngrams, counts = table["ngram"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(ngrams)
     return ngrams[order], counts[order]
@@ -218,7 +220,8 @@ def _similar(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, size: int, t
     pairs = workspace.save(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), f"{name}-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(small_enough(ids), "doc_id", "left_semi")
-    return workspace.save(beside(pairs, texts, verify), f"{name}-links"), pairs
+    with small_batches(docs.sparkSession):
+        return workspace.save(beside(pairs, texts, verify), f"{name}-links"), pairs
 
 
 def _shared_keys(signatures: DataFrame) -> DataFrame:
@@ -274,7 +277,9 @@ def ngram_join(
     """
     workspace = workspace or Workspace(docs.sparkSession)
     ratio = Fraction(threshold).limit_denominator(10_000)
-    signatures = workspace.save(_signatures(docs, size, ratio), "signatures")
+    signatures = _signatures(docs, size, ratio)
+    with small_batches(docs.sparkSession):
+        signatures = workspace.save(signatures, "signatures")
 
     known = signatures.where("n_ngrams > 0 AND doc_id IS NOT NULL")
     prints = ["print_a", "print_b", "n_ngrams"]

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.batches import small_batches
 from panelkit.llm.tokens import ids_crc32, read_tokenizer, text_encoder
 from panelkit.sources.workspace import Workspace
 
@@ -142,5 +143,7 @@ def pack_documents(
     """
     workspace = workspace or Workspace(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer=read_tokenizer(tokenizer, "byte_bpe_50k.json"), length=length, end_id=end_id)
-    packed = pack(workspace.save(pieces, "pieces"), workspace, length=length)
+    with small_batches(docs.sparkSession):
+        pieces = workspace.save(pieces, "pieces")
+    packed = pack(pieces, workspace, length=length)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from panelkit.llm import ngram_join as join
 from panelkit.llm import packing
+from panelkit.llm.batches import TEXTS_IN_BATCH, small_batches
 from panelkit.llm.cross_parse import LetterCodes, PhraseCounter, identify_languages, in_parts
 from panelkit.llm.importance import resample_by_importance
 from panelkit.llm.mixing import mix_sources, source_targets, take_mix
@@ -262,6 +263,36 @@ def test_texts_are_decoded_a_few_at_a_time():
     assert [part["n"].to_pylist() for part in in_parts(iter(batches), 3)] == [[0, 1, 2], [3, 4, 5], [6], [7, 8]]
 
 
+def test_packing_gets_few_texts_at_a_time(spark, monkeypatch):
+    def batch_sizes(docs, **_):
+        def size(batches):
+            for batch in batches:
+                yield pa.record_batch([pa.array([n], t) for n, t in zip((0, 0, 0, batch.num_rows, 0), types)], names=names)
+
+        types, names = (pa.int64(), pa.int32(), *[pa.int64()] * 3), ["doc_id", "piece", "start", "length", "ids_crc32"]
+        return docs.mapInArrow(size, packing._PIECES)
+
+    monkeypatch.setattr(packing, "token_pieces", batch_sizes)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(2 * TEXTS_IN_BATCH + 5, numPartitions=1)
+    sizes = sorted(r.length for r in pack_documents(docs, length=1 << 14).collect())
+    assert sizes == [5, TEXTS_IN_BATCH, TEXTS_IN_BATCH] and spark.conf.get(setting) == before
+
+
+def test_a_smaller_batch_of_the_session_is_kept(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for own, inside in (("7", "7"), ("0", str(TEXTS_IN_BATCH))):
+            spark.conf.set(setting, own)
+            with small_batches(spark):
+                assert spark.conf.get(setting) == inside
+            assert spark.conf.get(setting) == own
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_every_letter_keeps_a_spelling_of_its_own():
     letters = "".join(map(chr, range(0x4E00, 0x4E00 + 3000))) + "abcé"
     codes = LetterCodes((letters,))
