@@ -26,7 +26,7 @@ from panelkit.sources.workspace import Workspace
 STAGES = (
     ("category_ratings", "category_ratings", ("product_ratings",), ()),
     ("unrated_products", "unrated_products", ("products", "product_ratings"), ()),
-    ("household_category_expenses", "category_expenses", ("purchases", "products", "product_ratings", "trips"), ()),
+    ("household_category_expenses", "category_spend", ("purchases", "products", "product_ratings", "trips"), ()),
     ("conspicuous_index", "index", (), ("household_category_expenses",)),
     ("household_geography", "geography", ("panelists", "gini"), ("conspicuous_index",)),
     ("household_income_position", "income_position", ("county_income",), ("household_geography",)),
@@ -81,7 +81,7 @@ class ResumableRun:
             for table in tables:
                 inputs[table] = inputs.get(table) or content_fingerprint(run.panel, table)
             sources = [f"{t}={inputs[t]}" for t in tables] + [prints[t] for t in earlier]
-            prints[name] = hashlib.sha256("\n".join([name, *sources]).encode()).hexdigest()
+            prints[name] = hashlib.sha256("\n".join([name, made_by, *sources]).encode()).hexdigest()
             done = latest.get(name)
             if done and done.fingerprint == prints[name]:
                 setattr(run, made_by, self.spark.read.parquet(done.path))  # later stages go on from the saved copy

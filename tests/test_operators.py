@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import audit
 from panelkit.operators.dedup import keep_first
 from panelkit.operators.density import histogram, kernel_density
-from panelkit.operators.joins import estimated_bytes, fits_broadcast, left_join, lookup_join, skew_safe_left_join, split_join, split_keys
+from panelkit.operators.joins import estimated_bytes, fits_broadcast, frequent_first_join, left_join, lookup_join, skew_safe_left_join, split_join, split_keys
 from panelkit.operators.quantiles import approx_quantiles, exact_quantiles, order_statistics
 from panelkit.operators.regression import coefficient_rows, fit_ols
 from panelkit.operators.scaling import standardize
@@ -316,6 +316,16 @@ def test_skew_safe_join_with_hot_null_key(spark):
     assert got == expected
 
 
+def test_only_rows_of_rare_keys_are_shuffled(spark):
+    keys = [None] * 200 + ["a"] * 90 + ["b"] * 5 + ["c"] * 60 + ["d"] * 7
+    fact = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int")
+    dim = spark.createDataFrame([(None, "N"), ("a", "A"), ("a", "B"), ("b", "B"), ("e", "E")], "k string, v string")
+    expected = sorted(_rows(left_join(fact, dim, "k", how="inner")), key=str)
+    for bound in (0, None):
+        assert sorted(_rows(frequent_first_join(fact, dim, "k", max_broadcast_bytes=bound)), key=str) == expected
+    assert len(expected) == 200 + 2 * 90 + 5
+
+
 def test_sort_spreads_a_hot_key_over_partitions(spark):
     from pyspark.sql import functions as F
 

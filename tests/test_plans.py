@@ -11,6 +11,7 @@ from panelkit.jobs import coverage, households, models, purchases
 from panelkit.plans import households as hh
 from panelkit.plans import lines as ln
 from panelkit.plans.pipeline import PanelRun
+from panelkit.sources.workspace import Workspace
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -110,3 +111,25 @@ def test_reports_beside_the_index_do_not_join_the_lines_again(spark, data_root,
 def test_years_share_the_product_classes(spark, data_root):
     run = PanelRun(spark, str(data_root / "sf0.001"))
     assert run.in_year(2011).product_classes is run.product_classes
+
+
+def test_lines_are_shuffled_once_by_household(spark, data_root, monkeypatch):
+    saved = {}
+    monkeypatch.setattr(Workspace, "save", lambda w, df, name, f=Workspace.save: saved.update({name: _plan(df)}) or f(w, df, name))
+    assert PanelRun(spark, str(data_root / "sf0.001")).category_expenses.count()
+    nodes = saved["household_category_expenses"].split("\n\n")
+    assert sum("hashpartitioning(household_code" in node and "class_id" in node for node in nodes) == 1
+
+
+@pytest.mark.parametrize("most_trips", [1, 10_000])
+def test_expenses_of_households_in_one_task_or_several(spark, data_root, monkeypatch, most_trips):
+    monkeypatch.setattr(hh, "MOST_TRIPS", most_trips)
+    run = PanelRun(spark, str(data_root / "odd"), max_broadcast_bytes=0)
+    if most_trips == 1:
+        assert run.category_spend.where("part IS NOT NULL AND household_code IS NOT NULL").count()
+    key = lambda r: (str(r.household_code), str(r.product_group_descr))
+    found, wanted = (sorted(df.collect(), key=key) for df in (run.category_expenses, hh.household_category_expenses(run.rated_lines)))
+    assert any(r.household_code is None for r in wanted)
+    assert [key(r) for r in found] == [key(r) for r in wanted]
+    for x, y in zip(found, wanted):
+        assert all(u == v if u is None else u == pytest.approx(v) for u, v in zip(x[2:], y[2:])), (x, y)
